@@ -1,0 +1,19 @@
+"""Shipping the Python code of pandas UDFs to executors.
+
+Functions used in ``mapInPandas`` / ``applyInPandas`` are pickled by
+reference when their module is importable on the driver, and then fail on
+executors where this package is not installed. Registering such a module for
+pickling by value ships the function code with the task instead, so jobs run
+without distributing the package (``--py-files`` or an installed wheel still
+works and takes precedence when present).
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_by_value(module_name: str) -> None:
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
