@@ -277,6 +277,8 @@ _SUMMARY_COLUMNS = """count(DISTINCT "key") AS uniq, min(latency_ms) AS min_ms,
 
 STREAM_SUMMARY_SQL = f"WITH {LATENCY_CTE} SELECT {_SUMMARY_COLUMNS} FROM lat"
 
+STREAM_RUNNING_METRICS_SQL = f"WITH {LATENCY_CTE} SELECT {_SUMMARY_COLUMNS}, count(*) AS batch_rows FROM lat"
+
 ROUTED_LATENCY_CTE = f"""{LATENCY_CTE},
 rules AS (SELECT DISTINCT route_key, route FROM route_rules),
 rlat AS (SELECT lat.*, rules.route FROM lat JOIN rules ON lat."key" = rules.route_key)"""
