@@ -40,13 +40,19 @@ class ParsedLine:
     reason: Column
 
 
-def parse_line(value: Column) -> ParsedLine:
-    stripped = F.translate(value, "[] ", "")
-    # Trailing empty fields are dropped before the single leading one.
-    no_trailing = F.regexp_replace(stripped, r",+\z", "")
-    body = F.regexp_replace(no_trailing, r"^,", "")
-    fields = F.split(body, ",", -1)
-    n_fields = F.when(F.coalesce(no_trailing, F.lit("")) == "", F.lit(0)).otherwise(F.size(fields))
+def normalized_text(value: Column) -> Column:
+    """The line after deleting ``[``, ``]`` and spaces and dropping trailing empty fields."""
+    return F.regexp_replace(F.translate(value, "[] ", ""), r",+\z", "")
+
+
+def split_fields(normalized: Column) -> Column:
+    """Fields of a normalized line after dropping one leading empty field."""
+    return F.split(F.regexp_replace(normalized, r"^,", ""), ",", -1)
+
+
+def parse_fields(normalized: Column, fields: Column) -> ParsedLine:
+    """Typed id, key and reject reason from :func:`normalized_text` and :func:`split_fields`."""
+    n_fields = F.when(F.coalesce(normalized, F.lit("")) == "", F.lit(0)).otherwise(F.size(fields))
     id_text = F.get(fields, 0)
     id_value = id_text.try_cast("int")
     reason = (
@@ -57,3 +63,9 @@ def parse_line(value: Column) -> ParsedLine:
     )
     key = F.when(n_fields >= 2, F.get(fields, 1))
     return ParsedLine(id=id_value, key=key, reason=reason)
+
+
+def parse_line(value: Column) -> ParsedLine:
+    """All of the parse as column expressions of the raw line (for use inside one projection)."""
+    normalized = normalized_text(value)
+    return parse_fields(normalized, split_fields(normalized))

@@ -12,16 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflux.functions.joins import join_small
-from keyflux.functions.parsing import parse_line
+from keyflux.functions.parsing import normalized_text, parse_fields, split_fields
 
 RECORD_COLUMNS = ("line_id", "feed_id", "cycle_id", "id", "key", "created_at", "processed_at")
 REJECT_COLUMNS = ("line_id", "feed_id", "cycle_id", "value", "reason")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """All input columns plus ``id`` (int), ``key`` (string) and ``reason`` (null when valid)."""
-    parsed = parse_line(F.col("value"))
-    return lines.select("*", parsed.id.alias("id"), parsed.key.alias("key"), parsed.reason.alias("reason"))
+    """All input columns plus ``id`` (int), ``key`` (string) and ``reason`` (null when valid).
+
+    The normalized text and its fields are computed once, in their own projections, and the
+    result leaves through ``inline`` of a one-element array. That generator is a fence for
+    the optimizer: a later filter on ``id``, ``key`` or ``reason`` (written, or inferred from
+    a join) is applied to the parsed rows instead of being pushed below the parse with the
+    whole parse expression copied into its condition, which would parse every line twice.
+    """
+    staged = lines.withColumn("_norm", normalized_text(F.col("value")))
+    staged = staged.withColumn("_fields", split_fields(F.col("_norm")))
+    parsed = parse_fields(F.col("_norm"), F.col("_fields"))
+    row = F.struct(*lines.columns, parsed.id.alias("id"), parsed.key.alias("key"), parsed.reason.alias("reason"))
+    return staged.select(F.inline(F.array(row)))
 
 
 def as_records(parsed: DataFrame, on_error: str = "reject") -> DataFrame:
