@@ -35,13 +35,22 @@ def _id_from_order_key(ok: F.Column) -> F.Column:
 
 
 def dedup_replayed_lines(lines: DataFrame) -> DataFrame:
-    """One row per sent line (feed, cycle, exact text): its first arrival, plus the number of copies."""
+    """One row per sent line (feed, cycle, exact text): its first arrival, plus the number of copies.
+
+    The first arrival is the row with the smallest ``(received_at, line_id)``. Rows that tie
+    on both are collapsed first, keeping the earliest non-null ``handled_at``, so the
+    choice is deterministic even when such rows differ. Both levels are hash aggregates
+    with map-side combining.
+    """
+    ties = lines.groupBy("feed_id", "cycle_id", "value", "line_id", "received_at").agg(
+        F.min("handled_at").alias("handled_at"), F.count(F.lit(1)).alias("n")
+    )
     ok = order_key(F.col("received_at"), F.col("line_id"))
-    firsts = lines.groupBy("feed_id", "cycle_id", "value").agg(
+    firsts = ties.groupBy("feed_id", "cycle_id", "value").agg(
         F.min(ok).alias("_ok"),
         F.min("received_at").alias("received_at"),
         F.min_by("handled_at", ok).alias("handled_at"),
-        F.count(F.lit(1)).alias("copies"),
+        F.sum("n").cast("bigint").alias("copies"),
     )
     return firsts.select(
         _id_from_order_key(F.col("_ok")).alias("line_id"),
@@ -87,25 +96,29 @@ def late_line_report(lines: DataFrame, allowed_lateness_us: int = 0, bucket_line
     """Lines written after a line with a later arrival stamp (late for a zero-lateness stream).
 
     ``max_before`` is the latest ``received_at`` over all rows with a smaller ``line_id``.
+    Rows sharing a ``line_id`` give one row: the earliest of them (then the smallest feed).
+
+    Offsets are cut into fixed ``line_id`` ranges. One shuffle by range serves both the
+    collapse to one row per offset and the in-range running maximum; the maxima of
+    earlier ranges come from the small per-range table.
     """
     rows = lines.select(
         "line_id", "feed_id", "received_at", floor_div(F.col("line_id"), bucket_lines).alias("_b")
-    )
-    per_bucket = rows.groupBy("_b").agg(F.max("received_at").alias("_bmax"))
+    ).repartition("_b")
+    first = order_key(F.col("received_at"), F.col("feed_id"))
+    offsets = rows.groupBy("_b", "line_id").agg(
+        F.min(first).alias("_first"),
+        F.min("received_at").alias("received_at"),
+        F.max("received_at").alias("_hi"),
+    ).withColumn("feed_id", _id_from_order_key(F.col("_first")))
+    per_bucket = offsets.groupBy("_b").agg(F.max("_hi").alias("_bmax"))
     earlier = Window.partitionBy(F.lit(1)).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_b", F.max("_bmax").over(earlier).alias("_pmax"))
 
-    by_offset = Window.partitionBy("_b").orderBy("line_id")
-    smaller_offsets = by_offset.rangeBetween(Window.unboundedPreceding, -1)
-    scanned = rows.select(
-        "line_id",
-        "feed_id",
-        "received_at",
-        "_b",
-        F.max("received_at").over(smaller_offsets).alias("_inmax"),
-        # Stored copies share a line_id; keep the first of them only.
-        F.coalesce(F.lag("line_id").over(by_offset) != F.col("line_id"), F.lit(True)).alias("_first_copy"),
-    ).where("_first_copy")
+    smaller_offsets = Window.partitionBy("_b").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
+    scanned = offsets.select(
+        "line_id", "feed_id", "received_at", "_b", F.max("_hi").over(smaller_offsets).alias("_inmax")
+    )
     joined = scanned.join(prefix, "_b")
     max_before = F.greatest("_pmax", "_inmax")
     threshold = F.timestamp_micros(F.unix_micros(max_before) - F.lit(allowed_lateness_us))
@@ -257,10 +270,12 @@ def cycle_timing_report(lines: DataFrame, cycles: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB).
 DEDUP_REPLAYED_LINES_SQL = """
+WITH t AS (SELECT feed_id, cycle_id, value, line_id, received_at, min(handled_at) AS handled_at, count(*) AS n
+           FROM feed_lines GROUP BY ALL)
 SELECT arg_min(line_id, (received_at, line_id)) AS line_id, feed_id, cycle_id,
        min(received_at) AS received_at, arg_min_null(handled_at, (received_at, line_id)) AS handled_at,
-       value, count(*) AS copies
-FROM feed_lines GROUP BY feed_id, cycle_id, value"""
+       value, sum(n)::BIGINT AS copies
+FROM t GROUP BY feed_id, cycle_id, value"""
 
 DUPLICATE_DELIVERY_REPORT_SQL = """
 SELECT feed_id, cycle_id, value, count(*) AS copies, count(DISTINCT line_id) AS offsets,
@@ -269,8 +284,9 @@ SELECT feed_id, cycle_id, value, count(*) AS copies, count(DISTINCT line_id) AS
 FROM feed_lines GROUP BY feed_id, cycle_id, value HAVING count(*) > 1"""
 
 LATE_LINE_REPORT_SQL = """
-WITH d AS (SELECT DISTINCT line_id, feed_id, received_at FROM feed_lines),
-m AS (SELECT *, max(received_at) OVER (ORDER BY line_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before FROM d)
+WITH d AS (SELECT line_id, arg_min(feed_id, (received_at, feed_id)) AS feed_id, min(received_at) AS received_at,
+                  max(received_at) AS hi FROM feed_lines GROUP BY line_id),
+m AS (SELECT *, max(hi) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before FROM d)
 SELECT line_id, feed_id, received_at, max_before, epoch_us(max_before) - epoch_us(received_at) AS lateness_us
 FROM m WHERE received_at < max_before"""
 
