@@ -30,8 +30,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     staged = lines.withColumn("_norm", normalized_text(F.col("value")))
     staged = staged.withColumn("_fields", split_fields(F.col("_norm")))
     parsed = parse_fields(F.col("_norm"), F.col("_fields"))
-    row = F.struct(*lines.columns, parsed.id.alias("id"), parsed.key.alias("key"), parsed.reason.alias("reason"))
-    return staged.select(F.inline(F.array(row)))
+    fields = F.struct(parsed.id.alias("id"), parsed.key.alias("key"), parsed.reason.alias("reason"))
+    return staged.select(*lines.columns, F.inline(F.array(fields)))
 
 
 def as_records(parsed: DataFrame, on_error: str = "reject") -> DataFrame:

@@ -94,6 +94,8 @@ def heavy_hitter_keys(records: DataFrame, support: float = 0.01, k: int = 399) -
     1% of N, none below 0.5%, and estimates within 0.25% of N.
     """
     eps = 1.0 / (k + 1)
+    if eps > support / 2:
+        raise ValueError("k too small: 1/(k+1) must be at most half the support")
     hours = records.select(hour_start("created_at").alias("hour_start"), "key")
     totals = hours.groupBy("hour_start").agg(F.count(F.lit(1)).alias("hour_records"))
     summaries = hours.mapInPandas(lambda it: misra_gries(it, k), _SUMMARY_SCHEMA)
