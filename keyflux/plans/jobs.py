@@ -33,7 +33,7 @@ from keyflux.operators.ingest import PARSED_LINES_CTE, as_records, as_rejects, p
 from keyflux.operators.metrics import _combine_key_stats
 from keyflux.operators.routing import labels, require_clean_rules, route_records, with_route
 from keyflux.operators.windows import DEFAULT_SIZE, keyed_window_count, with_sink_columns
-from keyflux.sinks.text import write_bucketed_text
+from keyflux.sinks.text import cluster_by_folder, write_bucketed_text
 
 COUNT_COLUMNS = ("window_start", "window_end", "key", "key_chain", "cnt", "sink_line", "bucket")
 SPLIT_COLUMNS = ("route",) + COUNT_COLUMNS

@@ -23,10 +23,19 @@ def write_bucketed_text(
     partition_cols: Sequence[str] = ("bucket",),
     mode: str = "overwrite",
 ) -> None:
-    """Write ``value_col`` as text lines into one folder per partition value."""
-    lines.select(F.col(value_col).alias("value"), *partition_cols).write.mode(mode).partitionBy(
-        *partition_cols
-    ).text(path)
+    """Write ``value_col`` as text lines into one folder per partition value.
+
+    Rows are range-partitioned by the folder columns (then by the line) first, so each task
+    writes a few neighbouring folders instead of one small file in every folder, while a
+    large folder is still split over several tasks.
+    """
+    rows = cluster_by_folder(lines.select(F.col(value_col).alias("value"), *partition_cols), partition_cols, "value")
+    rows.write.mode(mode).partitionBy(*partition_cols).text(path)
+
+
+def cluster_by_folder(df: DataFrame, partition_cols: Sequence[str], *then: str) -> DataFrame:
+    """Range-partition ``df`` by its output folder columns (then ``then``) before a partitioned write."""
+    return df.repartitionByRange(*partition_cols, *then)
 
 
 def read_bucketed_text(spark: SparkSession, path: str, partition_cols: Sequence[str] = ("bucket",)) -> DataFrame:

@@ -38,6 +38,7 @@ from keyflux.operators.routing import require_clean_rules, route_records
 from keyflux.operators.store import hourly_totals_latest, read_store, upsert_hourly_totals
 from keyflux.operators.windows import DEFAULT_SIZE, with_sink_columns
 from keyflux.plans.jobs import COUNT_COLUMNS, MERGE_COLUMNS, SPLIT_COLUMNS, add_merge_lines
+from keyflux.sinks.text import cluster_by_folder
 from keyflux.sources.lines import read_lines
 
 
@@ -78,6 +79,7 @@ def _overwrite(df: DataFrame, path: str) -> None:
 
 
 def _replace_buckets(df: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
+    df = cluster_by_folder(df, partition_cols, "window_start")
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
 
@@ -165,6 +167,7 @@ def _window_batch(
                 )
             else:
                 lines = current.select(F.col("sink_line").alias("value"), "bucket")
+            lines = cluster_by_folder(lines, ("bucket",), "value")
             lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").text(
                 paths.text
             )
