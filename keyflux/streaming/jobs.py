@@ -28,6 +28,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from keyflux.functions.joins import collect_small
@@ -83,6 +84,35 @@ def _replace_buckets(df: DataFrame, path: str, partition_cols: tuple[str, ...])
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
 
+def _write_partials(partial: DataFrame, partials_path: str, batch_id: int) -> None:
+    """Write one batch's partial counts under ``bucket=<b>/batch_id=<n>`` folders.
+
+    Dynamic partition overwrite replaces exactly this batch's folders on a replay.
+    """
+    staged = partial.withColumn("batch_id", F.lit(batch_id))
+    staged = cluster_by_folder(staged, ("bucket",), "window_start")
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "bucket", "batch_id"
+    ).parquet(partials_path)
+
+
+def _touched_buckets(spark: SparkSession, partials_path: str, batch_id: int) -> list:
+    """Buckets that one batch wrote partial counts for (read from its folders)."""
+    try:
+        written = spark.read.option("basePath", partials_path).parquet(
+            f"{partials_path}/bucket=*/batch_id={batch_id}"
+        )
+    except AnalysisException:
+        return []
+    return _touched(written, "bucket")
+
+
+def _read_partials(spark: SparkSession, partials_path: str, buckets: list) -> DataFrame:
+    """Partial counts of the given buckets only (their folders are read, no others)."""
+    paths = [f"{partials_path}/bucket={b}" for b in buckets]
+    return spark.read.option("basePath", partials_path).parquet(*paths)
+
+
 def _touched(df: DataFrame, col: str, max_values: int = 100_000) -> list:
     return [r[col] for r in collect_small(df.select(col).distinct(), max_values)]
 
@@ -139,16 +169,15 @@ def _window_batch(
             F.count(F.lit(1)).alias("cnt")
         )
         partial = partial.withColumn("bucket", hour_bucket(window_end("window_start", size_us)))
-        _overwrite(partial, f"{paths.partials}/batch_id={batch_id}")
+        # Partials live under bucket=/batch_id= folders, so recomputing a bucket lists and
+        # reads only that bucket's folders, however many batches the stream has run.
+        _write_partials(partial, paths.partials, batch_id)
         _write_metrics(spark, records, paths, batch_id)
 
-        written = spark.read.parquet(f"{paths.partials}/batch_id={batch_id}")
-        buckets = _touched(written, "bucket")
+        buckets = _touched_buckets(spark, paths.partials, batch_id)
         if not buckets:
             return
-        every = spark.read.parquet(paths.partials).where(
-            (F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets)
-        )
+        every = _read_partials(spark, paths.partials, buckets).where(F.col("batch_id") <= batch_id)
         counts = every.groupBy("window_start", *extra, "key").agg(F.sum("cnt").cast("bigint").alias("cnt"))
         counts = counts.withColumn("window_end", window_end("window_start", size_us))
         rows = with_sink_columns(counts)
