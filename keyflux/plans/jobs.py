@@ -31,9 +31,9 @@ from keyflux.functions.chains import sink_line
 from keyflux.functions.timecols import floor_time, latency_ms, size_micros, window_end
 from keyflux.operators.ingest import PARSED_LINES_CTE, as_records, as_rejects, parse_lines
 from keyflux.operators.metrics import _combine_key_stats
-from keyflux.operators.routing import labels, require_clean_rules, route_records, with_route
+from keyflux.operators.routing import require_clean_rules, route_records, with_route
 from keyflux.operators.windows import DEFAULT_SIZE, keyed_window_count, with_sink_columns
-from keyflux.sinks.text import cluster_by_folder, write_bucketed_text
+from keyflux.sinks.text import write_bucketed_text
 
 COUNT_COLUMNS = ("window_start", "window_end", "key", "key_chain", "cnt", "sink_line", "bucket")
 SPLIT_COLUMNS = ("route",) + COUNT_COLUMNS

@@ -32,7 +32,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from keyflux.functions.joins import collect_small
-from keyflux.functions.timecols import floor_time, hour_bucket, hour_start, latency_ms, size_micros, window_end
+from keyflux.functions.timecols import (
+    floor_time,
+    hour_bucket,
+    hour_start,
+    latency_ms,
+    size_micros,
+    stamp_arrival,
+    window_end,
+)
 from keyflux.operators.ingest import as_records, as_rejects, parse_lines
 from keyflux.operators.metrics import METRIC_COLUMNS, _combine_key_stats
 from keyflux.operators.routing import require_clean_rules, route_records
@@ -342,7 +350,7 @@ def start_processing_time_count(
     when read, as a socket-fed job does. Results depend on when rows are read.
     """
     paths = StreamPaths(output_dir)
-    stamped = lines.withColumn("received_at", F.current_timestamp())
+    stamped = stamp_arrival(lines, "received_at")
     records = as_records(parse_lines(stamped))
     counts = records.groupBy(F.window("created_at", size).alias("w"), "key").agg(F.count(F.lit(1)).alias("cnt"))
     out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "key", "cnt")

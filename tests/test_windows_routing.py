@@ -127,3 +127,17 @@ def test_top_keys_ties_break_by_key(spark):
     hourly = windows.hourly_key_counts(parse_records(feed(spark, rows)))
     top = windows.top_keys_per_hour(hourly, k=2).orderBy("rank").collect()
     assert [(r["rank"], r["key"]) for r in top] == [(1, "c"), (2, "a")]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    # Made-up line received at 23:30 UTC: its window and bucket must stay in UTC terms.
+    lines = feed(spark, [(1, "[1, USA]", 23 * 3_600_000 + 1_800_000, None)])
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = jobs.count_job_result(lines).collect()[0]
+        hourly = windows.hourly_key_counts(parse_records(lines)).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row["bucket"] == "2024-01-01--23"
+    assert row["window_start"] == naive_ms(23 * 3_600_000 + 1_800_000)
+    assert hourly["hour_start"] == naive_ms(23 * 3_600_000)
