@@ -26,6 +26,7 @@ from keyflux.functions.joins import join_small
 from keyflux.functions.ordering import order_key
 from keyflux.functions.timecols import floor_div, hour_start, minute_start, whole_millis_between
 from keyflux.operators.ingest import PARSED_LINES_CTE, parse_lines
+from keyflux.session import cut_lineage
 
 _DEC = "decimal(38,0)"
 
@@ -209,6 +210,8 @@ def cycle_id_gaps(lines: DataFrame, cycles: DataFrame, bucket_ids: int = 4096) -
     present = join_small(per_id, declared.select("cycle_id", "declared_lines"), "cycle_id", "inner").where(
         (F.col("id") >= 0) & (F.col("id") < F.col("declared_lines"))
     ).select("cycle_id", F.col("id").cast("bigint").alias("id"), floor_div(F.col("id").cast("bigint"), bucket_ids).alias("_b"))
+    # Three branches read the present ids; compute them once.
+    present = cut_lineage(present)
 
     # Gaps between neighbouring ids inside one id range of a cycle.
     in_range = Window.partitionBy("cycle_id", "_b").orderBy("id")

@@ -27,6 +27,7 @@ from keyflux.functions.joins import join_small
 from keyflux.functions.ordering import order_key
 from keyflux.functions.timecols import MICROS_PER_SECOND, floor_div, hour_start, latency_ms, utc_day
 from keyflux.operators.ingest import PARSED_LINES_CTE
+from keyflux.session import cut_lineage
 
 # The one-line text report, word for word as the metrics step prints it.
 REPORT_FORMAT = (
@@ -194,6 +195,8 @@ def running_metrics(
         ok.alias("_ok"),
         floor_div(F.unix_micros(order_time), bucket_us).alias("_bucket"),
     )
+    # Four branches read these rows; compute them once.
+    rows = cut_lineage(rows)
     # The first row of each key in the order; stored copies share its order key.
     firsts = rows.groupBy("key").agg(F.min("_ok").alias("_first_ok"), F.min(order_time).alias("_first_t"))
     new_per_bucket = firsts.groupBy(floor_div(F.unix_micros("_first_t"), bucket_us).alias("_bucket")).agg(
