@@ -115,10 +115,51 @@ def _touched_buckets(spark: SparkSession, partials_path: str, batch_id: int) ->
     return _touched(written, "bucket")
 
 
-def _read_partials(spark: SparkSession, partials_path: str, buckets: list) -> DataFrame:
-    """Partial counts of the given buckets only (their folders are read, no others)."""
-    paths = [f"{partials_path}/bucket={b}" for b in buckets]
-    return spark.read.option("basePath", partials_path).parquet(*paths)
+def _committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` finished (its success marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
+
+
+def _read_buckets(spark: SparkSession, table: str, buckets: list) -> DataFrame | None:
+    """Rows of the given bucket folders of ``table`` that exist, or None if there are none."""
+    pattern = f"{table}/bucket={{{','.join(buckets)}}}"
+    try:
+        return spark.read.option("basePath", table).parquet(pattern)
+    except AnalysisException:
+        return None
+
+
+def _merge_buckets(
+    spark: SparkSession, paths: StreamPaths, batch_id: int, buckets: list, size_us: int, extra: tuple[str, ...]
+) -> DataFrame:
+    """Current rows of the touched buckets: their last published rows plus this batch's counts.
+
+    Every published row carries ``upto_batch``, the batch that last rewrote its bucket. A
+    bucket is rewritten by every batch that touches it, so its published rows already hold
+    all earlier batches and only this batch's partial counts are added, and none when the
+    bucket was already rewritten by this very batch before a restart. The work per batch
+    is bounded by the touched buckets, however long the stream has run.
+    """
+    keys = ["window_start", *extra, "key"]
+    partial = spark.read.option("basePath", paths.partials).parquet(
+        f"{paths.partials}/bucket=*/batch_id={batch_id}"
+    ).select(*keys, "cnt", "bucket")
+    base = _read_buckets(spark, paths.windows, buckets)
+    if base is None:
+        combined = partial.select(*keys, "cnt")
+    else:
+        upto = base.groupBy("bucket").agg(F.max("upto_batch").alias("_upto"))
+        fresh = partial.join(upto, "bucket", "left").where(
+            F.col("_upto").isNull() | (F.col("_upto") < F.lit(batch_id))
+        )
+        combined = base.select(*keys, "cnt").unionByName(fresh.select(*keys, "cnt"))
+    counts = combined.groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    counts = counts.withColumn("window_end", window_end("window_start", size_us))
+    return with_sink_columns(counts)
 
 
 def _touched(df: DataFrame, col: str, max_values: int = 100_000) -> list:
@@ -182,28 +223,28 @@ def _window_batch(
         _write_partials(partial, paths.partials, batch_id)
         _write_metrics(spark, records, paths, batch_id)
 
-        buckets = _touched_buckets(spark, paths.partials, batch_id)
-        if not buckets:
-            return
-        every = _read_partials(spark, paths.partials, buckets).where(F.col("batch_id") <= batch_id)
-        counts = every.groupBy("window_start", *extra, "key").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-        counts = counts.withColumn("window_end", window_end("window_start", size_us))
-        rows = with_sink_columns(counts)
-        if rules is None:
-            rows = rows.select(*COUNT_COLUMNS)
-        else:
-            rows = rows.select(*SPLIT_COLUMNS)
-            if merge:
-                rows = add_merge_lines(rows, rules).select(*MERGE_COLUMNS)
-        _replace_buckets(rows, paths.windows, ("bucket",))
+        staging = f"{paths.root}/staging/batch_id={batch_id}"
+        if not _committed(spark, staging):
+            buckets = _touched_buckets(spark, paths.partials, batch_id)
+            if not buckets:
+                return
+            rows = _merge_buckets(spark, paths, batch_id, buckets, size_us, extra)
+            if rules is None:
+                rows = rows.select(*COUNT_COLUMNS)
+            else:
+                rows = rows.select(*SPLIT_COLUMNS)
+                if merge:
+                    rows = add_merge_lines(rows, rules).select(*MERGE_COLUMNS)
+            _overwrite(rows.withColumn("upto_batch", F.lit(batch_id).cast("bigint")), staging)
+        staged = spark.read.parquet(staging)
+        _replace_buckets(staged, paths.windows, ("bucket",))
         if text:
-            current = spark.read.parquet(paths.windows).where(F.col("bucket").isin(buckets))
             if merge:
-                lines = current.select(F.col("untagged_line").alias("value"), "bucket").unionByName(
-                    current.select(F.col("tagged_line").alias("value"), "bucket")
+                lines = staged.select(F.col("untagged_line").alias("value"), "bucket").unionByName(
+                    staged.select(F.col("tagged_line").alias("value"), "bucket")
                 )
             else:
-                lines = current.select(F.col("sink_line").alias("value"), "bucket")
+                lines = staged.select(F.col("sink_line").alias("value"), "bucket")
             lines = cluster_by_folder(lines, ("bucket",), "value")
             lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").text(
                 paths.text
