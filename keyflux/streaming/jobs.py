@@ -178,16 +178,33 @@ def _batch_key_stats(records: DataFrame) -> DataFrame:
 
 
 def _write_metrics(spark: SparkSession, records: DataFrame, paths: StreamPaths, batch_id: int) -> None:
-    _overwrite(_batch_key_stats(records), f"{paths.key_stats}/batch_id={batch_id}")
-    every = spark.read.parquet(paths.key_stats).where(F.col("batch_id") <= batch_id)
-    per_key = every.groupBy("key").agg(
+    """Fold this batch's per-key latency statistics into the running per-key totals.
+
+    Totals are versioned by batch id: version N is version N-1 plus batch N, written in
+    overwrite mode, so a replayed batch rewrites the same version and every batch reads
+    one earlier version (about one row per key), however long the stream has run.
+    """
+    current = _batch_key_stats(records)
+    previous = _read_version(spark, paths.key_stats, batch_id - 1) if batch_id > 0 else None
+    if previous is not None:
+        current = current.unionByName(previous.select(*current.columns))
+    totals = current.groupBy("key").agg(
         F.sum("n").alias("n"), F.sum("lat_sum").alias("lat_sum"), F.min("lat_min").alias("lat_min"),
         F.max("lat_max").alias("lat_max"),
     )
-    snapshot = _combine_key_stats(per_key, ()).withColumn("batch_rows", F.col("msg_count"))
+    _overwrite(totals, f"{paths.key_stats}/batch_id={batch_id}")
+    written = spark.read.parquet(f"{paths.key_stats}/batch_id={batch_id}")
+    snapshot = _combine_key_stats(written, ()).withColumn("batch_rows", F.col("msg_count"))
     _overwrite(snapshot.coalesce(1), f"{paths.snapshots}/batch_id={batch_id}")
 
 
+def _read_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    path = f"{root}/batch_id={batch_id}"
+    if not _committed(spark, path):
+        return None
+    return spark.read.parquet(path)
+
+
 def read_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
     """The metrics snapshot after the last committed batch."""
     snaps = spark.read.parquet(StreamPaths(output_dir).snapshots)
