@@ -92,13 +92,13 @@ def _replace_buckets(df: DataFrame, path: str, partition_cols: tuple[str, ...])
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
 
-def _write_partials(partial: DataFrame, partials_path: str, batch_id: int) -> None:
+def _write_partials(partial: DataFrame, partials_path: str, batch_id: int, order_col: str = "window_start") -> None:
     """Write one batch's partial counts under ``bucket=<b>/batch_id=<n>`` folders.
 
     Dynamic partition overwrite replaces exactly this batch's folders on a replay.
     """
     staged = partial.withColumn("batch_id", F.lit(batch_id))
-    staged = cluster_by_folder(staged, ("bucket",), "window_start")
+    staged = cluster_by_folder(staged, ("bucket",), order_col)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "bucket", "batch_id"
     ).parquet(partials_path)
@@ -133,10 +133,10 @@ def _read_buckets(spark: SparkSession, table: str, buckets: list) -> DataFrame |
         return None
 
 
-def _merge_buckets(
-    spark: SparkSession, paths: StreamPaths, batch_id: int, buckets: list, size_us: int, extra: tuple[str, ...]
+def _merged_counts(
+    spark: SparkSession, paths: StreamPaths, table: str, batch_id: int, buckets: list, keys: list[str]
 ) -> DataFrame:
-    """Current rows of the touched buckets: their last published rows plus this batch's counts.
+    """Current counts of the touched buckets: their last published rows plus this batch's counts.
 
     Every published row carries ``upto_batch``, the batch that last rewrote its bucket. A
     bucket is rewritten by every batch that touches it, so its published rows already hold
@@ -144,11 +144,10 @@ def _merge_buckets(
     bucket was already rewritten by this very batch before a restart. The work per batch
     is bounded by the touched buckets, however long the stream has run.
     """
-    keys = ["window_start", *extra, "key"]
     partial = spark.read.option("basePath", paths.partials).parquet(
         f"{paths.partials}/bucket=*/batch_id={batch_id}"
     ).select(*keys, "cnt", "bucket")
-    base = _read_buckets(spark, paths.windows, buckets)
+    base = _read_buckets(spark, table, buckets)
     if base is None:
         combined = partial.select(*keys, "cnt")
     else:
@@ -157,7 +156,14 @@ def _merge_buckets(
             F.col("_upto").isNull() | (F.col("_upto") < F.lit(batch_id))
         )
         combined = base.select(*keys, "cnt").unionByName(fresh.select(*keys, "cnt"))
-    counts = combined.groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    return combined.groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt"))
+
+
+def _merge_buckets(
+    spark: SparkSession, paths: StreamPaths, batch_id: int, buckets: list, size_us: int, extra: tuple[str, ...]
+) -> DataFrame:
+    """Window rows of the touched buckets after this batch (see :func:`_merged_counts`)."""
+    counts = _merged_counts(spark, paths, paths.windows, batch_id, buckets, ["window_start", *extra, "key"])
     counts = counts.withColumn("window_end", window_end("window_start", size_us))
     return with_sink_columns(counts)
 
@@ -337,9 +343,9 @@ def start_hourly_upsert(
 ):
     """After each batch, upsert the hourly key counts it touched into the totals store.
 
-    Hourly partials are logged per batch id; the counts of the touched hours are recomputed
-    over all batches so far and merged into the store, which appends nothing when a
-    replayed batch brings no change.
+    Hourly partial counts are logged per batch id; the running counts of the touched hours
+    (kept in ``windows/`` by hour bucket, see :func:`_merged_counts`) are brought up to date
+    and merged into the store, which appends nothing when a replayed batch brings no change.
     """
     paths = StreamPaths(output_dir)
 
@@ -349,15 +355,23 @@ def start_hourly_upsert(
         partial = records.groupBy(hour_start("created_at").alias("hour_start"), F.col("key").alias("route_key")).agg(
             F.count(F.lit(1)).alias("cnt")
         )
-        _overwrite(partial, f"{paths.partials}/batch_id={batch_id}")
-        hours = _touched(s.read.parquet(f"{paths.partials}/batch_id={batch_id}"), "hour_start")
-        if not hours:
-            return
-        every = s.read.parquet(paths.partials).where(
-            (F.col("batch_id") <= batch_id) & F.col("hour_start").isin(hours)
+        _write_partials(partial.withColumn("bucket", hour_bucket("hour_start")), paths.partials, batch_id, "route_key")
+        staging = f"{paths.root}/staging/batch_id={batch_id}"
+        if not _committed(s, staging):
+            hours = _touched_buckets(s, paths.partials, batch_id)
+            if not hours:
+                return
+            counts = _merged_counts(s, paths, paths.windows, batch_id, hours, ["hour_start", "route_key"])
+            counts = counts.withColumn("bucket", hour_bucket("hour_start"))
+            _overwrite(counts.withColumn("upto_batch", F.lit(batch_id).cast("bigint")), staging)
+        staged = s.read.parquet(staging)
+        upsert_hourly_totals(
+            s, staged.select("hour_start", "route_key", "cnt"), store_path,
+            result_path=f"{paths.root}/merged/batch_id={batch_id}",
+        )
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
+            paths.windows
         )
-        fresh = every.groupBy("hour_start", "route_key").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-        upsert_hourly_totals(s, fresh, store_path, result_path=f"{paths.root}/merged/batch_id={batch_id}")
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -366,7 +380,7 @@ def start_hourly_upsert(
 def store_state(spark: SparkSession, store_path: str, output_dir: str) -> DataFrame:
     """The store's current state merged with the hours this stream counted: new or store."""
     latest = hourly_totals_latest(read_store(spark, store_path))
-    counted = spark.read.parquet(StreamPaths(output_dir).partials).select("hour_start", "route_key").distinct()
+    counted = spark.read.parquet(StreamPaths(output_dir).windows).select("hour_start", "route_key").distinct()
     tagged = latest.join(counted.withColumn("_new", F.lit(True)), ["hour_start", "route_key"], "left")
     return tagged.select(
         "hour_start",

@@ -110,3 +110,27 @@ def test_stream_split_merge_and_metrics(spark, scratch_dir):
     sj.run_to_end(sj.start_ingest_job(spark, sj.read_line_stream(spark, landing, 1), ingest_out))
     records = spark.read.parquet(sj.StreamPaths(ingest_out).records).drop("batch_id")
     assert records.count() == parse_records(feed(spark, ROWS)).count()
+
+
+def test_stream_hourly_upsert_over_several_batches(spark, scratch_dir):
+    from keyflux.operators import store, windows
+    from keyflux.sources.tables import HOURLY_TOTALS_SCHEMA
+    from helpers import at_ms
+
+    landing = f"{scratch_dir}/landing"
+    _land(spark, landing, ROWS, 3)
+    # A made-up published total for an hour the feed also covers, and one it does not.
+    published = spark.createDataFrame(
+        [(1, 1, at_ms(0), "USA", 99, at_ms(10)), (2, 1, at_ms(36_000_000), "Old", 5, at_ms(20))],
+        HOURLY_TOTALS_SCHEMA,
+    )
+    store_path = f"{scratch_dir}/store"
+    store.init_store(spark, published, store_path)
+    out = f"{scratch_dir}/upsert"
+    sj.run_to_end(sj.start_hourly_upsert(spark, sj.read_line_stream(spark, landing, 1), out, store_path))
+    sj.run_to_end(sj.start_hourly_upsert(spark, sj.read_line_stream(spark, landing, 1), out, store_path))
+    got = sj.store_state(spark, store_path, out)
+    fresh = windows.hourly_key_counts(parse_records(feed(spark, ROWS))).withColumnRenamed("key", "route_key")
+    want = store.merge_counts(fresh, store.hourly_totals_latest(published))
+    cols = ["hour_start", "route_key", "cnt", "source"]
+    assert _sorted_rows(got, cols) == _sorted_rows(want, cols)
