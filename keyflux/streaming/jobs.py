@@ -6,20 +6,26 @@ such rows) cannot decide when a window is final. Instead every micro-batch,
 inside ``foreachBatch``:
 
 1. writes its rejects and its per-(window, key) partial counts to folders named
-   after the batch id, in overwrite mode, so a replayed batch replaces its own
-   files and never adds rows;
-2. collects the hourly buckets it touched (bounded by the time span of the
-   batch, not by its size) and recomputes only those buckets from all partial
-   counts, replacing their folders in the typed table and the text sink with
-   dynamic partition overwrite, so every window appears once with its current
-   count and late rows update their old bucket;
-3. writes per-key metric partials, and a metrics snapshot over all batches so
-   far, again keyed by batch id.
-
-The Spark checkpoint records which batches committed. A stop at any point,
-including mid-write, is repaired on restart by replaying the unfinished batch.
-When the input goes idle nothing is withheld: each batch already published the
-windows it touched.
+   after the batch id (partial counts under ``bucket=/batch_id=``), in
+   overwrite mode, so a replayed batch replaces its own files and never adds
+   rows;
+2. finds the hourly buckets it touched (bounded by the time span of the batch,
+   not by its size) and brings only those up to date: the bucket's published
+   rows (which already hold every earlier batch) plus this batch's partial
+   counts. The result is staged under the batch id and then replaces those
+   bucket folders in the typed table and the text sink (dynamic partition
+   overwrite), so every window appears once with its current count and late
+   rows update their old bucket;
+3. folds its per-key latency statistics into per-key totals versioned by batch
+   id and writes a metrics snapshot.
+
+Each step reads what the batch touched plus one earlier version, never the
+whole history, so the cost of a batch does not grow with the age of the
+stream. The Spark checkpoint records which batches committed; a stop at any
+point, including mid-write, is repaired on restart by replaying the unfinished
+batch (a staged result is reused, a published bucket knows which batch last
+rewrote it). When the input goes idle nothing is withheld: each batch already
+published the windows it touched.
 """
 
 from __future__ import annotations
