@@ -41,16 +41,22 @@ def parse_sink_value(value: F.Column) -> tuple[F.Column, F.Column, F.Column, F.C
 
 
 def sink_reload(sink: DataFrame) -> DataFrame:
-    """One typed row per sink line with its status: ``ok``, ``bad_chain`` or ``malformed``."""
+    """One typed row per sink line with its status: ``ok``, ``bad_chain`` or ``malformed``.
+
+    Both derived stages leave through ``inline`` of a one-element array, so filters on the
+    status (written or inferred) are applied to the typed rows instead of being pushed
+    below with the parse and the chain check copied into their condition.
+    """
+    passthrough = ["sink_line_id", "run_id", "bucket", "file_state", "file_name", "line_no"]
     label, chain, cnt, well_formed = parse_sink_value(F.col("value"))
     typed = sink.select(
-        "sink_line_id", "run_id", "bucket", "file_state", label.alias("label"), chain.alias("key_chain"),
-        cnt.alias("cnt"), well_formed.alias("_ok"), "file_name", "line_no",
+        *passthrough,
+        F.inline(F.array(F.struct(label.alias("label"), chain.alias("key_chain"), cnt.alias("cnt"), well_formed.alias("_ok")))),
     )
-    key = decode_chain(F.col("key_chain"), F.col("cnt"))
-    typed = typed.withColumn("key", F.when(F.col("_ok"), key))
+    key = F.when(F.col("_ok"), decode_chain(F.col("key_chain"), F.col("cnt")))
+    keyed = typed.select(*passthrough, "label", "key_chain", "cnt", "_ok", F.inline(F.array(F.struct(key.alias("key")))))
     status = F.when(~F.col("_ok"), F.lit("malformed")).when(F.col("key").isNull(), F.lit("bad_chain")).otherwise(F.lit("ok"))
-    return typed.withColumn("status", status).drop("_ok")
+    return keyed.withColumn("status", status).drop("_ok")
 
 
 SINK_RELOAD_COLUMNS = ("sink_line_id", "run_id", "bucket", "file_state", "label", "key_chain", "cnt", "key", "status")
