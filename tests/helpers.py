@@ -21,8 +21,8 @@ def feed(spark, rows):
     return spark.createDataFrame(data, FEED_LINES_SCHEMA)
 
 
-def reference_rules(spark):
-    """The four routing rules of the original application."""
+def shipped_rules(spark):
+    """The four routing rules the test tables ship with."""
     return spark.createDataFrame(
         [
             (1, "USA", "Foreign", "Foreign merged stream :"),

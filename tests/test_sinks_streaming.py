@@ -2,7 +2,7 @@
 
 import os
 
-from helpers import feed, reference_rules
+from helpers import feed, shipped_rules
 from pyspark.sql import functions as F
 
 from keyflux.operators.ingest import parse_records
@@ -86,7 +86,7 @@ def test_stream_equals_batch_with_late_rows_and_restart(spark, scratch_dir):
 def test_stream_split_merge_and_metrics(spark, scratch_dir):
     landing = f"{scratch_dir}/landing"
     _land(spark, landing, ROWS, 3)
-    rules = reference_rules(spark)
+    rules = shipped_rules(spark)
     out = f"{scratch_dir}/merge"
     sj.run_to_end(sj.start_window_job(spark, sj.read_line_stream(spark, landing, 1), out, rules=rules, merge=True))
     cols = list(jobs.MERGE_COLUMNS)

@@ -1,5 +1,5 @@
 import pytest
-from helpers import feed, naive_ms, reference_rules
+from helpers import feed, naive_ms, shipped_rules
 from pyspark.sql import functions as F
 
 from keyflux.operators import routing, windows
@@ -73,7 +73,7 @@ SEVEN = [
 
 def test_routing_and_merge(spark):
     lines = feed(spark, SEVEN)
-    rules = reference_rules(spark)
+    rules = shipped_rules(spark)
     routed = routing.route_records(parse_records(lines), rules)
     per_route = {r["route"]: r["count"] for r in routed.groupBy("route").count().collect()}
     assert per_route == {"Foreign": 3, "Ally": 2}
@@ -96,14 +96,14 @@ def test_routing_and_merge(spark):
 
 def test_branches_partition_routed_records(spark):
     lines = feed(spark, SEVEN)
-    routed = routing.route_records(parse_records(lines), reference_rules(spark))
+    routed = routing.route_records(parse_records(lines), shipped_rules(spark))
     ally = routing.select_branch(routed, "Ally").count()
     foreign = routing.select_branch(routed, "Foreign").count()
     assert ally + foreign == routed.count()
 
 
 def test_duplicated_rules_do_not_duplicate_records(spark):
-    rules = reference_rules(spark).unionByName(
+    rules = shipped_rules(spark).unionByName(
         spark.createDataFrame([(9, "USA", "Foreign", "Foreign merged stream :")], ROUTE_RULES_SCHEMA)
     )
     routed = routing.route_records(parse_records(feed(spark, SEVEN)), rules)
@@ -111,7 +111,7 @@ def test_duplicated_rules_do_not_duplicate_records(spark):
 
 
 def test_conflicting_rules_are_refused(spark, scratch_dir):
-    bad = reference_rules(spark).unionByName(
+    bad = shipped_rules(spark).unionByName(
         spark.createDataFrame([(5, "USA", "Ally", "Ally merged stream:"), (6, "", "Ally", "x")], ROUTE_RULES_SCHEMA)
     )
     problems = {(r["problem"], r["subject"]) for r in routing.route_rules_check(bad).collect()}
