@@ -46,3 +46,16 @@ def collect_small(df: DataFrame, max_rows: int = 10_000) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"expected at most {max_rows} rows, found more")
     return rows
+
+
+def range_width(df: DataFrame, value: Column, minimum: int, max_ranges: int = 1_000_000) -> int:
+    """Width of fixed ranges over ``value`` (a bigint) so that at most ``max_ranges`` cover it.
+
+    Two-level scans summarise each range and then scan the summaries in one task; this
+    keeps that summary table at most ``max_ranges`` rows however large the input grows.
+    One pass over the single column finds its span.
+    """
+    lo, hi = df.agg(F.min(value), F.max(value)).collect()[0]
+    if lo is None:
+        return minimum
+    return max(minimum, -(-(int(hi) - int(lo) + 1) // max_ranges))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflux.functions.joins import join_small
+from keyflux.functions.joins import join_small, range_width
 from keyflux.functions.ordering import order_key
 from keyflux.functions.timecols import floor_div, hour_start, minute_start, whole_millis_between
 from keyflux.operators.ingest import PARSED_LINES_CTE, parse_lines
@@ -93,7 +93,7 @@ def duplicate_delivery_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def late_line_report(lines: DataFrame, allowed_lateness_us: int = 0, bucket_lines: int = 1 << 16) -> DataFrame:
+def late_line_report(lines: DataFrame, allowed_lateness_us: int = 0, bucket_lines: int | None = None) -> DataFrame:
     """Lines written after a line with a later arrival stamp (late for a zero-lateness stream).
 
     ``max_before`` is the latest ``received_at`` over all rows with a smaller ``line_id``.
@@ -103,6 +103,8 @@ def late_line_report(lines: DataFrame, allowed_lateness_us: int = 0, bucket_line
     collapse to one row per offset and the in-range running maximum; the maxima of
     earlier ranges come from the small per-range table.
     """
+    if bucket_lines is None:
+        bucket_lines = range_width(lines, F.col("line_id"), minimum=1 << 16)
     rows = lines.select(
         "line_id", "feed_id", "received_at", floor_div(F.col("line_id"), bucket_lines).alias("_b")
     ).repartition("_b")

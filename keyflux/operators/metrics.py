@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflux.functions.joins import join_small
+from keyflux.functions.joins import join_small, range_width
 from keyflux.functions.ordering import order_key
 from keyflux.functions.timecols import MICROS_PER_SECOND, floor_div, hour_start, latency_ms, utc_day
 from keyflux.operators.ingest import PARSED_LINES_CTE
@@ -179,7 +179,7 @@ def running_metrics(
     latencies: DataFrame,
     order_time: str = "processed_at",
     order_id: str = "line_id",
-    bucket_us: int = MICROS_PER_SECOND,
+    bucket_us: int | None = None,
 ) -> DataFrame:
     """Metrics after every row, including it, in ``(order_time, order_id)`` order.
 
@@ -187,16 +187,12 @@ def running_metrics(
     order columns must be identical copies (they then get consecutive positions).
     """
     ok = order_key(F.col(order_time), F.col(order_id))
-    rows = latencies.select(
-        order_id,
-        order_time,
-        "key",
-        "latency_ms",
-        ok.alias("_ok"),
-        floor_div(F.unix_micros(order_time), bucket_us).alias("_bucket"),
-    )
-    # Four branches read these rows; compute them once.
+    rows = latencies.select(order_id, order_time, "key", "latency_ms", ok.alias("_ok"))
+    # Four branches (and the range sizing) read these rows; compute them once.
     rows = cut_lineage(rows)
+    if bucket_us is None:
+        bucket_us = range_width(rows, F.unix_micros(order_time), minimum=MICROS_PER_SECOND)
+    rows = rows.withColumn("_bucket", floor_div(F.unix_micros(order_time), bucket_us))
     # The first row of each key in the order; stored copies share its order key.
     firsts = rows.groupBy("key").agg(F.min("_ok").alias("_first_ok"), F.min(order_time).alias("_first_t"))
     new_per_bucket = firsts.groupBy(floor_div(F.unix_micros("_first_t"), bucket_us).alias("_bucket")).agg(
@@ -252,7 +248,7 @@ def running_metrics(
     )
 
 
-def running_metrics_of_records(records: DataFrame, bucket_us: int = MICROS_PER_SECOND) -> DataFrame:
+def running_metrics_of_records(records: DataFrame, bucket_us: int | None = None) -> DataFrame:
     return running_metrics(record_latency(records, keep=("processed_at",)), bucket_us=bucket_us)
 
 
