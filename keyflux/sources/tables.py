@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -117,8 +116,6 @@ WINDOW_RESULT_SCHEMA = StructType(
     ]
 )
 
-TAGGED_FLAG_SCHEMA = StructType([StructField("tagged", BooleanType())])
-
 SCHEMAS: dict[str, StructType] = {
     "feed_lines": FEED_LINES_SCHEMA,
     "feed_cycles": FEED_CYCLES_SCHEMA,
