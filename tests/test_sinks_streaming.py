@@ -134,3 +134,28 @@ def test_stream_hourly_upsert_over_several_batches(spark, scratch_dir):
     want = store.merge_counts(fresh, store.hourly_totals_latest(published))
     cols = ["hour_start", "route_key", "cnt", "source"]
     assert _sorted_rows(got, cols) == _sorted_rows(want, cols)
+
+
+def test_native_late_drop_count_drops_rows_behind_the_watermark(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    # Made-up feed: the third file holds a row far behind the rows already read.
+    rows = [(1, "[1, USA]", 100, 101), (2, "[2, USA]", 5_000, 5_001), (3, "[3, USA]", 9_000, 9_001),
+            (4, "[4, USA]", 20_000, 20_001), (5, "[5, USA]", 200, 201)]
+    _land(spark, landing, rows, 5)
+    out = f"{scratch_dir}/late"
+    sj.run_to_end(sj.start_late_drop_count(spark, sj.read_line_stream(spark, landing, 1), out))
+    got = {r["window_start"]: r["cnt"] for r in spark.read.parquet(sj.StreamPaths(out).windows).collect()}
+    from helpers import naive_ms
+
+    assert got.get(naive_ms(0)) == 1
+    assert sum(got.values()) < len(rows)
+
+
+def test_processing_time_count_counts_every_record(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    _land(spark, landing, ROWS, 2)
+    out = f"{scratch_dir}/live"
+    sj.run_to_end(sj.start_processing_time_count(spark, sj.read_line_stream(spark, landing, 1), out))
+    counts = spark.read.parquet(sj.StreamPaths(out).windows)
+    final = counts.groupBy("window_start", "key").agg(F.max("cnt").alias("cnt"))
+    assert final.agg(F.sum("cnt")).collect()[0][0] == parse_records(feed(spark, ROWS)).count()
