@@ -69,7 +69,8 @@ def multi_size_window_count(records: DataFrame, sizes_seconds: Sequence[int] = (
 
     Only the smallest size is counted from the records; every larger size is a roll-up of
     that aggregate (each size must be a multiple of the smallest), so the raw rows are
-    shuffled once however many sizes are asked for.
+    shuffled once however many sizes are asked for (adaptive execution reuses the shared
+    finest aggregation for every branch).
     """
     sizes = sorted(int(s) for s in sizes_seconds)
     base = sizes[0]

@@ -55,3 +55,13 @@ def test_running_metrics_windows_are_partitioned(spark):
         if line.strip().startswith("Arguments:") and "windowspecdefinition(_ok" in line:
             raise AssertionError("row-level window without a partition")
     assert "windowspecdefinition(_bucket" in text
+
+
+def test_multi_size_counts_shuffle_raw_rows_once(spark):
+    lines = tables.feed_lines(spark, data_dir("sf0.001"))
+    df = windows.multi_size_window_count(parse_records(lines))
+    df.collect()
+    text = plan(df)
+    final = text.split("== Initial Plan ==")[0] if "== Initial Plan ==" in text else text
+    assert "ReusedExchange" in final
+    assert final.count("Scan parquet") == 1
