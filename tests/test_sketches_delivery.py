@@ -107,3 +107,14 @@ def test_dedup_keeps_first_arrival(spark):
     assert out["[2, B]"]["copies"] == 2
     dups = {r["value"]: r for r in delivery.duplicate_delivery_report(feed(spark, rows)).collect()}
     assert dups["[1, A]"]["offsets"] == 2 and dups["[2, B]"]["offsets"] == 1 and dups["[1, A]"]["spread_ms"] == 30
+
+
+def test_estimates_run_on_odd_tables(spark):
+    records = parse_records(tables.feed_lines(spark, data_dir("odd")))
+    exact = records.count()
+    per_hour = sketches.approx_distinct_keys_hourly(records)
+    assert per_hour.agg(F.sum("records")).collect()[0][0] == exact
+    quantiles = sketches.approx_latency_quantiles(records)
+    assert quantiles.agg(F.sum("n")).collect()[0][0] == record_latency(records).count()
+    hitters = sketches.heavy_hitter_keys(records).collect()
+    assert all(h["est_cnt"] <= h["hour_records"] for h in hitters)
