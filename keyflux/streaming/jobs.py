@@ -299,7 +299,6 @@ def start_window_job(
     """
     if rules is not None:
         require_clean_rules(rules)
-        rules = rules.persist()
     paths = StreamPaths(output_dir)
     size_us = size_micros(size)
 
