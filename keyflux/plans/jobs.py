@@ -33,6 +33,7 @@ from keyflux.operators.ingest import PARSED_LINES_CTE, as_records, as_rejects, p
 from keyflux.operators.metrics import _combine_key_stats
 from keyflux.operators.routing import require_clean_rules, route_records, with_route
 from keyflux.operators.windows import DEFAULT_SIZE, keyed_window_count, with_sink_columns
+from keyflux.session import cut_lineage
 from keyflux.sinks.text import write_bucketed_text
 
 COUNT_COLUMNS = ("window_start", "window_end", "key", "key_chain", "cnt", "sink_line", "bucket")
@@ -232,8 +233,12 @@ def read_metrics(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def stage_reconciliation(lines: DataFrame, rules: DataFrame, size: str | int = DEFAULT_SIZE) -> DataFrame:
-    """Row counts of every stage, so a line lost between stages shows as a broken law."""
-    parsed = parse_lines(lines)
+    """Row counts of every stage, so a line lost between stages shows as a broken law.
+
+    The lines are parsed once into a narrow checkpoint (no raw text), which all stage
+    counts then read instead of scanning and parsing the feed four times.
+    """
+    parsed = cut_lineage(parse_lines(lines).drop("value"))
     records = as_records(parsed)
     routed_all = with_route(records, rules)
     ok = F.col("reason").isNull()
@@ -248,7 +253,9 @@ def stage_reconciliation(lines: DataFrame, rules: DataFrame, size: str | int = D
         F.count(F.when(F.col("processed_at").isNotNull(), F.lit(1))).alias("registered"),
     )
     counted = keyed_window_count(records, size).agg(F.sum("cnt").alias("counted"))
-    routed_counted = split_counts(lines, rules, size).agg(F.sum("cnt").alias("routed_counted"))
+    routed_counted = keyed_window_count(route_records(records, rules), size).agg(
+        F.sum("cnt").alias("routed_counted")
+    )
 
     def stages(df: DataFrame, names: list[str]) -> DataFrame:
         pairs = ", ".join(f"'{n}', coalesce(`{n}`, 0)" for n in names)
