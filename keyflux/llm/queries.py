@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.llm import sharding, simhash, substrings, topk
+from keyflux.llm import decontamination, mixing, sharding, simhash, substrings, suffixes, tokens, topk, toxicity
 from keyflux.session import run_folder
 
 SHARDS = 8
+#: Shares of the tokens kept that go to well-written text and to the rest.
+QUALITY_MIX = {"high": 0.95, "low": 0.05}
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,3 +49,40 @@ def without_repeated_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the runs of fifty words that an earlier document has."""
     kept = substrings.drop_repeats(documents(spark, base_dir), size=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the 100-byte strings that also start earlier."""
+    kept = suffixes.drop_repeats(documents(spark, base_dir), size=100)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document by a model that never saw the labels of a third of them."""
+    docs = documents(spark, base_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def quality_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sampling rates of all documents for a mix of 95 % well-written text."""
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    return mixing.mix(documents(spark, base_dir), labels, QUALITY_MIX)
+
+
+def tokens_per_line(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every line of every document."""
+    docs = documents(spark, base_dir).withColumn("sections", tokens.line_lengths(F.col("text")))
+    return tokens.count_by_section(docs, tokens.vocabulary_path())
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it is there."""
+    return decontamination.find_leaks(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))

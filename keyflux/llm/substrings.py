@@ -1,14 +1,13 @@
 """Removal of passages that an earlier document already has, by windows of words.
 
-Repeats are found level by level. First only anchors, windows of half the length, are
-counted; those that occur in one document alone can be part of no longer repeat. The
-others are extended to twice that length, the length asked for, first as whole blocks of
-neighbouring windows and then, where blocks overlap only in part, window by window.
+Windows repeated at half the length are extended to twice that, until the length asked
+for is reached or none is left; longer repeats would only cover words already covered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflux.llm import windowhash
-from keyflux.llm.tables import written
-
-#: Words hashed together as one array.
-CHUNK = 1 << 16
-ANCHOR_COLUMNS = "anchor long, block long, doc_id long, at int, windows int"
+from keyflux.llm.repeats import Windows, merged, repeated_ranges, without
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -29,89 +23,11 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").split()
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
+def word_hashes(text: bytes | None) -> np.ndarray:
+    words = words_of(text)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def word_anchors(docs: DataFrame, size: int) -> DataFrame:
-    """Anchors of all windows of ``size`` words (``ANCHOR_COLUMNS``)."""
-
-    def rows(ids: list[int], hashed: list[np.ndarray]) -> pa.RecordBatch:
-        lengths = np.array([len(words) for words in hashed])
-        found = windowhash.anchors(np.concatenate(hashed), lengths, size, size // 2)
-        columns = (found.gram.view(np.int64), found.block.view(np.int64), np.array(ids)[found.owner])
-        return pa.RecordBatch.from_arrays(
-            [*map(pa.array, columns), pa.array(found.at, pa.int32()), pa.array(found.count, pa.int32())],
-            ["anchor", "block", "doc_id", "at", "windows"],
-        )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids: list[int] = []
-        hashed: list[np.ndarray] = []
-        held = 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words = words_of(text.as_py())
-                if len(words) < size:
-                    continue
-                ids.append(doc_id)
-                hashed.append(word_hashes(words))
-                held += len(words)
-                if held >= CHUNK:
-                    yield rows(ids, hashed)
-                    ids, hashed, held = [], [], 0
-        if ids:
-            yield rows(ids, hashed)
-
-    return docs.mapInArrow(run, ANCHOR_COLUMNS)
-
-
-def repeated_words(docs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """``doc_id, ranges``: the word ranges of each document covered by windows that an earlier one has."""
-    found = written(word_anchors(docs, size), "anchors")
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    shared = shared.where("least < most").select("anchor")
-    extended = written(found.join(shared, "anchor"), "extended")
-    firsts = written(extended.groupBy("block").agg(F.min("doc_id").alias("first_doc")), "blocks")
-    blocks = extended.join(firsts, "block")
-    whole = blocks.where("first_doc < doc_id").select("doc_id", "at", (F.col("at") + F.col("windows") - 1 + size).alias("end"))
-    # Different blocks around one anchor may still share some of their windows.
-    new = blocks.where("first_doc = doc_id")
-    mixed = new.groupBy("anchor").agg(F.min("block").alias("low"), F.max("block").alias("high")).where("low < high")
-    partial = written(new.join(mixed.select("anchor"), "anchor").select("doc_id", "at", "windows"), "partial")
-    asked = partial.groupBy("doc_id").agg(F.collect_list(F.struct("at", "windows")).alias("asked"))
-    windows = texts.join(asked.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "asked")
-    windows = windows.mapInArrow(lambda batches: _asked_windows(batches, size), "hash long, doc_id long, at int")
-    earlier = windows.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    single = windows.join(earlier.where("least < most"), "hash").where("least < doc_id")
-    single = single.select("doc_id", "at", (F.col("at") + size).alias("end"))
-    return whole.unionAll(single).groupBy("doc_id").agg(F.collect_list(F.struct("at", "end")).alias("ranges"))
-
-
-def _asked_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for doc_id, text, asked in zip(*(column for column in batch.columns), strict=True):
-            hashes = windowhash.window_hashes(word_hashes(words_of(text.as_py())), size)
-            starts = np.concatenate([np.arange(x["at"], x["at"] + x["windows"]) for x in asked.as_py()])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(hashes[starts].view(np.int64)),
-                    pa.array(np.full(len(starts), doc_id.as_py())),
-                    pa.array(starts, pa.int32()),
-                ],
-                ["hash", "doc_id", "at"],
-            )
-
-
-def covered(ranges: list[dict] | None, length: int) -> np.ndarray:
-    """Which of ``length`` places lie in one of ``ranges`` (``at`` to ``end``, exclusive)."""
-    depth = np.zeros(length + 1, np.int64)
-    if ranges:
-        np.add.at(depth, [x["at"] for x in ranges], 1)
-        np.add.at(depth, [x["end"] for x in ranges], -1)
-    return np.cumsum(depth[:-1]) > 0
-
-
 def drop_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     """``doc_id, n_words, n_removed, kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -120,22 +36,21 @@ def drop_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     single spaces. Null and short texts lose nothing. Ids must be unique and not null.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    # Both uses of the texts below share this one shuffle.
+    # Both uses of the partitioned texts share one shuffle.
     dealt = texts.repartition("doc_id")
-    ranges = repeated_words(texts, dealt, size)
+    ranges = repeated_ranges(texts, dealt, Windows(word_hashes, size, gram=max(1, size // 2), within=False))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, total, removed = [], [], []
-            for text, gone in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
+            for text, gone in zip(batch.column(1), batch.column(2), strict=True):
                 words = words_of(text.as_py())
+                left = list(chain.from_iterable(without(words, merged(gone.as_py()))))
                 total.append(len(words))
-                if gone:
-                    words = [words[i] for i in np.flatnonzero(~covered(gone, len(words)))]
-                removed.append(total[-1] - len(words))
-                kept.append(b" ".join(words))
+                removed.append(len(words) - len(left))
+                kept.append(b" ".join(left))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(total), pa.array(removed), pa.array(kept, pa.binary())],
+                [batch.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())],
                 ["doc_id", "n_words", "n_removed", "kept"],
             )
 
