@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.llm import decontamination, mixing, sharding, simhash, substrings, suffixes, tokens, topk, toxicity
+from keyflux.llm import decontamination, mixing, privacy, sharding, simhash, substrings, suffixes, tokens, topk, toxicity
 from keyflux.session import run_folder
 
 SHARDS = 8
@@ -86,3 +86,14 @@ def tokens_per_line(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it is there."""
     return decontamination.find_leaks(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document, with the words that give it away."""
+    kinds = [kind.name for kind in privacy.KINDS]
+    return privacy.find_spans(documents(spark, base_dir)).select(
+        "doc_id",
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(privacy.listed(*kinds).cast("binary"), 256).alias("base_sha256"),
+        privacy.listed(*kinds, privacy.TERM).alias("spans"),
+    )
