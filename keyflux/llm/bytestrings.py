@@ -1,4 +1,9 @@
-"""Removal of repeated byte strings through merged runs of sorted suffixes."""
+"""Removal of byte strings that also start earlier, in the same document or in another one.
+
+Sorting every suffix of a corpus moves many times its size between machines, even with
+shared prefixes left out. Anchors chosen by content stand for whole blocks of neighbouring
+strings instead, so that only a few rows per hundred bytes are exchanged.
+"""
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.llm import decontamination, mixing, privacy, sharding, simhash, substrings, suffixes, tokens, topk, toxicity
+from keyflux.llm import bytestrings, decontamination, mixing, privacy, sharding, simhash, substrings, tokens, topk, toxicity
 from keyflux.session import run_folder
 
 SHARDS = 8
@@ -53,7 +53,7 @@ def without_repeated_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def without_repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the 100-byte strings that also start earlier."""
-    kept = suffixes.drop_repeats(documents(spark, base_dir), size=100)
+    kept = bytestrings.drop_repeats(documents(spark, base_dir), size=100)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

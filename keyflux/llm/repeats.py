@@ -22,7 +22,6 @@ from keyflux.llm.tables import written
 #: Window starts hashed together as one array; longer texts are hashed in overlapping pieces.
 CHUNK = 1 << 16
 BLOCK_COLUMNS = "anchor long, block long, doc_id long, at int, windows int"
-Firsts = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -74,16 +73,11 @@ def blocks(docs: DataFrame, windows: Windows) -> DataFrame:
     return docs.mapInArrow(run, BLOCK_COLUMNS)
 
 
-def first_places(found: DataFrame, windows: Windows) -> DataFrame:
-    """``block, first``: the earliest place of every block."""
-    return found.groupBy("block").agg(F.min(windows.place()).alias("first"))
-
-
-def repeated_ranges(docs: DataFrame, dealt: DataFrame, windows: Windows, firsts: Firsts | None = None) -> DataFrame:
+def repeated_ranges(docs: DataFrame, dealt: DataFrame, windows: Windows) -> DataFrame:
     """``doc_id, ranges`` of the symbols covered by windows that also start earlier.
 
     ``docs`` has ``doc_id`` (unique) and ``text`` (bytes); ``dealt`` is the same table
-    partitioned by ``doc_id``. ``firsts`` may find the blocks' earliest places in another way.
+    partitioned by ``doc_id``.
     """
     found = blocks(docs, windows)
     counted = found.groupBy("anchor").agg(
@@ -92,7 +86,7 @@ def repeated_ranges(docs: DataFrame, dealt: DataFrame, windows: Windows, firsts:
     # Written, so that the joins below have plain shuffles on both sides, which Spark splits at hot keys.
     shared = written(counted.where("n > 1" if windows.within else "least < most").select("anchor"), "shared")
     extended = written(found.join(shared, "anchor"), "extended")
-    first = written(firsts(extended) if firsts else first_places(extended, windows), "firsts")
+    first = written(extended.groupBy("block").agg(F.min(windows.place()).alias("first")), "firsts")
     ranked = extended.join(first, "block").withColumn("place", windows.place())
     end = F.col("at") + F.col("windows") - 1 + windows.size
     whole = ranked.where("first < place").select("doc_id", "at", end.alias("end"))
