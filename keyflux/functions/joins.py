@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflux.session import cut_lineage
+
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
@@ -48,14 +50,11 @@ def collect_small(df: DataFrame, max_rows: int = 10_000) -> list:
     return rows
 
 
-def range_width(df: DataFrame, value: Column, minimum: int, max_ranges: int = 1_000_000) -> int:
-    """Width of fixed ranges over ``value`` (a bigint) so that at most ``max_ranges`` cover it.
+def balanced_ranges(df: DataFrame, *order: str, name: str) -> DataFrame:
+    """``df`` with the number of the range each row falls in, as ``name``; higher ranges hold higher rows.
 
-    Two-level scans summarise each range and then scan the summaries in one task; this
-    keeps that summary table at most ``max_ranges`` rows however large the input grows.
-    One pass over the single column finds its span.
+    Ranges are cut by row count, so a few rows with far-off values never stretch the others
+    into one range. Rows equal in ``order`` share a range. The rows are written once, as a
+    second run of the same cut could number them differently.
     """
-    lo, hi = df.agg(F.min(value), F.max(value)).collect()[0]
-    if lo is None:
-        return minimum
-    return max(minimum, -(-(int(hi) - int(lo) + 1) // max_ranges))
+    return cut_lineage(df.repartitionByRange(*order).withColumn(name, F.spark_partition_id().cast("bigint")))

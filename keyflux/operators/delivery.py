@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflux.functions.joins import join_small, range_width
+from keyflux.functions.joins import balanced_ranges, join_small
 from keyflux.functions.ordering import order_key
 from keyflux.functions.timecols import floor_div, hour_start, minute_start, whole_millis_between
 from keyflux.operators.ingest import PARSED_LINES_CTE, parse_lines
@@ -99,15 +99,15 @@ def late_line_report(lines: DataFrame, allowed_lateness_us: int = 0, bucket_line
     ``max_before`` is the latest ``received_at`` over all rows with a smaller ``line_id``.
     Rows sharing a ``line_id`` give one row: the earliest of them (then the smallest feed).
 
-    Offsets are cut into fixed ``line_id`` ranges. One shuffle by range serves both the
+    Offsets are cut into ``line_id`` ranges of about equal row counts, which serve both the
     collapse to one row per offset and the in-range running maximum; the maxima of
     earlier ranges come from the small per-range table.
     """
+    rows = lines.select("line_id", "feed_id", "received_at")
     if bucket_lines is None:
-        bucket_lines = range_width(lines, F.col("line_id"), minimum=1 << 16)
-    rows = lines.select(
-        "line_id", "feed_id", "received_at", floor_div(F.col("line_id"), bucket_lines).alias("_b")
-    ).repartition("_b")
+        rows = balanced_ranges(rows, "line_id", name="_b")
+    else:
+        rows = rows.withColumn("_b", floor_div(F.col("line_id"), bucket_lines)).repartition("_b")
     first = order_key(F.col("received_at"), F.col("feed_id"))
     offsets = rows.groupBy("_b", "line_id").agg(
         F.min(first).alias("_first"),

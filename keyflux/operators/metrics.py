@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflux.functions.joins import join_small, range_width
+from keyflux.functions.joins import balanced_ranges, join_small
 from keyflux.functions.ordering import order_key
 from keyflux.functions.timecols import MICROS_PER_SECOND, floor_div, hour_start, latency_ms, utc_day
 from keyflux.operators.ingest import PARSED_LINES_CTE
@@ -188,14 +188,14 @@ def running_metrics(
     """
     ok = order_key(F.col(order_time), F.col(order_id))
     rows = latencies.select(order_id, order_time, "key", "latency_ms", ok.alias("_ok"))
-    # Four branches (and the range sizing) read these rows; compute them once.
-    rows = cut_lineage(rows)
+    # Four branches read these rows; compute them once.
     if bucket_us is None:
-        bucket_us = range_width(rows, F.unix_micros(order_time), minimum=MICROS_PER_SECOND)
-    rows = rows.withColumn("_bucket", floor_div(F.unix_micros(order_time), bucket_us))
+        rows = balanced_ranges(rows, "_ok", name="_bucket")
+    else:
+        rows = cut_lineage(rows.withColumn("_bucket", floor_div(F.unix_micros(order_time), bucket_us)))
     # The first row of each key in the order; stored copies share its order key.
-    firsts = rows.groupBy("key").agg(F.min("_ok").alias("_first_ok"), F.min(order_time).alias("_first_t"))
-    new_per_bucket = firsts.groupBy(floor_div(F.unix_micros("_first_t"), bucket_us).alias("_bucket")).agg(
+    firsts = rows.groupBy("key").agg(F.min("_ok").alias("_first_ok"), F.min("_bucket").alias("_first_bucket"))
+    new_per_bucket = firsts.groupBy(F.col("_first_bucket").alias("_bucket")).agg(
         F.count(F.lit(1)).alias("b_new")
     )
     flags = firsts.select(F.col("key").alias("_fk"), "_first_ok")

@@ -12,7 +12,7 @@ any later aggregation shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflux.functions.joins import collect_small, join_small
@@ -55,9 +55,9 @@ def route_rules_check(rules: DataFrame) -> DataFrame:
 
 def require_clean_rules(rules: DataFrame) -> None:
     """Raise :class:`RouteRulesError` if :func:`route_rules_check` finds any problem."""
-    problems = collect_small(route_rules_check(rules), max_rows=1_000)
+    problems = route_rules_check(rules).limit(20).collect()
     if problems:
-        listed = ", ".join(f"{r['problem']}:{r['subject']}" for r in problems[:20])
+        listed = ", ".join(f"{r['problem']}:{r['subject']}" for r in problems)
         raise RouteRulesError(f"route rules have problems: {listed}")
 
 
@@ -117,6 +117,11 @@ def flatten_merged(tagged: DataFrame) -> DataFrame:
     )
 
 
+def _folded(key: Column | str) -> Column:
+    """Lower case, one character for one; ``lower`` alone turns a dotted capital I into two."""
+    return F.lower(F.translate(key, "\u0130", "i"))
+
+
 def unrouted_key_report(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Keys without a rule, with volume, time range and length in characters.
 
@@ -152,8 +157,8 @@ def key_normalization_audit(records: DataFrame, rules: DataFrame) -> DataFrame:
     per_key = records.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
     r = routes(rules)
     unmatched = join_small(per_key, r.select("route_key"), per_key["key"] == r["route_key"], "left_anti")
-    folded = r.select("route_key", "route", F.lower("route_key").alias("folded"))
-    hit = join_small(unmatched, folded, F.lower(unmatched["key"]) == folded["folded"], "inner")
+    folded = r.select("route_key", "route", _folded("route_key").alias("folded"))
+    hit = join_small(unmatched, folded, _folded(unmatched["key"]) == folded["folded"], "inner")
     return hit.select("key", "route_key", "route", "records")
 
 

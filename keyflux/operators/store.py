@@ -76,7 +76,7 @@ def upsert_hourly_totals(
     store = read_store(spark, store_path)
     latest = hourly_totals_latest(store)
     bounds = store.agg(
-        F.max("total_id").alias("max_id"), F.max("written_at").alias("max_at"), F.max("run_id").alias("max_run")
+        F.max("total_id").alias("max_id"), F.max(F.unix_micros("written_at")).alias("max_at"), F.max("run_id").alias("max_run")
     ).collect()[0]
     merged = merge_counts(fresh, latest)
     # Materialise the merged view before appending, so the result does not see the new versions.
@@ -85,7 +85,7 @@ def upsert_hourly_totals(
     max_id = bounds["max_id"] or 0
     stamp = F.greatest(
         F.current_timestamp(),
-        F.timestamp_micros(F.lit(0 if bounds["max_at"] is None else _micros(bounds["max_at"]) + 1)),
+        F.timestamp_micros(F.lit((bounds["max_at"] or 0) + 1)),
     )
     new_run = run_id if run_id is not None else (bounds["max_run"] or 0) + 1
     versions = changes.select(
@@ -100,16 +100,6 @@ def upsert_hourly_totals(
     return merged
 
 
-def _micros(ts) -> int:
-    import datetime as _dt
-
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=_dt.timezone.utc)
-    epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
-    delta = ts - epoch
-    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-
-
 def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

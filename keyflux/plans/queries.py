@@ -51,7 +51,10 @@ def parse_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.parse_rejects(_lines(spark, base_dir))
+    """Write every line that does not parse to an output of its own, and return that."""
+    folder = run_folder(spark, "parse_rejects")
+    ingest.parse_rejects(_lines(spark, base_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def rejects_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,12 +164,16 @@ def key_normalization_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tagged_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = jobs.split_merge_job_result(_lines(spark, base_dir), _rules(spark, base_dir))
+    rules = _rules(spark, base_dir)
+    routing.require_clean_rules(rules)
+    rows = jobs.split_merge_job_result(_lines(spark, base_dir), rules)
     return rows.select("label", "window_start", "key", "key_chain", "cnt")
 
 
 def flatten_merged(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = jobs.split_merge_job_result(_lines(spark, base_dir), _rules(spark, base_dir))
+    rules = _rules(spark, base_dir)
+    routing.require_clean_rules(rules)
+    rows = jobs.split_merge_job_result(_lines(spark, base_dir), rules)
     return routing.flatten_merged(rows)
 
 
@@ -260,8 +267,8 @@ def heavy_hitter_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_back_count_lines(spark: SparkSession, text_path: str) -> DataFrame:
     """Recover ``(bucket, key, cnt)`` from ``(chain,cnt)`` lines in bucket folders."""
     raw = read_bucketed_text(spark, text_path)
-    body = F.regexp_extract("value", r"^\((.*),([0-9]+)\)$", 1)
-    cnt = F.regexp_extract("value", r"^\((.*),([0-9]+)\)$", 2).try_cast("bigint")
+    body = F.regexp_extract("value", r"(?s)^\((.*),([0-9]+)\)$", 1)
+    cnt = F.regexp_extract("value", r"(?s)^\((.*),([0-9]+)\)$", 2).try_cast("bigint")
     return raw.select("bucket", decode_chain(body, cnt).alias("key"), cnt.alias("cnt"))
 
 
@@ -278,11 +285,10 @@ def merged_text_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     rules = _rules(spark, base_dir)
     jobs.run_split_merge_job(spark, _lines(spark, base_dir), rules, folder)
     raw = read_bucketed_text(spark, jobs.JobPaths(folder).text)
-    label_rows = collect_small(routing.labels(rules).select("label").distinct(), max_rows=1_000)
-    tagged = F.lit(False)
-    for row in label_rows:
-        tagged = tagged | F.col("value").startswith("(" + row["label"] + ",")
-    return raw.select("bucket", F.col("value").alias("line"), tagged.alias("tagged"))
+    # One row with all labels, as small as the rule table.
+    labels = routing.labels(rules).agg(F.collect_set("label").alias("labels"))
+    tagged = F.exists("labels", lambda label: F.col("value").startswith(F.concat(F.lit("("), label, F.lit(","))))
+    return raw.join(labels, F.lit(True)).select("bucket", F.col("value").alias("line"), tagged.alias("tagged"))
 
 
 def fanout_sinks(spark: SparkSession, base_dir: str) -> DataFrame:

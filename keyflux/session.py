@@ -2,7 +2,7 @@
 
 Jobs that write (sinks, checkpoints, staged tables) place their files under the
 cluster's shared checkpoint folder, ``spark.checkpoint.dir``, read from the
-session. Only when it is unset (a local session) is a folder chosen here: the
+session. Without it a cluster session is refused, and a local one uses the
 session's warehouse folder, which is also where Spark itself would put tables.
 """
 
@@ -31,6 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_keyflux_checkpoints"
     sc.setCheckpointDir(fallback)
     return fallback

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -25,15 +25,18 @@ def write_bucketed_text(
 ) -> None:
     """Write ``value_col`` as text lines into one folder per partition value.
 
-    Rows are range-partitioned by the folder columns (then by the line) first, so each task
+    Rows are range-partitioned by the folder columns (then by a hash of the line,
+    which stays short however long the line is) first, so each task
     writes a few neighbouring folders instead of one small file in every folder, while a
     large folder is still split over several tasks.
     """
-    rows = cluster_by_folder(lines.select(F.col(value_col).alias("value"), *partition_cols), partition_cols, "value")
-    rows.write.mode(mode).partitionBy(*partition_cols).text(path)
+    rows = lines.select(F.col(value_col).alias("value"), *partition_cols)
+    rows = cluster_by_folder(rows, partition_cols, F.xxhash64("value"))
+    # Static mode also removes folders that the previous run left and this one does not write.
+    rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_cols).text(path)
 
 
-def cluster_by_folder(df: DataFrame, partition_cols: Sequence[str], *then: str) -> DataFrame:
+def cluster_by_folder(df: DataFrame, partition_cols: Sequence[str], *then: str | Column) -> DataFrame:
     """Range-partition ``df`` by its output folder columns (then ``then``) before a partitioned write."""
     return df.repartitionByRange(*partition_cols, *then)
 
@@ -47,7 +50,7 @@ def read_bucketed_text(spark: SparkSession, path: str, partition_cols: Sequence[
     schema = StructType(
         [StructField("value", StringType())] + [StructField(c, StringType()) for c in partition_cols]
     )
-    return spark.read.schema(schema).text(path)
+    return spark.read.schema(schema).option("lineSep", "\n").text(path)
 
 
 def console_preview(df: DataFrame, rows: int = 20) -> None:

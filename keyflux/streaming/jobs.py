@@ -31,13 +31,13 @@ published the windows it touched.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from keyflux.functions.joins import collect_small
 from keyflux.functions.timecols import (
     floor_time,
     hour_bucket,
@@ -112,31 +112,32 @@ def _write_partials(partial: DataFrame, partials_path: str, batch_id: int, order
 
 def _touched_buckets(spark: SparkSession, partials_path: str, batch_id: int) -> list:
     """Buckets that one batch wrote partial counts for (read from its folders)."""
-    try:
-        written = spark.read.option("basePath", partials_path).parquet(
-            f"{partials_path}/bucket=*/batch_id={batch_id}"
-        )
-    except AnalysisException:
-        return []
-    return _touched(written, "bucket")
+    written = _existing(
+        lambda: spark.read.option("basePath", partials_path).parquet(f"{partials_path}/bucket=*/batch_id={batch_id}")
+    )
+    return [] if written is None else _touched(written, "bucket")
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
-    """True when a write to ``path`` finished (its success marker exists)."""
+    """True when the one-row table that is written after the rows of ``path`` is there."""
+    marker = _existing(lambda: spark.read.schema("batch_id long").parquet(f"{path}-complete"))
+    return marker is not None and marker.count() == 1
+
+
+def _existing(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` opens, or None if its path does not exist; any other failure is raised."""
     try:
-        spark.read.text(f"{path}/_SUCCESS")
-    except AnalysisException:
-        return False
-    return True
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def _read_buckets(spark: SparkSession, table: str, buckets: list) -> DataFrame | None:
     """Rows of the given bucket folders of ``table`` that exist, or None if there are none."""
-    pattern = f"{table}/bucket={{{','.join(buckets)}}}"
-    try:
-        return spark.read.option("basePath", table).parquet(pattern)
-    except AnalysisException:
-        return None
+    rows = _existing(lambda: spark.read.option("basePath", table).parquet(f"{table}/bucket=*"))
+    return None if rows is None else rows.where(F.col("bucket").isin(buckets))
 
 
 def _merged_counts(
@@ -174,8 +175,9 @@ def _merge_buckets(
     return with_sink_columns(counts)
 
 
-def _touched(df: DataFrame, col: str, max_values: int = 100_000) -> list:
-    return [r[col] for r in collect_small(df.select(col).distinct(), max_values)]
+def _touched(df: DataFrame, col: str) -> list:
+    """Distinct hours in ``df``: as many as one batch spans, never as many as it has rows."""
+    return [r[col] for r in df.select(col).distinct().collect()]
 
 
 def _batch_key_stats(records: DataFrame) -> DataFrame:
@@ -197,8 +199,9 @@ def _write_metrics(spark: SparkSession, records: DataFrame, paths: StreamPaths,
     one earlier version (about one row per key), however long the stream has run.
     """
     current = _batch_key_stats(records)
-    previous = _read_version(spark, paths.key_stats, batch_id - 1) if batch_id > 0 else None
-    if previous is not None:
+    if batch_id > 0:
+        # A batch starts only after the one before it is complete, so a missing version is an error.
+        previous = spark.read.parquet(f"{paths.key_stats}/batch_id={batch_id - 1}")
         current = current.unionByName(previous.select(*current.columns))
     totals = current.groupBy("key").agg(
         F.sum("n").alias("n"), F.sum("lat_sum").alias("lat_sum"), F.min("lat_min").alias("lat_min"),
@@ -210,13 +213,6 @@ def _write_metrics(spark: SparkSession, records: DataFrame, paths: StreamPaths,
     _overwrite(snapshot.coalesce(1), f"{paths.snapshots}/batch_id={batch_id}")
 
 
-def _read_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    path = f"{root}/batch_id={batch_id}"
-    if not _committed(spark, path):
-        return None
-    return spark.read.parquet(path)
-
-
 def read_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
     """The metrics snapshot after the last committed batch."""
     snaps = spark.read.parquet(StreamPaths(output_dir).snapshots)
@@ -265,6 +261,7 @@ def _window_batch(
                 if merge:
                     rows = add_merge_lines(rows, rules).select(*MERGE_COLUMNS)
             _overwrite(rows.withColumn("upto_batch", F.lit(batch_id).cast("bigint")), staging)
+            _overwrite(spark.range(batch_id, batch_id + 1).toDF("batch_id").coalesce(1), f"{staging}-complete")
         staged = spark.read.parquet(staging)
         _replace_buckets(staged, paths.windows, ("bucket",))
         if text:
@@ -274,7 +271,7 @@ def _window_batch(
                 )
             else:
                 lines = staged.select(F.col("sink_line").alias("value"), "bucket")
-            lines = cluster_by_folder(lines, ("bucket",), "value")
+            lines = cluster_by_folder(lines, ("bucket",), F.xxhash64("value"))
             lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").text(
                 paths.text
             )
@@ -369,6 +366,7 @@ def start_hourly_upsert(
             counts = _merged_counts(s, paths, paths.windows, batch_id, hours, ["hour_start", "route_key"])
             counts = counts.withColumn("bucket", hour_bucket("hour_start"))
             _overwrite(counts.withColumn("upto_batch", F.lit(batch_id).cast("bigint")), staging)
+            _overwrite(s.range(batch_id, batch_id + 1).toDF("batch_id").coalesce(1), f"{staging}-complete")
         staged = s.read.parquet(staging)
         upsert_hourly_totals(
             s, staged.select("hour_start", "route_key", "cnt"), store_path,
@@ -428,7 +426,8 @@ def start_processing_time_count(
     """
     paths = StreamPaths(output_dir)
     stamped = stamp_arrival(lines, "received_at")
-    records = as_records(parse_lines(stamped))
+    # Arrival stamps only move forward, so a closed window's state can go soon after its end.
+    records = as_records(parse_lines(stamped)).withWatermark("created_at", "1 minute")
     counts = records.groupBy(F.window("created_at", size).alias("w"), "key").agg(F.count(F.lit(1)).alias("cnt"))
     out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "key", "cnt")
 

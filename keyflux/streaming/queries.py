@@ -9,6 +9,7 @@ Spark checkpoint live in a fresh folder under the session's checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyflux.operators.store import init_store
 from keyflux.plans.jobs import COUNT_COLUMNS, MERGE_COLUMNS, SPLIT_COLUMNS
@@ -76,4 +77,6 @@ def stream_late_drop_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def live_processing_time_count(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "live_processing_time_count")
     sj.run_to_end(sj.start_processing_time_count(spark, _stream(spark, base_dir), folder))
-    return spark.read.parquet(sj.StreamPaths(folder).windows).drop("batch_id")
+    updates = spark.read.parquet(sj.StreamPaths(folder).windows)
+    # Every batch that touches a window reports its count so far; the highest is the final one.
+    return updates.groupBy("window_start", "window_end", "key").agg(F.max("cnt").alias("cnt"))

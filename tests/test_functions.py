@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflux.functions.chains import decode_chain, key_chain
-from keyflux.functions.joins import collect_small, fits, join_small, maybe_broadcast, range_width
+from keyflux.functions.joins import balanced_ranges, collect_small, fits, join_small, maybe_broadcast
 from keyflux.functions.ordering import order_key
 
 
@@ -35,9 +35,13 @@ def test_chain_round_trip(spark):
     assert [r[0] for r in bad.select(decode_chain(F.col("chain"), F.col("cnt"))).collect()] == [None, None]
 
 
-def test_range_width_bounds_the_number_of_ranges(spark):
-    assert range_width(spark.range(0, 1000), F.col("id"), minimum=1, max_ranges=10) == 100
-    assert range_width(spark.range(0, 10), F.col("id"), minimum=64, max_ranges=10) == 64
+def test_ranges_stay_balanced_with_far_off_values(spark):
+    rows = spark.range(0, 10_000).unionAll(spark.range(10**15, 10**15 + 1))
+    cut = balanced_ranges(rows, "id", name="part").groupBy("part").agg(F.count("*").alias("n"), F.min("id"), F.max("id"))
+    parts = sorted(tuple(row) for row in cut.collect())
+    assert sum(part[1] for part in parts) == 10_001
+    assert max(part[1] for part in parts) <= max(2 * 10_001 // len(parts), 1)
+    assert all(low[3] < high[2] for low, high in zip(parts, parts[1:]))
 
 
 def test_order_key_orders_by_time_then_id(spark):

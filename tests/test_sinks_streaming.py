@@ -3,6 +3,9 @@
 import os
 
 from helpers import feed, shipped_rules
+import pytest
+from pyspark.errors import AnalysisException
+from keyflux.sinks.text import write_bucketed_text
 from pyspark.sql import functions as F
 
 from keyflux.operators.ingest import parse_records
@@ -159,3 +162,28 @@ def test_processing_time_count_counts_every_record(spark, scratch_dir):
     counts = spark.read.parquet(sj.StreamPaths(out).windows)
     final = counts.groupBy("window_start", "key").agg(F.max("cnt").alias("cnt"))
     assert final.agg(F.sum("cnt")).collect()[0][0] == parse_records(feed(spark, ROWS)).count()
+
+
+def test_text_keys_with_line_separators_survive(spark, scratch_dir):
+    # Made-up keys with characters that some readers take for line ends.
+    keys = ["a\rb", "c\u0085d", "e\u2028f"]
+    rows = [(f"({key}-{key},2)", "2026-03-02--00") for key in keys]
+    write_bucketed_text(spark.createDataFrame(rows, "value string, bucket string"), scratch_dir + "/text")
+    back = read_back_count_lines(spark, scratch_dir + "/text").collect()
+    assert sorted((row.key, row.cnt) for row in back) == sorted((key, 2) for key in keys)
+
+
+def test_fresh_text_run_replaces_all_folders_in_dynamic_sessions(spark, scratch_dir):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for hour in ("2026-03-02--00", "2026-03-02--01"):
+            write_bucketed_text(spark.createDataFrame([("(a,1)", hour)], "value string, bucket string"), scratch_dir + "/text")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [row.bucket for row in read_back_count_lines(spark, scratch_dir + "/text").collect()] == ["2026-03-02--01"]
+
+
+def test_missing_metrics_version_is_an_error(spark, scratch_dir):
+    records = spark.createDataFrame([], "key string, created_at timestamp, processed_at timestamp")
+    with pytest.raises(AnalysisException):
+        sj._write_metrics(spark, records, sj.StreamPaths(scratch_dir), batch_id=1)
