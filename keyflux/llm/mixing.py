@@ -73,31 +73,29 @@ def memberships(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def fit_rates(members: DataFrame, targets: dict[str, float], max_steps: int = 200) -> DataFrame:
     """``members`` (``tokens`` and a probability per domain) with the ``rate`` of every document.
 
-    ``targets`` gives each domain's share of the tokens kept. The total is the largest one
-    for which no domain needs more tokens than it has. Documents without tokens keep rate 1
-    less the same steps as others.
+    ``targets`` gives each domain's share of the tokens kept; the shares add up to 1. Rates
+    start at 1 and move no further than it takes, so the mix keeps most of its documents.
+    A target that no document comes near drives the rates towards 0. Documents without
+    tokens get rates too, though they carry no weight.
     """
-    expected = {name: F.coalesce(F.sum(F.col("tokens") * F.col("rate") * F.col(name)), F.lit(0.0)) for name in targets}
-
-    def totals(rated: DataFrame) -> dict[str, float]:
-        return rated.agg(*(total.alias(name) for name, total in expected.items())).collect()[0].asDict()
-
+    tokens = F.sum(F.col("tokens") * F.col("rate"))
+    totals = [F.coalesce(F.sum(F.col("tokens") * F.col("rate") * F.col(name)), F.lit(0.0)) for name in targets]
     rated = members.withColumn("rate", F.lit(1.0))
-    held = totals(rated)
-    reachable = min((held[name] / share for name, share in targets.items() if share > 0), default=0.0)
-    wanted = {name: share * reachable for name, share in targets.items()}
-    now = held
+    spread = sum(F.pow(F.col(name) - share, 2) for name, share in targets.items())
+    # The step that would settle everything at once if no rate had bounds.
+    reach = rated.agg(F.sum(F.col("tokens") * spread)).collect()[0][0] or 1.0
     for step in range(1, max_steps + 1):
-        if all(abs(now[name] - wanted[name]) <= TOLERANCE * max(wanted[name], 1.0) for name in targets):
+        total, *now = rated.agg(tokens, *totals).collect()[0]
+        wanted = [share * (total or 0.0) for share in targets.values()]
+        errors = [have - want for have, want in zip(now, wanted, strict=True)]
+        if all(abs(error) <= TOLERANCE * max(want, 1.0) for error, want in zip(errors, wanted, strict=True)):
             break
-        # Each domain's error is scaled by the tokens it has, so that small domains move as fast as large ones.
         slope: Column = F.lit(0.0)
-        for name in targets:
-            slope += F.col(name) * ((now[name] - wanted[name]) / max(held[name], 1.0))
+        for (name, share), error in zip(targets.items(), errors, strict=True):
+            slope += (F.col(name) - share) * (error / reach)
         rated = rated.withColumn("rate", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("rate") - slope)))
         if step % STEPS_HELD == 0:
             rated = written(rated, "rates")
-        now = totals(rated)
     return rated
 
 
