@@ -67,21 +67,26 @@ def count_by_section(docs: DataFrame, vocabulary: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, lengths = encoder(ranks.value)
         for batch in batches:
-            for doc_id, text, sections in zip(*batch.columns, strict=True):
+            found = []
+            for text, sections in zip(batch.column(1), batch.column(2), strict=True):
                 tokens = [np.array(encoding.encode_ordinary(piece), np.int64) for piece in pieces(text.as_py())]
                 sizes = lengths[np.concatenate(tokens)]
                 borders = np.cumsum(sections.values.to_numpy(zero_copy_only=False))
                 inside = np.searchsorted(borders, np.cumsum(sizes) - sizes, side="right")
-                counts = np.bincount(inside, minlength=len(borders))[: len(borders)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([doc_id.as_py()] * len(borders), pa.int64()),
-                        pa.array(np.arange(len(borders)), pa.int32()),
-                        pa.array(np.diff(borders, prepend=0)),
-                        pa.array(counts, pa.int64()),
-                    ],
-                    ["doc_id", "section", "n_bytes", "n_tokens"],
-                )
+                found.append((np.diff(borders, prepend=0), np.bincount(inside, minlength=len(borders))[: len(borders)]))
+            if not found:
+                continue
+            counts = [len(sizes) for sizes, _ in found]
+            # One batch out for each batch in: small ones cost more than the tokens do.
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(np.repeat(np.arange(len(counts)), counts))),
+                    pa.array(np.concatenate([np.arange(count) for count in counts]), pa.int32()),
+                    pa.array(np.concatenate([sizes for sizes, _ in found]), pa.int64()),
+                    pa.array(np.concatenate([tokens for _, tokens in found]), pa.int64()),
+                ],
+                ["doc_id", "section", "n_bytes", "n_tokens"],
+            )
 
     usable = docs.where("text is not null and size(sections) > 0").select("doc_id", "text", "sections")
     return usable.mapInArrow(run, "doc_id long, section int, n_bytes long, n_tokens long")
