@@ -39,9 +39,7 @@ def encoder(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
 
 def line_lengths(text: Column) -> Column:
     """Byte lengths of a text's lines, each with its line feed."""
-    lines = F.split(text, "\n", -1)
-    sizes = F.transform(lines, lambda line: F.octet_length(line).cast("long") + 1)
-    return F.transform(sizes, lambda size, i: F.when(i == F.size(sizes) - 1, size - 1).otherwise(size))
+    return F.transform(F.split(text, r"(?<=\n)", -1), lambda line: F.octet_length(line).cast("long"))
 
 
 def pieces(text: str) -> Iterator[str]:
