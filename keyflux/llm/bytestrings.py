@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 
 from keyflux.llm.repeats import Windows, merged, repeated_ranges, without
 
-GRAM = 24
+#: Lengths of the strings compared before whole ones: chance repeats end at the second.
+GRAMS = (24, 88)
 
 
 def byte_symbols(text: bytes | None) -> np.ndarray:
     return np.frombuffer(text or b"", np.uint8)
 
 
+def cut_bytes(text: bytes, spans: list[tuple[int, int]]) -> list[bytes]:
+    return [text[start:end] for start, end in spans]
+
+
 def drop_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -33,9 +38,8 @@ def drop_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
     not null.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    # Both uses of the partitioned texts share one shuffle.
-    dealt = texts.repartition("doc_id")
-    ranges = repeated_ranges(texts, dealt, Windows(byte_symbols, size, gram=min(GRAM, size), within=True))
+    grams = tuple(gram for gram in GRAMS if gram < size)
+    ranges = repeated_ranges(texts, Windows(byte_symbols, cut_bytes, size, grams, within=True))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,5 +53,5 @@ def drop_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    joined = dealt.join(ranges.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "ranges")
+    joined = texts.join(ranges.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "ranges")
     return joined.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

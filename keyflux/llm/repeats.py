@@ -2,14 +2,15 @@
 
 Repeats are found level by level. First only anchors, short grams chosen inside the
 windows, are counted; an anchor that occurs once can be part of no repeat. The others are
-extended to the length asked for, first as whole blocks of neighbouring windows and then,
-where blocks overlap only in part, window by window.
+extended to whole blocks of neighbouring windows. Where blocks around one anchor differ,
+their text alone goes on to the next level, with longer grams, until a gram is a window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,65 +22,79 @@ from keyflux.llm.tables import written
 
 #: Window starts hashed together as one array; longer texts are hashed in overlapping pieces.
 CHUNK = 1 << 16
-BLOCK_COLUMNS = "anchor long, block long, doc_id long, at int, windows int"
+BLOCK_COLUMNS = "anchor long, block long, doc_id long, piece int, at int, windows int"
 
 
 @dataclass(frozen=True)
 class Windows:
-    """What counts as a repeat: runs of ``size`` symbols of a text, found by grams of ``gram`` symbols."""
+    """What counts as a repeat: runs of ``size`` symbols of a text."""
 
     symbols: Callable[[bytes | None], np.ndarray]
+    #: The text of the symbols from one number to another, of which ``symbols`` makes the same symbols.
+    cut: Callable[[bytes, list[tuple[int, int]]], list[bytes]]
     size: int
-    gram: int
+    #: Lengths of the grams of each level but the last, growing; the last level compares whole windows.
+    grams: tuple[int, ...]
     #: Whether an earlier start in the same document counts, or only one in an earlier document.
     within: bool
 
-    def place(self, doc_id: str = "doc_id", at: str = "at") -> Column:
+    def place(self) -> Column:
         """Sorts starts from the earliest; starts with equal places are not earlier than each other."""
         if not self.within:
-            return F.col(doc_id)
-        return (F.col(doc_id).cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col(at)).cast("decimal(38,0)")
+            return F.col("doc_id")
+        number = F.col("doc_id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("at")
+        return number.cast("decimal(38,0)")
 
 
-def blocks(docs: DataFrame, windows: Windows) -> DataFrame:
-    """The blocks of neighbouring windows of all texts (``BLOCK_COLUMNS``)."""
+def blocks(pieces: DataFrame, windows: Windows, gram: int) -> DataFrame:
+    """The blocks of neighbouring windows of all pieces of text (``BLOCK_COLUMNS``)."""
 
-    def rows(pieces: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
-        ids, offsets, symbols = zip(*pieces, strict=True)
-        lengths = np.array([len(piece) for piece in symbols])
-        found = windowhash.anchors(np.concatenate(symbols).astype(np.uint64), lengths, windows.size, windows.gram)
-        at = found.at + np.array(offsets)[found.owner]
-        columns = (found.gram.view(np.int64), found.block.view(np.int64), np.array(ids)[found.owner])
+    def rows(held: list[tuple[int, int, int, np.ndarray]]) -> pa.RecordBatch:
+        ids, starts, offsets, symbols = zip(*held, strict=True)
+        lengths = np.array([len(part) for part in symbols])
+        found = windowhash.anchors(np.concatenate(symbols).astype(np.uint64), lengths, windows.size, gram)
+        columns = (found.gram.view(np.int64), found.block.view(np.int64), np.array(ids, np.int64)[found.owner])
+        places = (np.array(starts)[found.owner], found.at + np.array(offsets)[found.owner], found.count)
         return pa.RecordBatch.from_arrays(
-            [*map(pa.array, columns), pa.array(at, pa.int32()), pa.array(found.count, pa.int32())],
-            ["anchor", "block", "doc_id", "at", "windows"],
+            [*map(pa.array, columns), *(pa.array(place, pa.int32()) for place in places)],
+            ["anchor", "block", "doc_id", "piece", "at", "windows"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces: list[tuple[int, int, np.ndarray]] = []
-        held = 0
+        held: list[tuple[int, int, int, np.ndarray]] = []
+        size = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc_id, piece, text in zip(*(batch.column(i).to_pylist() for i in (0, 1)), batch.column(2), strict=True):
                 symbols = windows.symbols(text.as_py())
                 for start in range(0, len(symbols) - windows.size + 1, CHUNK):
-                    pieces.append((doc_id, start, symbols[start : start + CHUNK + windows.size - 1]))
-                    held += len(pieces[-1][2])
-                    if held >= CHUNK:
-                        yield rows(pieces)
-                        pieces, held = [], 0
-        if pieces:
-            yield rows(pieces)
+                    held.append((doc_id, piece, piece + start, symbols[start : start + CHUNK + windows.size - 1]))
+                    size += len(held[-1][3])
+                    if size >= CHUNK:
+                        yield rows(held)
+                        held, size = [], 0
+        if held:
+            yield rows(held)
 
-    return docs.mapInArrow(run, BLOCK_COLUMNS)
+    return pieces.select("doc_id", "piece", "text").mapInArrow(run, BLOCK_COLUMNS)
 
 
-def repeated_ranges(docs: DataFrame, dealt: DataFrame, windows: Windows) -> DataFrame:
+def repeated_ranges(docs: DataFrame, windows: Windows) -> DataFrame:
     """``doc_id, ranges`` of the symbols covered by windows that also start earlier.
 
-    ``docs`` has ``doc_id`` (unique) and ``text`` (bytes); ``dealt`` is the same table
-    partitioned by ``doc_id``.
+    ``docs`` has ``doc_id`` (unique) and ``text`` (bytes).
     """
-    found = blocks(docs, windows)
+    pieces = docs.select("doc_id", F.lit(0).alias("piece"), "text")
+    found = []
+    for gram in windows.grams:
+        whole, partial = _compare_blocks(blocks(pieces, windows, gram), windows)
+        found.append(whole)
+        pieces = written(_cut_out(pieces, partial, windows), "pieces")
+    found.append(_compare_windows(blocks(pieces, windows, windows.size), windows))
+    return reduce(DataFrame.unionAll, found).groupBy("doc_id").agg(F.collect_list(F.struct("at", "end")).alias("ranges"))
+
+
+def _compare_blocks(found: DataFrame, windows: Windows) -> tuple[DataFrame, DataFrame]:
+    """Ranges of the blocks that also stand earlier, and the other blocks that may share some windows."""
     counted = found.groupBy("anchor").agg(
         F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("*").alias("n")
     )
@@ -87,41 +102,43 @@ def repeated_ranges(docs: DataFrame, dealt: DataFrame, windows: Windows) -> Data
     shared = written(counted.where("n > 1" if windows.within else "least < most").select("anchor"), "shared")
     extended = written(found.join(shared, "anchor"), "extended")
     first = written(extended.groupBy("block").agg(F.min(windows.place()).alias("first")), "firsts")
-    ranked = extended.join(first, "block").withColumn("place", windows.place())
+    ranked = extended.join(first, "block")
     end = F.col("at") + F.col("windows") - 1 + windows.size
-    whole = ranked.where("first < place").select("doc_id", "at", end.alias("end"))
-    # Different blocks around one anchor may still share some of their windows.
-    new = ranked.where("first = place").select("anchor", "block", "doc_id", "at", "windows")
+    whole = ranked.where(F.col("first") < windows.place()).select("doc_id", "at", end.alias("end"))
+    new = ranked.where(F.col("first") == windows.place()).select("anchor", "block", "doc_id", "piece", "at", "windows")
     mixed = new.groupBy("anchor").agg(F.min("block").alias("low"), F.max("block").alias("high")).where("low < high")
-    partial = written(new.join(written(mixed.select("anchor"), "mixed"), "anchor").select("doc_id", "at", "windows"), "partial")
-    asked = partial.groupBy("doc_id").agg(F.collect_list(F.struct("at", "windows")).alias("asked"))
-    single = dealt.join(asked.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "asked")
-    single = single.mapInArrow(lambda batches: _asked(batches, windows), "hash long, doc_id long, at int")
-    single = single.withColumn("place", windows.place())
-    earlier = single.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    single = single.join(earlier, "hash").where("first < place")
-    ranges = whole.unionAll(single.select("doc_id", "at", (F.col("at") + windows.size).alias("end")))
-    return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("at", "end")).alias("ranges"))
-
-
-def _asked(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
-    """Hashes of the windows asked for, one row each."""
-    for batch in batches:
-        for doc_id, text, asked in zip(*batch.columns, strict=True):
-            symbols, hashes, starts = windows.symbols(text.as_py()), [], []
-            spans = sorted((x["at"], x["at"] + x["windows"]) for x in asked.as_py())
-            for at, end in spans:
-                hashes.append(windowhash.window_hashes(symbols[at : end + windows.size - 1].astype(np.uint64), windows.size))
-                starts.append(np.arange(at, end))
-            columns = np.concatenate(hashes).view(np.int64), np.concatenate(starts)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(columns[0]),
-                    pa.array(np.full(len(columns[1]), doc_id.as_py())),
-                    pa.array(columns[1], pa.int32()),
-                ],
-                ["hash", "doc_id", "at"],
-            )
+    return whole, new.join(written(mixed.select("anchor"), "mixed"), "anchor")
+
+
+def _compare_windows(found: DataFrame, windows: Windows) -> DataFrame:
+    """Ranges of the single windows that also start earlier."""
+    found = found.select("anchor", "doc_id", "at")
+    place = windows.place()
+    earlier = found.groupBy("anchor").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    repeats = found.join(written(earlier.drop("last"), "earlier"), "anchor").where(F.col("first") < place)
+    return repeats.select("doc_id", "at", (F.col("at") + windows.size).alias("end"))
+
+
+def _cut_out(pieces: DataFrame, asked: DataFrame, windows: Windows) -> DataFrame:
+    """The text of the blocks in ``asked``, as pieces that are named by the number of their first symbol."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, piece, text, spans in zip(*batch.columns, strict=True):
+                starts = [(x["at"], x["at"] - piece.as_py(), x["windows"] + windows.size - 1) for x in spans.as_py()]
+                parts = windows.cut(text.as_py(), [(at, at + length) for _, at, length in starts])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([doc_id.as_py()] * len(starts), pa.int64()),
+                        pa.array([start for start, _, _ in starts], pa.int32()),
+                        pa.array(parts, pa.binary()),
+                    ],
+                    ["doc_id", "piece", "text"],
+                )
+
+    spans = asked.groupBy("doc_id", "piece").agg(F.collect_list(F.struct("at", "windows")).alias("spans"))
+    joined = pieces.join(spans.hint("shuffle_hash"), ["doc_id", "piece"]).select("doc_id", "piece", "text", "spans")
+    return joined.mapInArrow(run, "doc_id long, piece int, text binary")
 
 
 def merged(ranges: list[dict] | None) -> list[tuple[int, int]]:

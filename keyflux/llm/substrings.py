@@ -28,6 +28,11 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def cut_words(text: bytes, spans: list[tuple[int, int]]) -> list[bytes]:
+    words = words_of(text)
+    return [b" ".join(words[start:end]) for start, end in spans]
+
+
 def drop_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     """``doc_id, n_words, n_removed, kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -36,9 +41,8 @@ def drop_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     single spaces. Null and short texts lose nothing. Ids must be unique and not null.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    # Both uses of the partitioned texts share one shuffle.
-    dealt = texts.repartition("doc_id")
-    ranges = repeated_ranges(texts, dealt, Windows(word_hashes, size, gram=max(1, size // 2), within=False))
+    grams = (size // 2,) if size > 1 else ()
+    ranges = repeated_ranges(texts, Windows(word_hashes, cut_words, size, grams, within=False))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,5 +58,5 @@ def drop_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "kept"],
             )
 
-    joined = dealt.join(ranges.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "ranges")
+    joined = texts.join(ranges.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "ranges")
     return joined.mapInArrow(run, "doc_id long, n_words long, n_removed long, kept binary")
