@@ -124,17 +124,16 @@ def _cut_out(pieces: DataFrame, asked: DataFrame, windows: Windows) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, piece, text, spans in zip(*batch.columns, strict=True):
-                starts = [(x["at"], x["at"] - piece.as_py(), x["windows"] + windows.size - 1) for x in spans.as_py()]
-                parts = windows.cut(text.as_py(), [(at, at + length) for _, at, length in starts])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([doc_id.as_py()] * len(starts), pa.int64()),
-                        pa.array([start for start, _, _ in starts], pa.int32()),
-                        pa.array(parts, pa.binary()),
-                    ],
-                    ["doc_id", "piece", "text"],
-                )
+            ids, starts, parts = [], [], []
+            texts, spans = batch.column(2), batch.column(3).to_pylist()
+            for doc_id, piece, text, asked in zip(*(batch.column(i).to_pylist() for i in (0, 1)), texts, spans, strict=True):
+                cuts = [(x["at"] - piece, x["at"] - piece + x["windows"] + windows.size - 1) for x in asked]
+                ids += [doc_id] * len(asked)
+                starts += [x["at"] for x in asked]
+                parts += windows.cut(text.as_py(), cuts)
+            # One batch out for each batch in: most texts are short pieces, and a batch for each costs more than its work.
+            columns = [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(parts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "text"])
 
     spans = asked.groupBy("doc_id", "piece").agg(F.collect_list(F.struct("at", "windows")).alias("spans"))
     joined = pieces.join(spans.hint("shuffle_hash"), ["doc_id", "piece"]).select("doc_id", "piece", "text", "spans")
