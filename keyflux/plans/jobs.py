@@ -131,6 +131,21 @@ def split_job_result(lines: DataFrame, rules: DataFrame, size: str | int = DEFAU
     return with_sink_columns(split_counts(lines, rules, size)).select(*SPLIT_COLUMNS)
 
 
+def branch_window_join(
+    lines: DataFrame, rules: DataFrame, left: str = "Foreign", right: str = "Ally", size: str | int = DEFAULT_SIZE
+) -> DataFrame:
+    """The counts of two branches side by side: every pair of their keys that share a window."""
+    # Both sides read the counts; compute them once.
+    counts = cut_lineage(split_counts(lines, rules, size).select("route", "window_start", "window_end", "key", "cnt"))
+
+    def branch(route: str) -> DataFrame:
+        name = route.lower()
+        rows = counts.where(F.col("route") == route).drop("route")
+        return rows.withColumnsRenamed({"key": f"{name}_key", "cnt": f"{name}_cnt"})
+
+    return branch(left).join(branch(right), ["window_start", "window_end"])
+
+
 def add_merge_lines(split_rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Label each branch row with its merge label and render untagged and tagged lines."""
     from keyflux.operators.routing import tagged_merge
@@ -296,6 +311,10 @@ c AS (
   FROM routed GROUP BY ALL)
 SELECT route, {_CHAIN_COLUMNS} FROM c"""
 
+BRANCH_WINDOW_JOIN_SQL = f"""WITH s AS ({SPLIT_JOB_SQL})
+SELECT f.window_start, f.window_end, f."key" AS foreign_key, f.cnt AS foreign_cnt, a."key" AS ally_key, a.cnt AS ally_cnt
+FROM s f JOIN s a USING (window_start) WHERE f.route = 'Foreign' AND a.route = 'Ally'"""
+
 SPLIT_MERGE_JOB_SQL = f"""WITH s AS ({SPLIT_JOB_SQL}),
 l AS (SELECT DISTINCT route, merge_label AS label FROM route_rules)
 SELECT l.label, s.route, s.window_start, s.window_end, s."key", s.key_chain, s.cnt,
@@ -335,6 +354,9 @@ UNION ALL SELECT 'routed_counted', (SELECT count(*) FROM routed)"""
 TEXT_SINK_ROUNDTRIP_SQL = f"""WITH c AS ({COUNT_JOB_SQL})
 SELECT bucket, "key", cnt FROM c"""
 
+MERGED_LINES_SQL = f"""WITH m AS ({SPLIT_MERGE_JOB_SQL})
+SELECT bucket, unnest([untagged_line, tagged_line]) AS line FROM m"""
+
 MERGED_TEXT_SINK_SQL = f"""WITH m AS ({SPLIT_MERGE_JOB_SQL})
 SELECT bucket, untagged_line AS line, false AS tagged FROM m
 UNION ALL SELECT bucket, tagged_line, true FROM m"""

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from keyflux.functions.chains import decode_chain
 from keyflux.functions.joins import collect_small
-from keyflux.operators import delivery, ingest, metrics, routing, sinkfiles, sketches, store, windows
+from keyflux.operators import capacity, delivery, ingest, metrics, routing, sinkfiles, sketches, store, windows
 from keyflux.plans import jobs
 from keyflux.session import run_folder
 from keyflux.sinks.text import fan_out, read_bucketed_text
 from keyflux.sources import lines as line_sources
 from keyflux.sources import tables
+from keyflux.sources.generator import generate_feed_lines as generate_lines
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,6 +102,26 @@ def cycle_timing_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return delivery.cycle_timing_report(_lines(spark, base_dir), tables.feed_cycles(spark, base_dir))
 
 
+def feed_gap_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feeds that sent nothing for over ten minutes."""
+    return capacity.feed_gap_alerts(_lines(spark, base_dir), tables.feeds(spark, base_dir))
+
+
+def processing_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return capacity.processing_backlog(_records(spark, base_dir))
+
+
+def lateness_choice(spark: SparkSession, base_dir: str) -> DataFrame:
+    return capacity.lateness_choice(_lines(spark, base_dir))
+
+
+def generate_feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write a test feed for the announced cycles as text lines, and return its rows."""
+    lines = generate_lines(tables.feed_cycles(spark, base_dir))
+    lines.select("value").write.text(run_folder(spark, "generate_feed_lines"))
+    return lines
+
+
 # Windows -----------------------------------------------------------------------------------
 
 
@@ -132,6 +153,12 @@ def branch_window_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.branch_window_count(_routed(spark, base_dir), "5 seconds")
 
 
+def branch_window_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    rules = _rules(spark, base_dir)
+    routing.require_clean_rules(rules)
+    return jobs.branch_window_join(_lines(spark, base_dir), rules)
+
+
 # Routing -----------------------------------------------------------------------------------
 
 

@@ -53,7 +53,7 @@ from keyflux.operators.routing import require_clean_rules, route_records
 from keyflux.operators.store import hourly_totals_latest, read_store, upsert_hourly_totals
 from keyflux.operators.windows import DEFAULT_SIZE, with_sink_columns
 from keyflux.plans.jobs import COUNT_COLUMNS, MERGE_COLUMNS, SPLIT_COLUMNS, add_merge_lines
-from keyflux.sinks.text import cluster_by_folder
+from keyflux.sinks.text import cluster_by_folder, console_preview
 from keyflux.sources.lines import read_lines
 
 
@@ -229,6 +229,7 @@ def _window_batch(
     rules: DataFrame | None,
     merge: bool,
     text: bool,
+    preview_rows: int,
 ) -> None:
     batch = batch.persist()
     try:
@@ -271,6 +272,8 @@ def _window_batch(
                 )
             else:
                 lines = staged.select(F.col("sink_line").alias("value"), "bucket")
+            if preview_rows:
+                console_preview(lines.select("bucket", "value"), preview_rows)
             lines = cluster_by_folder(lines, ("bucket",), F.xxhash64("value"))
             lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").text(
                 paths.text
@@ -288,9 +291,12 @@ def start_window_job(
     size: str | int = DEFAULT_SIZE,
     text: bool = True,
     trigger: dict | None = None,
+    preview_rows: int = 0,
 ):
     """Start the streaming count job (``rules`` given: split job; ``merge``: split-and-merge).
 
+    With ``preview_rows`` up to so many text lines of each batch are shown on the console too.
+
     Returns the running ``StreamingQuery``; the default trigger reads all available input
     and stops (``availableNow``).
     """
@@ -300,7 +306,7 @@ def start_window_job(
     size_us = size_micros(size)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _window_batch(batch.sparkSession, batch, batch_id, paths, size_us, rules, merge, text)
+        _window_batch(batch.sparkSession, batch, batch_id, paths, size_us, rules, merge, text, preview_rows)
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -312,6 +318,27 @@ def read_windows(spark: SparkSession, output_dir: str, columns: tuple[str, ...]
     return spark.read.parquet(StreamPaths(output_dir).windows).select(*columns)
 
 
+def window_state_size(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Per hourly bucket, the partial counts that a window job keeps: their rows and bytes, and what they add up to.
+
+    ``final_rows`` is the number of rows left if the counts of all batches were added up.
+    """
+    path = StreamPaths(output_dir).partials
+    kept = spark.read.option("basePath", path).parquet(f"{path}/bucket=*")
+    counts = kept.select("*", "_metadata.file_path", "_metadata.file_size")
+    files = counts.groupBy("bucket", "file_path").agg(
+        F.sum("cnt").alias("records"), F.count(F.lit(1)).alias("rows"), F.max("file_size").alias("bytes")
+    )
+    sizes = files.groupBy("bucket").agg(
+        F.sum("records").alias("records"), F.sum("rows").alias("partial_rows"), F.sum("bytes").alias("partial_bytes")
+    )
+    groups = [name for name in kept.columns if name not in ("cnt", "batch_id")]
+    final = kept.select(groups).distinct().groupBy("bucket").agg(F.count(F.lit(1)).alias("final_rows"))
+    return sizes.join(final, "bucket").select(
+        F.col("bucket").cast("string").alias("bucket"), "records", "final_rows", "partial_rows", "partial_bytes"
+    )
+
+
 def start_ingest_job(spark: SparkSession, lines: DataFrame, output_dir: str, trigger: dict | None = None):
     """Streaming ingest: typed records and rejects per batch, idempotent by batch id."""
     paths = StreamPaths(output_dir)

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from keyflux.operators.store import init_store
 from keyflux.plans.jobs import COUNT_COLUMNS, MERGE_COLUMNS, SPLIT_COLUMNS
 from keyflux.session import run_folder
+from keyflux.sinks.text import read_bucketed_text
 from keyflux.sources import tables
 from keyflux.streaming import jobs as sj
+from keyflux.streaming import process as sp
 
 
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,3 +82,23 @@ def live_processing_time_count(spark: SparkSession, base_dir: str) -> DataFrame:
     updates = spark.read.parquet(sj.StreamPaths(folder).windows)
     # Every batch that touches a window reports its count so far; the highest is the final one.
     return updates.groupBy("window_start", "window_end", "key").agg(F.max("cnt").alias("cnt"))
+
+
+def custom_process_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An inventory of keys per feed, run as a process of the caller's own."""
+    folder, keys = run_folder(spark, "custom_process_stream"), ("feed_id", "key")
+    for query in sp.start_process(_stream(spark, base_dir), folder, sp.feed_inventory, keys):
+        sj.run_to_end(query)
+    return sp.read_results(spark, folder, keys)
+
+
+def fresh_stream_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text lines at a location where a count job ran before the split-and-merge job started anew."""
+    location, rules = run_folder(spark, "fresh_stream_run"), tables.route_rules(spark, base_dir)
+    sj.run_to_end(sj.start_window_job(spark, _stream(spark, base_dir), sp.fresh_run(spark, location)))
+    fresh = sp.fresh_run(spark, location)
+    sj.run_to_end(
+        sj.start_window_job(spark, _stream(spark, base_dir), fresh, rules=rules, merge=True, preview_rows=20)
+    )
+    text = sj.StreamPaths(sp.current_run(spark, location)).text
+    return read_bucketed_text(spark, text).select("bucket", F.col("value").alias("line"))
