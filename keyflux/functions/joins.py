@@ -3,9 +3,9 @@
 Rule tables, feed lists and per-bucket summaries are usually tiny, and
 broadcasting them keeps the large side from shuffling (and keeps hot keys such
 as a key holding a third of all rows from landing in one task). Their size is
-not promised, though, so :func:`join_small` counts at most ``max_rows + 1``
-rows of the small side first and only adds the broadcast hint when the bound
-holds; otherwise the join is left to the planner (sort-merge join, with AQE
+not promised, though, so :func:`join_small` measures at most ``max_rows + 1``
+rows of the small side first and only adds the broadcast hint when the bounds
+on rows and bytes hold; otherwise the join is left to the planner (sort-merge join, with AQE
 splitting skewed partitions).
 """
 
@@ -19,15 +19,18 @@ from pyspark.sql import functions as F
 from keyflux.session import cut_lineage
 
 DEFAULT_BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64 << 20
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows and ``BROADCAST_BYTES`` as text (reads at most ``max_rows + 1``)."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))).cast("bigint"))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).collect()[0]
+    return rows <= max_rows and (size or 0) <= BROADCAST_BYTES
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven to be at most ``max_rows``."""
+    """``broadcast(df)`` when it is proven to be small (see :func:`fits`)."""
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
@@ -38,7 +41,7 @@ def join_small(
     how: str = "inner",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only if it fits ``max_rows``."""
+    """Join ``big`` with ``small``, broadcasting ``small`` only if it is proven to be small."""
     return big.join(maybe_broadcast(small, max_rows), on=on, how=how)
 
 

@@ -8,7 +8,7 @@ Together they cover every input row exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflux.functions.joins import join_small
@@ -88,9 +88,8 @@ def rejects_by_reason(lines: DataFrame, feeds: DataFrame) -> DataFrame:
         .groupBy("feed_id", "reason")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    totals = per.groupBy("feed_id").agg(F.sum("n").alias("feed_lines"))
-    rejected = per.where(F.col("reason").isNotNull())
-    out = rejected.join(totals, "feed_id")
+    totals = F.sum("n").over(Window.partitionBy("feed_id"))
+    out = per.withColumn("feed_lines", totals).where(F.col("reason").isNotNull())
     names = feeds.select("feed_id", "feed_name").dropDuplicates(["feed_id"])
     return join_small(out, names, "feed_id", "left").select(
         "feed_id",

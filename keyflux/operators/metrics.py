@@ -54,8 +54,8 @@ def _key_stats(latencies: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     )
 
 
-def _combine_key_stats(stats: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Job metrics from per-key partial statistics (``n, lat_sum, lat_min, lat_max``)."""
+def _combine_key_stats(stats: DataFrame, group_cols: Sequence[str], *more: Column) -> DataFrame:
+    """Job metrics, and the aggregates in ``more``, from per-key statistics (``n, lat_sum, lat_min, lat_max``)."""
     msg_count = F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")
     return stats.groupBy(*group_cols).agg(
         F.count(F.when(F.col("n") > 0, F.lit(1))).cast("bigint").alias("uniq"),
@@ -63,6 +63,7 @@ def _combine_key_stats(stats: DataFrame, group_cols: Sequence[str]) -> DataFrame
         F.max("lat_max").cast("bigint").alias("max_ms"),
         F.coalesce(F.sum("lat_sum") / F.sum("n"), F.lit(0.0)).cast("double").alias("avg_ms"),
         msg_count.alias("msg_count"),
+        *more,
     )
 
 
@@ -107,9 +108,8 @@ def feed_latency_summary(records: DataFrame, feeds: DataFrame) -> DataFrame:
         F.max(F.when(registered, lat)).alias("lat_max"),
         F.count(F.when(~registered, F.lit(1))).alias("unhandled"),
     )
-    per_feed = _combine_key_stats(stats, ("feed_id",)).join(
-        stats.groupBy("feed_id").agg(F.sum("unhandled").cast("bigint").alias("unhandled")), "feed_id"
-    ).where(F.col("msg_count") > 0)
+    unhandled = F.sum("unhandled").cast("bigint").alias("unhandled")
+    per_feed = _combine_key_stats(stats, ("feed_id",), unhandled).where(F.col("msg_count") > 0)
     names = feeds.select("feed_id", "feed_name", "host").dropDuplicates(["feed_id"])
     return join_small(per_feed, names, "feed_id", "left").select(
         "feed_id", "feed_name", "host", *METRIC_COLUMNS, "unhandled"
@@ -162,10 +162,11 @@ def first_seen_keys(records: DataFrame) -> DataFrame:
 
 
 def running_distinct_keys_daily(records: DataFrame) -> DataFrame:
-    per_day = records.groupBy(utc_day("created_at").alias("day")).agg(F.count(F.lit(1)).alias("records"))
-    firsts = records.groupBy("key").agg(F.min("created_at").alias("first_at"))
-    new_per_day = firsts.groupBy(utc_day("first_at").alias("day")).agg(F.count(F.lit(1)).alias("new_keys"))
-    days = per_day.join(new_per_day, "day", "left").fillna(0, ["new_keys"])
+    per_key = records.groupBy("key", utc_day("created_at").alias("day")).agg(F.count(F.lit(1)).alias("records"))
+    is_new = F.col("day") == F.min("day").over(Window.partitionBy("key"))
+    days = per_key.withColumn("_new", is_new.cast("int")).groupBy("day").agg(
+        F.sum("records").alias("records"), F.sum("_new").alias("new_keys")
+    )
     w = Window.partitionBy(F.lit(1)).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.select(
         "day",

@@ -5,27 +5,21 @@
 * Latency quantiles use Spark's mergeable quantile summary
   (``percentile_approx``). With ``accuracy`` A the rank error is at most n/A,
   and a group smaller than A is answered exactly.
-* Heavy hitters use Misra-Gries summaries: each task keeps at most ``k``
-  counters per hour, and summaries of different tasks are merged by adding
-  counters. A key's estimate is never above its true count and never below
-  it by more than N/(k+1), so shuffles carry at most ``k`` rows per task and
-  hour however many distinct keys there are.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``): each task
+  keeps a bounded number of counters per hour, and the sketches of different
+  tasks are merged, so memory and shuffles do not grow with the distinct keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from keyflux.functions.pyworkers import ship_by_value
 from keyflux.functions.timecols import hour_start
 from keyflux.operators.metrics import record_latency
 
-ship_by_value(__name__)
+#: Counters of a sketch; its estimates are off by less than a thousandth of the rows.
+COUNTERS = 4096
 
 
 def approx_distinct_keys_hourly(records: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -50,57 +44,20 @@ def approx_latency_quantiles(records: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-_SUMMARY_SCHEMA = StructType(
-    [
-        StructField("hour_start", TimestampType()),
-        StructField("key", StringType()),
-        StructField("c", LongType()),
-    ]
-)
-
-
-def _reduce_counters(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most ``k`` counters by subtracting the (k+1)-th largest."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """Per-task summary: at most ``k`` (hour, key, count) counters per hour."""
-    summaries: dict = {}
-    for batch in batches:
-        if batch.empty:
-            continue
-        for hour, part in batch.groupby("hour_start", sort=False):
-            local = part["key"].value_counts(dropna=False)
-            prev = summaries.get(hour)
-            merged = local if prev is None else prev.add(local, fill_value=0)
-            summaries[hour] = _reduce_counters(merged, k)
-    for hour, counters in summaries.items():
-        if len(counters):
-            yield pd.DataFrame(
-                {"hour_start": hour, "key": counters.index.astype(object), "c": counters.to_numpy().astype("int64")}
-            )
-
-
 def heavy_hitter_keys(records: DataFrame, support: float = 0.01, k: int = 399) -> DataFrame:
     """Keys holding at least ``support`` of an hour's records, with estimated counts.
 
-    The per-hour record count N is exact. A key is reported when its estimate reaches
-    ``support - 1/(k+1)`` of N: with the default k this reports every key with at least
-    1% of N, none below 0.5%, and estimates within 0.25% of N.
+    The per-hour record count N is exact. A key is reported when its estimate reaches three
+    quarters of ``support``: every key with at least 1% of N is, and none below 0.5%. At most
+    ``k`` keys are looked at per hour, more than can have that share.
     """
-    eps = 1.0 / (k + 1)
-    if eps > support / 2:
-        raise ValueError("k too small: 1/(k+1) must be at most half the support")
-    hours = records.select(hour_start("created_at").alias("hour_start"), "key")
-    totals = hours.groupBy("hour_start").agg(F.count(F.lit(1)).alias("hour_records"))
-    summaries = hours.mapInPandas(lambda it: misra_gries(it, k), _SUMMARY_SCHEMA)
-    estimates = summaries.groupBy("hour_start", "key").agg(F.sum("c").alias("est"))
-    joined = estimates.join(totals, "hour_start")
-    return joined.where(F.col("est") >= (support - eps) * F.col("hour_records")).select(
-        "hour_start", "key", F.col("est").cast("double").alias("est_cnt"), "hour_records"
+    least = 0.75 * support
+    if k * least < 1 or least < 4 / COUNTERS:
+        raise ValueError(f"a support of {support} needs more than {k} keys or {COUNTERS} counters")
+    hours = records.groupBy(hour_start("created_at").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("hour_records"), F.expr(f"approx_top_k(key, {k}, {COUNTERS})").alias("top")
+    )
+    found = hours.select("hour_start", "hour_records", F.inline("top").alias("key", "est_cnt"))
+    return found.where(F.col("est_cnt") >= least * F.col("hour_records")).select(
+        "hour_start", "key", F.col("est_cnt").cast("double").alias("est_cnt"), "hour_records"
     )

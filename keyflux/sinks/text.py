@@ -89,6 +89,8 @@ def fan_out(
         dest = targets["text"] if batch_id is None else f"{targets['text']}/batch_id={batch_id}"
         write_bucketed_text(staged, dest, value_col="sink_line")
         written["text"] = dest
+        if table_path is None:
+            staged = read_bucketed_text(spark, dest).withColumnRenamed("value", "sink_line")
     if preview_rows:
         console_preview(staged.select("bucket", "sink_line"), preview_rows)
     return written

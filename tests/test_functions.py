@@ -50,3 +50,8 @@ def test_order_key_orders_by_time_then_id(spark):
     df = spark.createDataFrame(rows, "ts timestamp, id bigint").withColumn("k", order_key(F.col("ts"), F.col("id")))
     ordered = [r["id"] for r in df.orderBy("k").collect()]
     assert ordered == [2**62, -3, 5, -9]
+
+
+def test_few_long_rows_are_not_broadcast(spark):
+    long_keys = spark.range(100).select(F.repeat(F.lit("x"), 1 << 20).alias("key"))
+    assert not fits(long_keys, 1000) and fits(long_keys.limit(3), 1000)
