@@ -23,26 +23,34 @@ class Anchors(NamedTuple):
 
 def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hash of two neighbouring runs from their hashes."""
-    mixed = (left ^ (left >> np.uint64(31))) * SPREAD + right
+    mixed = left >> np.uint64(31)
+    mixed ^= left
+    mixed *= SPREAD
+    mixed += right
     mixed ^= mixed >> np.uint64(29)
     mixed *= STIR
     return mixed
 
 
-def window_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` symbols (``uint64``), built by doubling the length level by level."""
-    windows = max(0, len(symbols) - size + 1)
-    level, span, done, total = symbols, 1, 0, None
-    while windows:
-        if size & span:
-            part = level[done : done + windows]
-            total = part if total is None else joined(total, part)
-            done += span
-        if done == size:
-            return total
-        level = joined(level[:-span], level[span:])
+def window_hashes(symbols: np.ndarray, *sizes: int) -> list[np.ndarray]:
+    """For each of ``sizes``, the hash of every run of so many symbols (``uint64``).
+
+    Runs are built by doubling their length level by level; all sizes share the levels.
+    """
+    counts = [max(0, len(symbols) - size + 1) for size in sizes]
+    found = [np.empty(0, np.uint64) for _ in sizes]
+    done = [0] * len(sizes)
+    level, span, longest = symbols, 1, max((size for size in sizes if size <= len(symbols)), default=0)
+    while span <= longest:
+        for i, size in enumerate(sizes):
+            if counts[i] and size & span:
+                part = level[done[i] : done[i] + counts[i]]
+                found[i] = joined(found[i], part) if done[i] else part
+                done[i] += span
         span *= 2
-    return np.empty(0, np.uint64)
+        if span <= longest:
+            level = joined(level[: -span // 2], level[span // 2 :])
+    return found
 
 
 def sliding_least(keys: np.ndarray, width: int) -> np.ndarray:
@@ -62,10 +70,9 @@ def anchors(symbols: np.ndarray, lengths: np.ndarray, size: int, gram: int) -> A
     The choice depends on the window's content alone, so equal windows choose equal grams
     at equal offsets, wherever they stand.
     """
-    windows = window_hashes(symbols, size)
+    windows, grams = window_hashes(symbols, size, gram) if gram < size else window_hashes(symbols, size) * 2
     if not len(windows):
         return Anchors(*(np.empty(0, kind) for kind in (np.uint64, np.uint64, np.int64, np.int64, np.int64)))
-    grams = window_hashes(symbols, gram)
     chosen = sliding_least((grams & HIGH) | np.arange(len(grams), dtype=np.uint64), size - gram + 1)
     owners = np.repeat(np.arange(len(lengths)), lengths)
     first = owners[: len(windows)]
