@@ -1,14 +1,15 @@
-"""Benchmark passages inside documents, reworded ones included, by latent semantic search.
+"""Benchmark passages inside documents, reworded ones included, short or long.
 
-TF-IDF vectors of passages are projected onto the leading directions that a randomised
-singular value decomposition finds. Every document is then cut into overlapping windows;
-a window whose projection points the way of a benchmark item is a candidate, and counts as
-a leak if it holds most of the item's words in order, and the item's answer, its end, too.
+A document leaks a benchmark item if one stretch of it holds most of the item's words in
+order, and the item's answer, its end, too. A leak can lack only so many of the item's
+words, so of a few more than that some must be there. The search looks for the rarest of
+them and compares the stretches that have enough word by word, which misses no leak.
 """
 
 from __future__ import annotations
 
 import string
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,14 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Documents that the index (term weights and directions) is fitted on; the search covers all documents.
-INDEX_DOCS = 20_000
 #: Benchmark items searched for in one pass.
 ITEM_BLOCK = 4096
-DIRECTIONS = 64
-#: Windows of this many steps, a step being so many words.
-STEP, STEPS = 8, 4
-LEAST_COSINE = 0.6
+#: Rare words of an item that a stretch must have to be compared.
+HITS = 4
+#: Words searched at once.
+BATCH_WORDS = 1 << 15
 #: Shares of an item's words, and of its last words, that a leak has in their order.
 LEAST_SHARE, LEAST_ANSWER, ANSWER_WORDS = 0.7, 0.5, 8
 MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -35,9 +34,10 @@ class Index(NamedTuple):
 
     ids: list[int]
     words: list[list[bytes]]
-    terms: dict[bytes, int]
-    directions: np.ndarray  #: weighted terms by latent directions; the last row, for other words, is 0
-    items: np.ndarray  #: unit vectors of the items
+    terms: dict[bytes, int]  #: the words looked for
+    holders: np.ndarray  #: items that each term is looked for, one term after the other
+    borders: np.ndarray  #: where each term's items start in ``holders``
+    needed: np.ndarray  #: occurrences of an item's terms without which there is no leak
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -45,77 +45,47 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().translate(MARKS).split()
 
 
-def window_sums(rows: list[np.ndarray], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums of ``table`` over the overlapping windows of each row of term numbers, and each row's window count."""
-    other = len(table) - 1
-    counts = np.array([-(-len(row) // STEP) for row in rows])
-    # Rows are padded to whole steps, and by a window, so that they can be laid end to end.
-    padded = np.full(int((counts + STEPS - 1).sum()) * STEP, other)
-    at = (np.cumsum(counts + STEPS - 1) - (counts + STEPS - 1)) * STEP
-    for start, row in zip(at, rows, strict=True):
-        padded[start : start + len(row)] = row
-    steps = table[padded].reshape(-1, STEP, table.shape[1]).sum(axis=1)
-    size = max(0, len(steps) - STEPS + 1)
-    sums = sum(steps[i : i + size] for i in range(STEPS))
-    own = np.concatenate([np.arange(start // STEP, start // STEP + count) for start, count in zip(at, counts, strict=True)])
-    return sums[own], counts
-
-
-def build_index(docs: DataFrame, items: list) -> Index:
-    """Fit term weights and latent directions on a bounded sample of ``docs`` and on ``items`` (``item_id``, ``text``)."""
+def build_index(items: list) -> Index:
+    """The words to look for, from ``items`` (``item_id``, ``text``) that have words."""
     words = [words_of(item.text) for item in items]
-    terms = {term: i for i, term in enumerate(dict.fromkeys(word for item in words for word in item))}
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(INDEX_DOCS)
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("text").coalesce(16)
-
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-        for batch in batches:
-            for text in batch.column(0):
-                row = np.array([terms.get(word, -1) for word in words_of(text.as_py())], np.int64)
-                cut = (row[i : i + STEP * STEPS] for i in range(0, len(row), STEP * STEPS))
-                yield [found for part in cut if len(found := part[part >= 0])]
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total = np.zeros(len(terms)), 0
-        for rows in passages(batches):
-            total += len(rows)
-            for row in rows:
-                seen[np.unique(row)] += 1
-        yield pa.RecordBatch.from_arrays([pa.array([total]), pa.array([seen.tobytes()])], ["total", "data"])
-
-    own = [np.array([terms[word] for word in item], np.int64) for item in words]
-    parts = sample.mapInArrow(spread, "total long, data binary").collect()
-    total = sum(part.total for part in parts) + len(own)
-    seen = sum(np.frombuffer(part.data) for part in parts) + 1
-    weights = np.log(total / np.minimum(seen, total)) + 1e-3
-
-    def times(basis: np.ndarray) -> np.ndarray:
-        """The passages' matrix and then its transpose, applied to ``basis``; a sum over the sample's tasks."""
-
-        def add(rows: list[np.ndarray], to: np.ndarray) -> None:
-            for row in rows:
-                scale = weights[row]
-                unit = scale / np.linalg.norm(scale)
-                np.add.at(to, row, unit[:, None] * (unit @ basis[row]))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            product = np.zeros_like(basis)
-            for rows in passages(batches):
-                add(rows, product)
-            yield pa.RecordBatch.from_arrays([pa.array([product.tobytes()])], ["data"])
-
-        product = np.zeros_like(basis)
-        add(own, product)
-        # The items weigh as much as the sample, so that what sets them apart is among the directions.
-        parts = [np.frombuffer(part.data).reshape(basis.shape) for part in sample.mapInArrow(run, "data binary").collect()]
-        return product * max(1.0, total / len(own) - 1) + sum(parts)
-
-    start = np.random.default_rng(0).standard_normal((len(terms), min(DIRECTIONS, len(terms))))
-    directions = np.linalg.qr(times(np.linalg.qr(times(start))[0]))[0]
-    table = np.vstack([directions * weights[:, None], np.zeros(directions.shape[1])]).astype(np.float32)
-    vectors = np.stack([table[row].sum(axis=0) for row in own])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return Index([item.item_id for item in items], words, terms, table, vectors)
+    common = Counter(word for item in words for word in set(item))
+    holders: dict[bytes, list[int]] = {}
+    needed = []
+    for i, item in enumerate(words):
+        lacking = int((1 - LEAST_SHARE) * len(item))
+        # Of words that equally many items have, long ones tend to be rarer in documents.
+        rare = sorted(set(item), key=lambda word: (common[word], -len(word), word))[: lacking + HITS]
+        needed.append(max(1, len(rare) - lacking))
+        for word in rare:
+            holders.setdefault(word, []).append(i)
+    borders = np.cumsum([0, *map(len, holders.values())])
+    terms = {word: i for i, word in enumerate(holders)}
+    return Index([item.item_id for item in items], words, terms, np.concatenate(list(holders.values())), borders, np.array(needed))
+
+
+def stretches(texts: list[list[bytes]], index: Index) -> Iterator[tuple[int, int, int]]:
+    """``item, start, end`` of the stretches of ``texts``, laid end to end, that have enough of an item's terms.
+
+    A stretch is three times as long as the item and the next one starts an item's length
+    later, so whatever is spread over up to twice that length lies within one of them.
+    """
+    found = np.array([index.terms.get(word, -1) for text in texts for word in text], np.int64)
+    at = np.flatnonzero(found >= 0)
+    first, counts = index.borders[found[at]], np.diff(index.borders)[found[at]]
+    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    items = index.holders[np.repeat(first, counts) + within]
+    sizes = np.array([len(words) for words in index.words])
+    # Each item counts its terms in cells of its own length; two empty ones before and after keep items apart.
+    cells = len(found) // sizes + 5
+    offsets = np.cumsum(cells) - cells
+    hits = np.bincount(offsets[items] + 2 + np.repeat(at, counts) // sizes[items], minlength=int(cells.sum()))
+    hits = hits[:-2] + hits[1:-1] + hits[2:]
+    some = np.flatnonzero(hits)
+    owner = np.searchsorted(offsets, some, side="right") - 1
+    enough = hits[some] >= index.needed[owner]
+    for item, cell in zip(owner[enough].tolist(), (some - offsets[owner] - 2)[enough].tolist(), strict=True):
+        size = len(index.words[item])
+        yield item, max(0, cell * size), (cell + 3) * size
 
 
 def common_words(masks: dict[bytes, int], size: int, passage: list[bytes]) -> int:
@@ -151,39 +121,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
         if rows := [row for row in rows if words_of(row.text)]:
-            index = spark.sparkContext.broadcast(build_index(texts, rows))
+            index = spark.sparkContext.broadcast(build_index(rows))
             leaks = texts.mapInArrow(lambda batches, index=index: _search(batches, index.value), found.schema)
             found = leaks if block == 0 else found.unionAll(leaks)
     return found
 
 
 def _search(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.RecordBatch]:
-    other = len(index.terms)
     answers = [words[-ANSWER_WORDS:] for words in index.words]
     distinct = [frozenset(words) for words in index.words]
     masks = [(bit_masks(words), bit_masks(answer)) for words, answer in zip(index.words, answers, strict=True)]
 
     def leaks(ids: list[int], texts: list[list[bytes]]) -> pa.RecordBatch:
-        rows = [np.array([index.terms.get(word, other) for word in words], np.int64) for words in texts]
-        sums, counts = window_sums(rows, index.directions)
-        cosines = sums @ index.items.T
-        near = cosines >= LEAST_COSINE * np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-        owner = np.repeat(np.arange(len(texts)), counts)
-        first = np.cumsum(counts) - counts
+        ends = np.cumsum([len(text) for text in texts])
         best: dict[tuple[int, int], float] = {}
-        for window, item in np.argwhere(near):
-            doc = owner[window]
-            size, start = len(index.words[item]), (window - first[doc]) * STEP
-            passage = texts[doc][max(0, start - size) : start + STEP * STEPS + size]
-            # Each missing word shortens the common subsequence, so most windows need no comparison in order.
-            if len(distinct[item].difference(passage)) > (1 - LEAST_SHARE) * size:
-                continue
-            whole, answer = masks[item]
-            share = common_words(whole, size, passage) / size
-            ending = common_words(answer, len(answers[item]), passage) / len(answers[item])
-            if share >= LEAST_SHARE and ending >= LEAST_ANSWER:
-                key = ids[doc], index.ids[item]
-                best[key] = max(share, best.get(key, 0.0))
+        for item, start, end in stretches(texts, index):
+            size = len(index.words[item])
+            doc = int(np.searchsorted(ends, start, side="right"))
+            while doc < len(texts) and (first := int(ends[doc]) - len(texts[doc])) < end:
+                passage = texts[doc][max(0, start - first) : end - first]
+                doc += 1
+                # Each missing word shortens the common subsequence, so most stretches need no comparison in order.
+                if len(distinct[item].difference(passage)) > (1 - LEAST_SHARE) * size:
+                    continue
+                whole, answer = masks[item]
+                share = common_words(whole, size, passage) / size
+                ending = common_words(answer, len(answers[item]), passage) / len(answers[item])
+                if share >= LEAST_SHARE and ending >= LEAST_ANSWER:
+                    key = ids[doc - 1], index.ids[item]
+                    best[key] = max(share, best.get(key, 0.0))
         columns = [key[0] for key in best], [key[1] for key in best], list(best.values())
         kinds = pa.int64(), pa.int64(), pa.float64()
         return pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), ["doc_id", "item_id", "share"])
@@ -196,7 +162,7 @@ def _search(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.Reco
             ids.append(doc_id)
             texts.append(words_of(text.as_py()))
             held += len(texts[-1])
-            if held >= 1 << 15:
+            if held >= BATCH_WORDS:
                 yield leaks(ids, texts)
                 ids, texts, held = [], [], 0
     if ids:

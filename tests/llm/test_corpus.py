@@ -97,6 +97,20 @@ def test_reworded_benchmark_items_are_found(spark):
     assert decontamination.find_leaks(spark.createDataFrame(docs, DOCS), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_among_thousands(spark):
+    # Made-up words; every other copy of an item lacks two of its words.
+    draw = random.Random(11)
+    words = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(3000)]
+    items = [draw.choices(words, k=8 if i < 60 else 30) for i in range(4000)]
+    docs = []
+    for i in range(120):
+        copy = [word for at, word in enumerate(items[i]) if at not in (1, 6) or not i % 2]
+        docs.append((i, " ".join([*draw.choices(words, k=41 + i % 8), *copy, *draw.choices(words, k=60)]), "x"))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, DOCS), benchmark).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == {(i, i) for i in range(120)}
+
+
 def test_shards_are_even_and_a_new_one_takes_only_what_moves(spark, scratch_dir):
     draw = random.Random(2)
     rows = [(i, "x" * draw.randint(0, 900), "x") for i in range(3000)] + [(None, None, None), (5, "again", "x")]
