@@ -1,9 +1,10 @@
 """Personal data in texts, and the words around it that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern and
-check. A word near such a value can reveal it even after the value is gone. How much it
-does is measured over the corpus: the pointwise mutual information of word and value,
-as a share of the information in the value itself. Words above a threshold are marked too.
+check. A word in the same text can reveal such a value even after the value is gone. How
+much it does is measured over the corpus: the pointwise mutual information of word and
+value, as a share of the information in the value itself. Words above a threshold are
+marked too, wherever they stand.
 
 Everything here is built from column expressions, without Python code in the tasks.
 """
@@ -36,38 +37,28 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", digits=(8, 15)),
 )
 TERM = "term"
-#: Words of four letters or more between white space and marks; never a part of a value.
-WORD = r"(?<=\s)\p{L}{4,}+(?=[.,;:!?)]*\s)"
-CONTEXT = 80
-#: Share of a value's information that a word may give away, and the distinct contexts it takes to tell.
+#: What words are made of; anything else is a border.
+LETTER = r"[\p{L}\p{M}]"
+#: Share of a value's information that a word may give away, and the distinct texts it takes to tell.
 DISCLOSURE, CONTEXTS = 0.8, 3
-SPAN = "struct<start:int,end:int,value:string,before:string,after:string>"
+#: Near copies of a text share one of so many sketches, each of so many least hashes.
+SKETCHES, HASHES = 16, 6
+SPAN = "struct<start:int,end:int,value:string>"
 
 
-def located(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern`` in ``text`` with their code point positions and surroundings (``array<SPAN>``)."""
-    parts = F.struct(
-        F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found")
-    )
+def located(text: Column, pattern: Column) -> Column:
+    """All matches of ``pattern`` in ``text`` with their code point positions (``array<SPAN>``)."""
+    parts = F.struct(F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"))
 
     def walk(parts: Column) -> Column:
-        between, found = parts["between"], parts["found"]
         steps = F.transform(
-            found,
-            lambda value, i: F.struct(
-                F.char_length(F.get(between, i)).alias("skip"),
-                value.alias("value"),
-                F.right(F.get(between, i), F.lit(CONTEXT)).alias("before"),
-                F.left(F.get(between, i + 1), F.lit(CONTEXT)).alias("after"),
-            ),
+            parts["found"], lambda value, i: F.struct(F.char_length(F.get(parts["between"], i)).alias("skip"), value.alias("value"))
         )
 
         def add(state: Column, step: Column) -> Column:
             start = state["at"] + step["skip"]
             end = start + F.char_length(step["value"])
-            span = F.struct(
-                start.alias("start"), end.alias("end"), step["value"].alias("value"), step["before"].alias("before"), step["after"].alias("after")
-            )
+            span = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"))
             return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
         start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
@@ -77,6 +68,13 @@ def located(text: Column, pattern: str) -> Column:
     return F.get(F.transform(F.array(parts), walk), F.lit(0))
 
 
+def words_of(text: Column) -> Column:
+    """The words of ``text`` outside e-mail addresses, the only values with letters; one may be empty."""
+    email = KINDS[0]
+    outside = F.when(text.contains(email.needs), F.regexp_replace(text, email.pattern, " ")).otherwise(text)
+    return F.split(outside, LETTER.replace("[", "[^", 1) + "++")
+
+
 def _valid(kind: Kind) -> Callable[[Column], Column]:
     return lambda span: valid(kind, span["value"])
 
@@ -97,57 +95,75 @@ def base_spans(docs: DataFrame) -> DataFrame:
     columns = []
     for kind in KINDS:
         possible = text.contains(kind.needs) if kind.needs else text.rlike(kind.pattern)
-        spans = F.when(possible, located(text, kind.pattern)).otherwise(none)
+        spans = F.when(possible, located(text, F.lit(kind.pattern))).otherwise(none)
         columns.append(F.filter(spans, _valid(kind)).alias(kind.name))
     return docs.select("doc_id", *columns)
 
 
-def _mentions(kind: Kind) -> Column:
-    def mention(span: Column) -> Column:
-        value = F.lower(F.regexp_replace(span["value"], r"[\x20()-]", ""))
-        places = (span[name].alias(name) for name in ("start", "end", "before", "after"))
-        return F.struct(F.xxhash64(F.lit(kind.name), value).alias("entity"), *places)
+def _entities(kind: Kind) -> Column:
+    def entity(span: Column) -> Column:
+        return F.xxhash64(F.lit(kind.name), F.lower(F.regexp_replace(span["value"], r"[\x20()-]", "")))
+
+    return F.transform(kind.name, entity)
+
 
-    return F.transform(kind.name, mention)
+def _sketches(words: Column) -> Column:
+    """Hashes that texts have in common if most of their pairs of neighbouring ``words`` are the same."""
+    pairs = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
+
+    def sketches(pairs: Column) -> Column:
+        numbers = F.sequence(F.lit(1), F.lit(SKETCHES * HASHES))
+        least = F.transform(numbers, lambda i: F.array_min(F.transform(pairs, lambda pair: F.xxhash64(pair, i))))
+        starts = F.sequence(F.lit(1), F.lit(SKETCHES * HASHES), F.lit(HASHES))
+        return F.transform(F.array(least), lambda least: F.transform(starts, lambda i: F.xxhash64(i, F.slice(least, i, HASHES))))[0]
+
+    return F.get(F.transform(F.array(pairs), sketches), F.lit(0))
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``doc_id, start, end`` of the words near a value that give it away, from ``base_spans`` of the same ``docs``.
+    """``term``, the hashed lower-case words that give a value away, from ``base_spans`` of the same ``docs``.
 
-    A word counts if it stood near the value in at least ``CONTEXTS`` different contexts
-    (copies of one text are one context) and gives away at least ``DISCLOSURE`` of it.
+    A word counts if it shares at least ``CONTEXTS`` different texts with the value (near
+    copies are one text) and gives away at least ``DISCLOSURE`` of it.
     """
-    mentions = found.select("doc_id", F.inline(F.concat(*map(_mentions, KINDS))))
-    sides = F.array(
-        F.struct((F.col("start") - F.char_length("before")).alias("offset"), F.col("before").alias("near")),
-        F.struct(F.col("end").alias("offset"), F.col("after").alias("near")),
-    )
-    near = mentions.select("doc_id", "entity", F.xxhash64("before", "after").alias("context"), F.inline(sides))
-    near = near.select("doc_id", "entity", "context", "offset", F.explode(located(F.col("near"), WORD)).alias("word"))
-    words = written(
-        near.select(
-            "doc_id",
-            "entity",
-            "context",
-            F.xxhash64(F.lower("word.value")).alias("term"),
-            (F.col("offset") + F.col("word.start")).alias("start"),
-            (F.col("offset") + F.col("word.end")).alias("end"),
-        ),
-        "context_words",
-    )
-    together = words.groupBy("entity", "term", "doc_id", "context").agg(F.lit(1).alias("one")).groupBy("entity", "term")
-    together = together.agg(F.countDistinct("doc_id").alias("both"), F.countDistinct("context").alias("contexts"))
+    total = found.count()
+    mentions = found.select("doc_id", F.explode(F.array_distinct(F.concat(*map(_entities, KINDS)))).alias("entity"))
+    mentions = mentions.where("doc_id is not null")
+    values = mentions.groupBy("entity").agg(F.count("*").alias("with_value"))
+    # Values in fewer texts have no revealing words, and those in every text nothing to reveal.
+    values = written(values.where((F.col("with_value") >= CONTEXTS) & (F.col("with_value") < total)), "repeated_values")
+    mentions = written(mentions.join(values.select("entity"), "entity"), "repeated_mentions")
+    lowered = F.lower("text")
+    held = docs.join(mentions.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", words_of(lowered).alias("words"))
+    hashed = F.transform(F.array_distinct("words"), lambda word: F.xxhash64(word))
+    held = written(held.select("doc_id", hashed.alias("terms"), _sketches(F.array_remove("words", "")).alias("sketches")), "held_words")
+    sketches = held.select("doc_id", F.explode("sketches").alias("sketch"))
+    firsts = sketches.groupBy("sketch").agg(F.min("doc_id").alias("first"))
+    origins = sketches.join(firsts, "sketch").groupBy("doc_id").agg(F.min("first").alias("origin"))
+    together = mentions.join(origins, "doc_id").join(held.select("doc_id", "terms"), "doc_id")
+    together = together.select("entity", "origin", F.explode("terms").alias("term"))
+    together = together.groupBy("entity", "term", "origin").agg(F.count("*").alias("n"))
+    together = together.groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count("*").alias("contexts"))
     together = together.where(F.col("contexts") >= CONTEXTS)
-    values = mentions.select("entity", "doc_id").distinct().groupBy("entity").agg(F.count("*").alias("with_value"))
     # Hashed words keep the vocabulary's shuffle narrow; each task adds up its own documents first.
-    distinct = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    terms = docs.select(F.explode(distinct).alias("word")).where(F.length("word") >= 4)
+    terms = docs.select(F.explode(F.array_distinct(words_of(lowered))).alias("word")).where("word != ''")
     terms = terms.groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("with_term"))
-    total = F.lit(float(found.count()))
-    shared = F.log2(F.col("both") * total / (F.col("with_term") * F.col("with_value")))
-    revealing = together.join(values, "entity").join(terms, "term").where(shared >= DISCLOSURE * F.log2(total / F.col("with_value")))
-    revealing = written(revealing.where(F.col("with_value") < total).select("entity", "term"), "revealing")
-    return words.join(revealing, ["entity", "term"]).select("doc_id", "start", "end").distinct()
+    shared = F.log2(F.col("both") * F.lit(float(total)) / (F.col("with_term") * F.col("with_value")))
+    revealing = together.join(values, "entity").join(terms, "term")
+    revealing = revealing.where(shared >= DISCLOSURE * F.log2(F.lit(float(total)) / F.col("with_value")))
+    return written(revealing.select("term").distinct(), "revealing")
+
+
+def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``term`` spans of every occurrence of ``terms`` (hashed lower-case words) in ``docs``."""
+    words = docs.where("doc_id is not null").select("doc_id", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
+    words = words.withColumn("term", F.xxhash64(F.lower("word"))).join(terms, "term")
+    words = written(words.groupBy("doc_id").agg(F.array_join(F.collect_list("word"), "|").alias("words")), "revealing_words")
+    # Addresses are matched too, so that no word is found inside one.
+    pattern = F.concat(F.lit(rf"{KINDS[0].pattern}|(?<!{LETTER})(?:"), "words", F.lit(rf")(?!{LETTER})"))
+    spans = F.filter(located(F.col("text"), pattern), lambda span: ~span["value"].contains(KINDS[0].needs))
+    plain = F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end")))
+    return docs.join(words, "doc_id").select("doc_id", plain.alias(TERM))
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
@@ -157,7 +173,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
     be unique; a row without an id keeps its values but gets no terms.
     """
     found = written(base_spans(docs), "personal_data")
-    terms = revealing_terms(docs, found).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(TERM))
+    terms = term_spans(docs, revealing_terms(docs, found))
     plain = [F.transform(kind.name, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"))).alias(kind.name) for kind in KINDS]
     none = F.array().cast("array<struct<start:int,end:int>>")
     return found.select("doc_id", *plain).join(terms, "doc_id", "left").withColumn(TERM, F.coalesce(TERM, none))

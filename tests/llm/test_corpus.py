@@ -30,7 +30,7 @@ def test_personal_data_and_revealing_words(spark):
     # Made-up addresses and numbers.
     texts = [f"The {word} zebra writes to bob@corp.example about {word} now." for word in ("alpha", "bravo", "delta")]
     texts += ["card 4111 1111 1111 1111, +1 (555) 010-9999; 10.0.0.1 and 999.1.1.1", None, "", "😀 a@b.c"]
-    texts += [f"a letter about number {i} writes itself" for i in range(40)]
+    texts += [f"the letter about number {i} now writes itself to you" for i in range(40)]
     docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], DOCS)
     spans = privacy.find_spans(docs)
     clean = {row.doc_id: row.text for row in privacy.sanitise(docs, spans).collect()}
@@ -39,6 +39,24 @@ def test_personal_data_and_revealing_words(spark):
     assert clean[4] is None and clean[5] == "" and clean[6] == "😀 [email]" and clean[10] == texts[10]
 
 
+def test_revealing_words_are_marked_wherever_they_stand(spark):
+    # Made-up names, number and letters.
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefghij", k=3)) for _ in range(60)]
+    filler = [" ".join(draw.choices(words, k=60)) for _ in range(300)]
+    texts = [f"Xiu {text} (Quimby) {text} call +1 555 010 9999" for text in filler[:4]]
+    texts += [f'{filler[4]} "quimby", {filler[5]} Xiu', "Quimby", "quimby@corp.example Quimbyson", *filler[6:]]
+    # Near copies of one letter tell nothing about its words.
+    texts += [f"{filler[0]} wombat a@b.example {filler[1]} {word}" for word in words[:6]]
+    docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], DOCS)
+    clean = {row.doc_id: row.text for row in privacy.sanitise(docs, privacy.find_spans(docs)).collect()}
+    for i in range(4):
+        assert clean[i] == f"[term] {filler[i]} ([term]) {filler[i]} [term] [phone]"
+    assert clean[4] == f'{filler[4]} "[term]", {filler[5]} [term]'
+    assert clean[5] == "[term]" and clean[6] == "[email] Quimbyson"
+    assert all("wombat [email]" in clean[len(texts) - i] for i in range(1, 7))
+
+
 def test_swapped_group_terms_do_not_change_scores(spark):
     # Made-up labelled sentences in which one group is mentioned mostly in abuse.
     draw = random.Random(1)
