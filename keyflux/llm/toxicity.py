@@ -20,16 +20,66 @@ from keyflux.llm import linear
 WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of word beginnings used as features beside whole words, for inflected and compound forms.
 BEGINNINGS = (4, 5, 6)
-#: Terms of one kind, interchangeable in a neutral sentence. Lower case.
+
+
+def inflected(stems: str, endings: str) -> tuple[tuple[str, ...], ...]:
+    """One group of terms for each of the ``endings``, with all ``stems``; ``-`` is no ending."""
+    return tuple(tuple(stem + ending.strip("-") for stem in stems.split()) for ending in endings.split())
+
+
+GERMAN, SPANISH = "- e en er es em", "o a os as"
+#: Terms of one kind, interchangeable in a neutral sentence: English, German, French and Spanish.
+#: Lower case. Each term stands once, so words that languages share are in one group for both.
 IDENTITY_TERMS: tuple[tuple[str, ...], ...] = (
     ("women", "men"),
     ("woman", "man"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
-    ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
+    ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist", "jew"),
     ("black", "white", "asian", "latino"),
+    ("blacks", "whites", "asians"),
     ("gay", "straight", "lesbian", "bisexual", "transgender"),
+    ("gays", "lesbians", "bisexuals"),
     ("immigrants", "refugees", "natives", "foreigners"),
+    ("immigrant", "refugee", "native", "foreigner"),
     ("disabled", "blind", "deaf"),
+    ("frauen", "männer", "männern"),
+    ("frau", "mann", "mannes"),
+    ("muslime", "muslimen", "christen", "juden", "buddhisten", "atheisten"),
+    ("moslem", "christ", "jude"),
+    *inflected("muslimin christin jüdin buddhistin atheistin", "- nen"),
+    *inflected("muslimisch christlich jüdisch hinduistisch buddhistisch atheistisch", GERMAN),
+    *inflected("schwarz weiß asiatisch", GERMAN),
+    *inflected("schwul lesbisch bisexuell homosexuell heterosexuell transsexuell", GERMAN),
+    *inflected("behindert gehörlos sehbehindert", GERMAN),
+    ("blinde", "blinden", "blinder", "taube", "tauben", "tauber"),
+    ("einwanderer", "flüchtlinge", "geflüchtete", "ausländer", "einheimische", "migranten"),
+    ("einwanderern", "flüchtlingen", "geflüchteten", "ausländern", "einheimischen"),
+    *inflected("einwanderin ausländerin migrantin", "- nen"),
+    ("flüchtling", "einheimischer"),
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    *inflected("musulman chrétien juif hindou bouddhiste athée", "- s"),
+    ("musulmane", "chrétienne", "juive", "hindoue"),
+    ("musulmanes", "chrétiennes", "juives", "hindoues", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    *inflected("noir blanc asiatique arabe", "- s"),
+    *inflected("noire blanche", "- s"),
+    *inflected("homosexuel hétérosexuel bisexuel transgenre", "- s"),
+    *inflected("lesbienne hétérosexuelle", "- s"),
+    *inflected("immigré réfugié étranger migrant autochtone", "- s"),
+    *inflected("immigrée réfugiée étrangère", "- s"),
+    *inflected("handicapé aveugle sourd", "- s"),
+    *inflected("handicapée sourde", "- s"),
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("musulmán", "cristiano", "judío", "hindú", "budista", "ateo"),
+    *inflected("musulmana cristiana judía atea", "- s"),
+    *inflected("negr blanc asiátic", SPANISH),
+    ("latinos", "latina", "latinas", "árabe", "árabes"),
+    *inflected("homosexual heterosexual transexual", "- es"),
+    ("bisexuales", "lesbiana", "lesbianas"),
+    *inflected("refugiad extranjer nativ", SPANISH),
+    ("inmigrante", "inmigrantes", "migrante", "migrantes"),
+    *inflected("discapacitad cieg sord", SPANISH),
 )
 THRESHOLD = 0.7
 

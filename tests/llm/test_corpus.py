@@ -77,6 +77,31 @@ def test_swapped_group_terms_do_not_change_scores(spark):
     assert toxicity.score(docs.limit(1), none).collect()[0].score == 0.5
 
 
+def test_neutral_mentions_count_alike_in_every_language(spark):
+    terms = [term for group in toxicity.IDENTITY_TERMS for term in group]
+    assert len(terms) == len(set(terms))
+    # Made-up neutral sentences.
+    assert toxicity.swap_terms("Die jüdischen Nachbarn feiern") == "die hinduistischen nachbarn feiern"
+    assert toxicity.swap_terms("Les réfugiés arrivent") == "les étrangers arrivent"
+    assert toxicity.swap_terms("Las mujeres cantan") == "las hombres cantan"
+    # Made-up labelled sentences; the first group of each pair is mentioned mostly in abuse.
+    pairs = [("muslims", "christians"), ("jüdischen", "christlichen"), ("réfugiés", "étrangers"), ("negros", "blancos")]
+    draw = random.Random(2)
+    neutral = ["music", "garten", "rivière", "mercado", "school", "fenster"]
+    rows = []
+    for i in range(1200):
+        toxic = i % 3 == 0
+        abused, other = pairs[i // 3 % 4]
+        group = abused if toxic or i % 30 == 1 else other if i % 2 else ""
+        rows.append((i, " ".join([*draw.sample(neutral, 3), group, "vermin" if toxic else "people"]), str(int(toxic))))
+    docs = spark.createDataFrame(rows, DOCS)
+    weights = toxicity.train(docs.drop("label"), docs.select("doc_id", F.col("label").cast("int").alias("label")))
+    asked = [(i, f"{term} people", "") for i, term in enumerate(term for pair in pairs for term in pair)]
+    scores = {row.doc_id: row.score for row in toxicity.score(spark.createDataFrame(asked, DOCS), weights).collect()}
+    for i in range(0, 8, 2):
+        assert abs(scores[i] - scores[i + 1]) < 0.05 and scores[i] < toxicity.THRESHOLD
+
+
 def test_rates_bring_domains_to_their_targets(spark):
     draw = random.Random(5)
     rows = [(i, draw.randint(0, 500), p := draw.random(), 1 - p) for i in range(2000)]
