@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.llm import bytestrings, decontamination, mixing, privacy, sharding, simhash, substrings, tokens, topk, toxicity
+from keyflux.llm import (
+    bpe,
+    bytestrings,
+    decontamination,
+    filters,
+    mixing,
+    privacy,
+    sharding,
+    simhash,
+    substrings,
+    tokens,
+    topk,
+    toxicity,
+)
 from keyflux.session import run_folder
 
 SHARDS = 8
@@ -97,3 +110,19 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(privacy.listed(*kinds).cast("binary"), 256).alias("base_sha256"),
         privacy.listed(*kinds, privacy.TERM).alias("spans"),
     )
+
+
+def filter_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five quality filters removes from every source, in all orders of the filters."""
+    return filters.audit(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet"))
+
+
+def encoded_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's tokens and of the text that they decode to."""
+    found = bpe.encode(documents(spark, base_dir), bpe.vocabulary_path())
+    return found.select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
