@@ -57,30 +57,26 @@ def encoder(vocabulary: str) -> Encoder:
     return Encoder(vocabulary)
 
 
-class Encoder:
-    """Encodes texts word by word; a word's tokens do not depend on its neighbours."""
+class Encoder(dict[bytes, bytes]):
+    """Encodes texts word by word; a word's tokens do not depend on its neighbours.
+
+    Holds the tokens of the words seen so far, as 32-bit numbers.
+    """
 
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        if self._plain("a b") != self._plain("a") + self._plain("b"):
-            raise ValueError("tokens of this vocabulary hold white space")
-        self.words: dict[bytes, bytes] = {b"": b""}
+        if self[b"a b"] != self[b"a"] + self[b"b"] or self.tokenizer.decoder:
+            raise ValueError("tokens of this vocabulary hold white space or need a decoder")
+        self.names = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
         self.chunks: dict[bytes, Chunk] = {}
         self.held = 0
 
-    def _plain(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _tokens(self, words: list[bytes]) -> bytes:
-        """The tokens of some words, as 32-bit numbers."""
-        if new := set(words).difference(self.words):
-            if len(self.words) + len(new) > WORD_MEMORY:
-                self.words, new = {b"": b""}, set(words)
-            found = self.tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False)
-            self.words.update((word, array("i", x.ids).tobytes()) for word, x in zip(new, found, strict=True))
-        return b"".join(map(self.words.__getitem__, words))
+    def __missing__(self, word: bytes) -> bytes:
+        tokens = array("i", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        self[word] = tokens
+        return tokens
 
     def _chunk(self, text: bytes) -> Chunk:
         chunk = self.chunks.get(text)
@@ -91,7 +87,7 @@ class Encoder:
             else:
                 start = words.pop(0) if text[0] not in WHITE_SPACE else b""
                 end = words.pop() if words and text[-1] not in WHITE_SPACE else b""
-                chunk = Chunk(start, self._tokens(words), end)
+                chunk = Chunk(start, b"".join(map(self.__getitem__, words)), end)
             if self.held > CHUNK_MEMORY:
                 self.chunks, self.held = {}, 0
             self.chunks[text] = chunk
@@ -99,19 +95,22 @@ class Encoder:
         return chunk
 
     def encode(self, text: bytes) -> np.ndarray:
+        if len(self) > WORD_MEMORY:
+            self.clear()
         edges = [0, *cuts(text), len(text)]
         found, open_word = [], [b""]
         for at, end in zip(edges, edges[1:]):
             chunk = self._chunk(text[at:end])
             open_word.append(chunk.start)
             if chunk.end is not None:
-                found += (self._tokens([b"".join(open_word)]), chunk.tokens)
+                found += (self[b"".join(open_word)], chunk.tokens)
                 open_word = [chunk.end]
-        found.append(self._tokens([b"".join(open_word)]))
+        found.append(self[b"".join(open_word)])
         return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, tokens: np.ndarray) -> str:
-        return self.tokenizer.decode(tokens.tolist(), skip_special_tokens=False)
+        """The text of some tokens, which a vocabulary without a decoder joins by spaces."""
+        return " ".join(map(self.names.__getitem__, tokens.tolist()))
 
 
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
