@@ -8,7 +8,7 @@ from keyflux.llm import bpe
 PIECES = [
     "", " ", "\n", "'s", "''st", "hello<|endoftext|>x", "<|endof text|>", "é", "́abc", "ΑΣ ΑΣΑ", "你好", "a\x1cb\x85c\xa0d",
     "😀", "I'm we'll''ll '' 'S", " \t\r\n\x0b\x0c ", "ab12 34c", "<|startoftext|>", "ﬁ ǅ İ", "​", "plain words ",
-]
+]
 
 
 @pytest.fixture(scope="module")

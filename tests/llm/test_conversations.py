@@ -56,7 +56,7 @@ def test_faults_and_repaired_text(spark):
         (1, 0, "system", "Be kind.", "x"), (1, 1, "user", "Hi?", "x"), (1, 1, "user", "Hi?", "x"),
         (1, 4, "user", "more", "x"), (1, 5, "assistant", " \n", "x"),
         (2, None, "assistant", "Alone.", "x"), (3, None, None, None, "x"), (None, 7, "user", "No id.", "x"),
-    ]
+    ]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, audit string")
     found = {row.conv_id: row for row in conversations.repair(turns.repartition(3)).collect()}
     assert len(found) == 4
