@@ -14,12 +14,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def key_chain(key: Column, cnt: Column, sep: str = "-") -> Column:
-    """``key`` repeated ``cnt`` times with ``sep`` between copies; never capped."""
-    n = cnt.cast("int")
-    return F.when(
-        cnt >= 1, F.concat(F.repeat(F.concat(key, F.lit(sep)), n - F.lit(1)), key)
-    )
+#: Bytes of the longest chain that is written out; Spark holds no strings of 2 GB.
+LONGEST_CHAIN = 1 << 30
+
+
+def key_chain(key: Column, cnt: Column, sep: str = "-", longest: int = LONGEST_CHAIN) -> Column:
+    """``key`` repeated ``cnt`` times with ``sep`` between copies.
+
+    A chain of more than ``longest`` bytes is left out: the key stands once, and the count
+    beside it tells the rest. With 0 no chain is written out.
+    """
+    fits = cnt * (F.octet_length(key) + len(sep.encode())) <= longest
+    n = F.when(fits, cnt.try_cast("int")).otherwise(1)
+    return F.when(cnt >= 1, F.concat(F.repeat(F.concat(key, F.lit(sep)), n - F.lit(1)), key))
 
 
 def sink_line(*fields: Column) -> Column:

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from keyflux.functions.joins import balanced_ranges, join_small
@@ -45,7 +45,8 @@ def record_latency(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _key_stats(latencies: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def key_stats(latencies: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Count, sum, least and greatest latency per group and key."""
     return latencies.groupBy(*group_cols, "key").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("latency_ms").alias("lat_sum"),
@@ -69,7 +70,7 @@ def _combine_key_stats(stats: DataFrame, group_cols: Sequence[str], *more: Colum
 
 def summarize(latencies: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Metrics (``uniq, min_ms, max_ms, avg_ms, msg_count``) over latency rows, per group."""
-    return _combine_key_stats(_key_stats(latencies, group_cols), group_cols)
+    return _combine_key_stats(key_stats(latencies, group_cols), group_cols)
 
 
 def stream_summary(records: DataFrame) -> DataFrame:
@@ -181,14 +182,21 @@ def running_metrics(
     order_time: str = "processed_at",
     order_id: str = "line_id",
     bucket_us: int | None = None,
+    ties: Sequence[str] = (),
+    new_keys: DataFrame | None = None,
+    before: Row | None = None,
 ) -> DataFrame:
-    """Metrics after every row, including it, in ``(order_time, order_id)`` order.
+    """Metrics after every row, including it, in ``(order_time, order_id, *ties)`` order.
 
-    ``latencies`` needs ``key, latency_ms`` and the two order columns. Rows equal in both
-    order columns must be identical copies (they then get consecutive positions).
+    ``latencies`` needs ``key, latency_ms`` and the order columns. Without ``ties``, rows equal
+    in both order columns must be identical copies (they then get consecutive positions).
+
+    Rows that go on from earlier ones take the totals of those as ``before`` (``uniq``,
+    ``msg_count``, ``lat_sum``, ``lat_min``, ``lat_max``), and the keys that those did not have
+    as ``new_keys``.
     """
     ok = order_key(F.col(order_time), F.col(order_id))
-    rows = latencies.select(order_id, order_time, "key", "latency_ms", ok.alias("_ok"))
+    rows = latencies.select(order_id, order_time, "key", "latency_ms", ok.alias("_ok"), *ties)
     # Four branches read these rows; compute them once.
     if bucket_us is None:
         rows = balanced_ranges(rows, "_ok", name="_bucket")
@@ -196,6 +204,8 @@ def running_metrics(
         rows = cut_lineage(rows.withColumn("_bucket", floor_div(F.unix_micros(order_time), bucket_us)))
     # The first row of each key in the order; stored copies share its order key.
     firsts = rows.groupBy("key").agg(F.min("_ok").alias("_first_ok"), F.min("_bucket").alias("_first_bucket"))
+    if new_keys is not None:
+        firsts = firsts.join(new_keys, "key", "left_semi")
     new_per_bucket = firsts.groupBy(F.col("_first_bucket").alias("_bucket")).agg(
         F.count(F.lit(1)).alias("b_new")
     )
@@ -211,19 +221,25 @@ def running_metrics(
         F.max("latency_ms").alias("b_max"),
     ).join(new_per_bucket, "_bucket", "left").fillna(0, ["b_new"])
     earlier = Window.partitionBy(F.lit(1)).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    start = before.asDict() if before else {"msg_count": 0, "lat_sum": 0, "lat_min": None, "lat_max": None, "uniq": 0}
     prefix = per_bucket.select(
         "_bucket",
-        F.coalesce(F.sum("b_n").over(earlier), F.lit(0)).alias("p_n"),
-        F.coalesce(F.sum("b_sum").over(earlier), F.lit(0)).alias("p_sum"),
-        F.min("b_min").over(earlier).alias("p_min"),
-        F.max("b_max").over(earlier).alias("p_max"),
-        F.coalesce(F.sum("b_new").over(earlier), F.lit(0)).alias("p_new"),
+        (F.coalesce(F.sum("b_n").over(earlier), F.lit(0)) + start["msg_count"]).alias("p_n"),
+        (F.coalesce(F.sum("b_sum").over(earlier), F.lit(0)) + start["lat_sum"]).alias("p_sum"),
+        F.least(F.min("b_min").over(earlier), F.lit(start["lat_min"])).alias("p_min"),
+        F.greatest(F.max("b_max").over(earlier), F.lit(start["lat_max"])).alias("p_max"),
+        (F.coalesce(F.sum("b_new").over(earlier), F.lit(0)) + start["uniq"]).alias("p_new"),
     )
 
-    in_bucket = Window.partitionBy("_bucket").orderBy("_ok")
+    in_bucket = Window.partitionBy("_bucket").orderBy("_ok", *ties)
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # A stored copy follows its twin directly; only the first of them introduces the key.
-    is_new = F.col("_first") & F.coalesce(F.lag("_ok").over(in_bucket) != F.col("_ok"), F.lit(True))
+    if ties:
+        first_copy = F.row_number().over(Window.partitionBy("_bucket", "_ok", "key").orderBy(*ties)) == 1
+        marked = marked.withColumn("_first", F.col("_first") & first_copy)
+        is_new = F.col("_first")
+    else:
+        # A stored copy follows its twin directly; only the first of them introduces the key.
+        is_new = F.col("_first") & F.coalesce(F.lag("_ok").over(in_bucket) != F.col("_ok"), F.lit(True))
     running = marked.select(
         order_id,
         "key",

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflux.functions.chains import key_chain, sink_line
+from keyflux.functions.chains import LONGEST_CHAIN, key_chain, sink_line
 from keyflux.functions.timecols import (
     MICROS_PER_HOUR,
     MICROS_PER_SECOND,
@@ -43,18 +43,20 @@ def keyed_window_count(
     return counts.select("window_start", window_end("window_start", size_us).alias("window_end"), "key", "cnt")
 
 
-def with_key_chain(df: DataFrame, key_col: str = "key", cnt_col: str = "cnt") -> DataFrame:
-    return df.withColumn("key_chain", key_chain(F.col(key_col), F.col(cnt_col)))
+def with_key_chain(
+    df: DataFrame, key_col: str = "key", cnt_col: str = "cnt", longest: int = LONGEST_CHAIN
+) -> DataFrame:
+    return df.withColumn("key_chain", key_chain(F.col(key_col), F.col(cnt_col), longest=longest))
 
 
 def window_key_chain(counts: DataFrame) -> DataFrame:
     return with_key_chain(counts).select("window_start", "key", "key_chain", "cnt")
 
 
-def with_sink_columns(counts: DataFrame) -> DataFrame:
+def with_sink_columns(counts: DataFrame, longest: int = LONGEST_CHAIN) -> DataFrame:
     """Add ``key_chain``, the text sink line ``(chain,cnt)`` and the hourly ``bucket`` of window_end."""
     return (
-        with_key_chain(counts)
+        with_key_chain(counts, longest=longest)
         .withColumn("sink_line", sink_line(F.col("key_chain"), F.col("cnt")))
         .withColumn("bucket", hour_bucket("window_end"))
     )

@@ -1,23 +1,22 @@
 """End-to-end batch jobs: count, split, split-and-merge, ingest, and stage reconciliation.
 
 Each ``*_result`` function is a lazy ``DataFrame -> DataFrame`` plan; each
-``run_*`` function executes the whole job against an output folder:
+``run_*`` function executes the whole job against an output folder. The feed is
+read and parsed once: counts and rejected lines leave the same aggregation
+(:func:`counts_and_rejects`) and are written to one staged table, from which
 
 * rejected lines (with their reason) go to ``rejects/``;
-* per-window statistics go to ``window_stats/`` once; everything else
-  (typed results, text lines, the metrics row) is derived from that written
-  table, so the big aggregation runs exactly once per run;
-* the typed result goes to ``windows/``, the text sink to ``text/`` in hourly
-  ``bucket=`` folders, the metrics row to ``metrics/``.
+* counts per window and key go to ``windows/``;
+* text lines go to ``text/`` in hourly ``bucket=`` folders;
+* the metrics row goes to ``metrics/``.
 
-Every output is written in ``overwrite`` mode, so a fresh run replaces what
-the previous run wrote to the same folder.
+Tables hold keys and counts. Chains, which grow with the counts, are rendered by
+the text sink, and for whoever reads the result (:func:`with_lines`).
 
-The counting aggregation carries latency statistics per (window, key), so the
-job metrics come from that already-aggregated table instead of a second pass
-over the records. Routing is a broadcast join against the (size-checked) rule
-table placed *before* the aggregation, so unrouted records are dropped before
-anything shuffles.
+Every output is written in ``overwrite`` mode, so a fresh run replaces what
+the previous run wrote to the same folder. Routing is a broadcast join against the
+(size-checked) rule table placed *before* the aggregation, so unrouted records are
+dropped before anything shuffles.
 """
 
 from __future__ import annotations
@@ -27,14 +26,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.functions.chains import sink_line
-from keyflux.functions.timecols import floor_time, latency_ms, size_micros, window_end
-from keyflux.operators.ingest import PARSED_LINES_CTE, as_records, as_rejects, parse_lines
+from keyflux.functions.chains import LONGEST_CHAIN, sink_line
+from keyflux.functions.joins import join_small
+from keyflux.functions.timecols import floor_time, hour_bucket, latency_ms, size_micros, window_end
+from keyflux.operators.ingest import PARSED_LINES_CTE, RECORD_COLUMNS, REJECT_COLUMNS, as_records, parse_lines
 from keyflux.operators.metrics import _combine_key_stats
-from keyflux.operators.routing import require_clean_rules, route_records, with_route
+from keyflux.operators.routing import labels, require_clean_rules, route_records, with_route
 from keyflux.operators.windows import DEFAULT_SIZE, keyed_window_count, with_sink_columns
 from keyflux.session import cut_lineage
-from keyflux.sinks.text import write_bucketed_text
+from keyflux.sinks.text import cluster_by_folder, write_lines
 
 COUNT_COLUMNS = ("window_start", "window_end", "key", "key_chain", "cnt", "sink_line", "bucket")
 SPLIT_COLUMNS = ("route",) + COUNT_COLUMNS
@@ -70,8 +70,8 @@ class JobPaths:
         return self._p("records")
 
     @property
-    def stats(self) -> str:
-        return self._p("window_stats")
+    def parsed(self) -> str:
+        return self._p("parsed")
 
     @property
     def windows(self) -> str:
@@ -86,23 +86,41 @@ class JobPaths:
         return self._p("metrics")
 
 
-def window_stats(records: DataFrame, size: str | int = DEFAULT_SIZE, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Counts per (window, [extra keys,] key) with the latency statistics of registered records."""
-    size_us = size_micros(size)
-    registered = F.col("processed_at").isNotNull()
-    lat = latency_ms("created_at", "processed_at")
-    stats = records.groupBy(floor_time("created_at", size_us).alias("window_start"), *extra_keys, "key").agg(
+STATS_COLUMNS = ("window_start", "key", "cnt", "n", "lat_sum", "lat_min", "lat_max")
+
+
+def counts_and_rejects(lines: DataFrame, size: str | int = DEFAULT_SIZE, rules: DataFrame | None = None) -> DataFrame:
+    """Window counts of the lines that parse, and the lines that don't, from one pass over the feed.
+
+    Rows with a null ``reason`` hold ``STATS_COLUMNS`` (and ``route`` if ``rules`` are given):
+    counts per window and key with the latency statistics of registered records. The others
+    are rejected lines, ``cnt`` times each. With ``rules``, unrouted records are dropped.
+    """
+    parsed, extra = parse_lines(lines), []
+    ok = F.col("reason").isNull()
+    if rules is not None:
+        parsed, extra = with_route(parsed, rules).where("route is not null or reason is not null"), ["route"]
+    latency = F.when(ok, latency_ms("received_at", "handled_at"))
+    start = F.when(ok, floor_time("received_at", size_micros(size))).alias("window_start")
+    rejected = [F.when(~ok, F.col(name)).alias(name) for name in REJECT_COLUMNS]
+    return parsed.groupBy(start, *extra, F.when(ok, F.col("key")).alias("key"), *rejected).agg(
         F.count(F.lit(1)).alias("cnt"),
-        F.count(F.when(registered, F.lit(1))).alias("n"),
-        F.sum(F.when(registered, lat)).alias("lat_sum"),
-        F.min(F.when(registered, lat)).alias("lat_min"),
-        F.max(F.when(registered, lat)).alias("lat_max"),
+        F.count(latency).alias("n"),
+        F.sum(latency).alias("lat_sum"),
+        F.min(latency).alias("lat_min"),
+        F.max(latency).alias("lat_max"),
     )
-    return stats.withColumn("window_end", window_end("window_start", size_us))
+
+
+def split_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The window counts and the rejected lines of :func:`counts_and_rejects`."""
+    route = [name for name in outcomes.columns if name == "route"]
+    rejects = outcomes.where("rejected").select(*REJECT_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("cnt"))).alias("_copy"))
+    return outcomes.where("not rejected").select(*route, *STATS_COLUMNS), rejects.drop("_copy")
 
 
 def metrics_from_stats(stats: DataFrame) -> DataFrame:
-    """The single job metrics row from :func:`window_stats` output."""
+    """The single job metrics row from :func:`counts_and_rejects`."""
     per_key = stats.groupBy("key").agg(
         F.sum("n").alias("n"),
         F.sum("lat_sum").alias("lat_sum"),
@@ -146,101 +164,102 @@ def branch_window_join(
     return branch(left).join(branch(right), ["window_start", "window_end"])
 
 
-def add_merge_lines(split_rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Label each branch row with its merge label and render untagged and tagged lines."""
-    from keyflux.operators.routing import tagged_merge
-
-    tagged = tagged_merge(split_rows, rules)
-    return tagged.select(
-        "label",
-        "route",
-        "window_start",
-        "window_end",
-        "key",
-        "key_chain",
-        "cnt",
-        F.col("sink_line").alias("untagged_line"),
-        sink_line(F.col("label"), F.col("key_chain"), F.col("cnt")).alias("tagged_line"),
-        "bucket",
-    )
+def with_lines(rows: DataFrame, longest: int = LONGEST_CHAIN) -> DataFrame:
+    """Add the key chain and the text line to counts; rows with a merge label get an untagged and a tagged line."""
+    rows = with_sink_columns(rows, longest)
+    if "label" not in rows.columns:
+        return rows
+    tagged = sink_line(F.col("label"), F.col("key_chain"), F.col("cnt"))
+    return rows.withColumnRenamed("sink_line", "untagged_line").withColumn("tagged_line", tagged)
 
 
-def split_merge_job_result(lines: DataFrame, rules: DataFrame, size: str | int = DEFAULT_SIZE) -> DataFrame:
-    return add_merge_lines(split_job_result(lines, rules, size), rules)
+def write_text(
+    rows: DataFrame, path: str, partition_cols: tuple[str, ...] = ("bucket",), longest: int = LONGEST_CHAIN, replace: str = "static"
+) -> None:
+    """Write the text lines of counts into their folders. Keys are shuffled, and lines rendered where they are written."""
+    lines = with_lines(cluster_by_folder(rows, partition_cols, F.xxhash64("window_start", "key")), longest)
+    values = F.array("untagged_line", "tagged_line") if "label" in rows.columns else F.array("sink_line")
+    write_lines(lines.select(F.explode(values).alias("value"), *partition_cols), path, partition_cols, replace=replace)
 
 
-def _write_rejects(parsed: DataFrame, paths: JobPaths) -> None:
-    as_rejects(parsed).write.mode("overwrite").parquet(paths.rejects)
+def with_labels(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Label each branch's rows with its merge label."""
+    return join_small(rows, labels(rules), "route")
 
 
-def _stage_stats(spark: SparkSession, stats: DataFrame, paths: JobPaths) -> DataFrame:
-    stats.write.mode("overwrite").parquet(paths.stats)
-    return spark.read.parquet(paths.stats)
+def split_merge_job_result(lines: DataFrame, rules: DataFrame, size: str | int = DEFAULT_SIZE) -> DataFrame:
+    return with_lines(with_labels(split_counts(lines, rules, size), rules)).select(*MERGE_COLUMNS)
 
 
-def run_count_job(
-    spark: SparkSession, lines: DataFrame, output_dir: str, size: str | int = DEFAULT_SIZE
+def _run(
+    spark: SparkSession,
+    lines: DataFrame,
+    output_dir: str,
+    size: str | int,
+    rules: DataFrame | None = None,
+    merge: bool = False,
+    longest: int = LONGEST_CHAIN,
 ) -> DataFrame:
-    """Parse, count per window and key, write rejects, typed rows, text lines and metrics."""
+    if rules is not None:
+        require_clean_rules(rules)
     paths = JobPaths(output_dir)
-    parsed = parse_lines(lines)
-    _write_rejects(parsed, paths)
-    stats = _stage_stats(spark, window_stats(as_records(parsed), size), paths)
-    result = with_sink_columns(stats.select("window_start", "window_end", "key", "cnt")).select(*COUNT_COLUMNS)
-    result.write.mode("overwrite").parquet(paths.windows)
-    written = spark.read.parquet(paths.windows)
-    write_bucketed_text(written, paths.text, value_col="sink_line")
+    outcomes = counts_and_rejects(lines, size, rules).withColumn("rejected", F.col("reason").isNotNull())
+    outcomes.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rejected").parquet(paths.parsed)
+    stats, rejects = split_outcomes(spark.read.schema(outcomes.schema).parquet(paths.parsed))
+    rejects.write.mode("overwrite").parquet(paths.rejects)
     metrics_from_stats(stats).coalesce(1).write.mode("overwrite").parquet(paths.metrics)
-    return written
+    counts = stats.drop("n", "lat_sum", "lat_min", "lat_max").withColumn("window_end", window_end("window_start", size_micros(size)))
+    if merge:
+        counts = with_labels(counts, rules)
+    counts.withColumn("bucket", hour_bucket("window_end")).write.mode("overwrite").parquet(paths.windows)
+    written = spark.read.parquet(paths.windows)
+    write_text(written, paths.text, ("bucket",) if merge or rules is None else ("route", "bucket"), longest)
+    return with_lines(written, longest).select(*(MERGE_COLUMNS if merge else COUNT_COLUMNS if rules is None else SPLIT_COLUMNS))
 
 
-def _run_split(
-    spark: SparkSession, lines: DataFrame, rules: DataFrame, output_dir: str, size: str | int, merge: bool
+def run_count_job(
+    spark: SparkSession, lines: DataFrame, output_dir: str, size: str | int = DEFAULT_SIZE, longest: int = LONGEST_CHAIN
 ) -> DataFrame:
-    require_clean_rules(rules)
-    paths = JobPaths(output_dir)
-    parsed = parse_lines(lines)
-    _write_rejects(parsed, paths)
-    routed = route_records(as_records(parsed), rules)
-    stats = _stage_stats(spark, window_stats(routed, size, extra_keys=("route",)), paths)
-    rows = with_sink_columns(stats.select("route", "window_start", "window_end", "key", "cnt")).select(*SPLIT_COLUMNS)
-    if merge:
-        rows = add_merge_lines(rows, rules).select(*MERGE_COLUMNS)
-    rows.write.mode("overwrite").parquet(paths.windows)
-    written = spark.read.parquet(paths.windows)
-    if merge:
-        # Each result is written twice into the same bucket folder: untagged, then tagged.
-        both = written.select(F.col("untagged_line").alias("value"), "bucket").unionByName(
-            written.select(F.col("tagged_line").alias("value"), "bucket")
-        )
-        write_bucketed_text(both, paths.text)
-    else:
-        write_bucketed_text(written, paths.text, value_col="sink_line", partition_cols=("route", "bucket"))
-    metrics_from_stats(stats).coalesce(1).write.mode("overwrite").parquet(paths.metrics)
-    return written
+    """Parse, count per window and key, write rejects, typed rows, text lines and metrics.
+
+    Chains of more than ``longest`` bytes are left out of the text lines and the result.
+    """
+    return _run(spark, lines, output_dir, size, longest=longest)
 
 
 def run_split_job(
     spark: SparkSession, lines: DataFrame, rules: DataFrame, output_dir: str, size: str | int = DEFAULT_SIZE
 ) -> DataFrame:
     """Route records by exact key, count each branch per window, write outputs and shared metrics."""
-    return _run_split(spark, lines, rules, output_dir, size, merge=False)
+    return _run(spark, lines, output_dir, size, rules)
 
 
 def run_split_merge_job(
     spark: SparkSession, lines: DataFrame, rules: DataFrame, output_dir: str, size: str | int = DEFAULT_SIZE
 ) -> DataFrame:
     """The split job, then each branch's rows tagged with its merge label, both forms written."""
-    return _run_split(spark, lines, rules, output_dir, size, merge=True)
+    return _run(spark, lines, output_dir, size, rules, merge=True)
 
 
 def run_ingest_job(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFrame:
-    """Write the typed records table and the rejects table; return the records table."""
+    """Write the typed records table and the rejects table; return the records table.
+
+    Both come from one write, partitioned by outcome, so each line is read and parsed once.
+    """
     paths = JobPaths(output_dir)
     parsed = parse_lines(lines)
-    as_records(parsed).write.mode("overwrite").parquet(paths.records)
-    _write_rejects(parsed, paths)
-    return spark.read.parquet(paths.records)
+    ok = F.col("reason").isNull()
+    stamps = {"created_at": "received_at", "processed_at": "handled_at"}
+    typed = parsed.select(
+        *(F.col(stamps.get(name, name)).alias(name) for name in RECORD_COLUMNS),
+        F.when(~ok, F.col("value")).alias("value"),
+        "reason",
+        (~ok).alias("rejected"),
+    )
+    typed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rejected").parquet(paths.parsed)
+    written = spark.read.schema(typed.schema).parquet(paths.parsed)
+    written.where("rejected").select(*REJECT_COLUMNS).write.mode("overwrite").parquet(paths.rejects)
+    return written.where("not rejected").select(*RECORD_COLUMNS)
 
 
 def read_metrics(spark: SparkSession, output_dir: str) -> DataFrame:

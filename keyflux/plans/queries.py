@@ -296,7 +296,8 @@ def read_back_count_lines(spark: SparkSession, text_path: str) -> DataFrame:
     raw = read_bucketed_text(spark, text_path)
     body = F.regexp_extract("value", r"(?s)^\((.*),([0-9]+)\)$", 1)
     cnt = F.regexp_extract("value", r"(?s)^\((.*),([0-9]+)\)$", 2).try_cast("bigint")
-    return raw.select("bucket", decode_chain(body, cnt).alias("key"), cnt.alias("cnt"))
+    # A chain that was too long to write out is its key.
+    return raw.select("bucket", F.coalesce(decode_chain(body, cnt), body).alias("key"), cnt.alias("cnt"))
 
 
 def text_sink_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:

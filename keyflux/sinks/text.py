@@ -1,7 +1,8 @@
 """Text sinks in hourly bucket folders, their read-back, and multi-target fan-out.
 
 Lines are written with Spark's text writer, one UTF-8 line per row, under
-``<path>/bucket=<yyyy-MM-dd--HH>/`` (and any other partition columns first).
+``<path>/bucket=<yyyy-MM-dd--HH>/`` (and any other partition columns first). A line feed
+within a row is written as ``\\n`` and a backslash as two, which the reader turns back.
 Writes use ``overwrite`` so that a fresh run replaces everything the previous
 run left at the same location; per-batch outputs overwrite only their own
 batch folder, which makes a replayed batch idempotent.
@@ -16,6 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+def escaped(line: Column) -> Column:
+    """``line`` without line feeds."""
+    return F.replace(F.replace(line, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+
+
+def unescaped(line: Column) -> Column:
+    """The line that :func:`escaped` was given."""
+    # Between pairs of backslashes, a single one stands only before an n.
+    parts = F.transform(F.split(line, r"\\\\", -1), lambda part: F.replace(part, F.lit("\\n"), F.lit("\n")))
+    return F.when(F.contains(line, F.lit("\\")), F.array_join(parts, "\\")).otherwise(line)
+
+
 def write_bucketed_text(
     lines: DataFrame,
     path: str,
@@ -31,9 +44,19 @@ def write_bucketed_text(
     large folder is still split over several tasks.
     """
     rows = lines.select(F.col(value_col).alias("value"), *partition_cols)
-    rows = cluster_by_folder(rows, partition_cols, F.xxhash64("value"))
-    # Static mode also removes folders that the previous run left and this one does not write.
-    rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_cols).text(path)
+    write_lines(cluster_by_folder(rows, partition_cols, F.xxhash64("value")), path, partition_cols, mode)
+
+
+def write_lines(
+    lines: DataFrame, path: str, partition_cols: Sequence[str] = ("bucket",), mode: str = "overwrite", replace: str = "static"
+) -> None:
+    """Write the column ``value`` of rows that are already clustered by folder.
+
+    The mode ``static`` also removes folders that the previous run left and this one does
+    not write; ``dynamic`` replaces only those that it writes.
+    """
+    rows = lines.select(escaped(F.col("value")).alias("value"), *partition_cols)
+    rows.write.mode(mode).option("partitionOverwriteMode", replace).partitionBy(*partition_cols).text(path)
 
 
 def cluster_by_folder(df: DataFrame, partition_cols: Sequence[str], *then: str | Column) -> DataFrame:
@@ -50,7 +73,7 @@ def read_bucketed_text(spark: SparkSession, path: str, partition_cols: Sequence[
     schema = StructType(
         [StructField("value", StringType())] + [StructField(c, StringType()) for c in partition_cols]
     )
-    return spark.read.schema(schema).option("lineSep", "\n").text(path)
+    return spark.read.schema(schema).option("lineSep", "\n").text(path).withColumn("value", unescaped(F.col("value")))
 
 
 def console_preview(df: DataFrame, rows: int = 20) -> None:

@@ -5,10 +5,10 @@ lines already read must still be counted, so Spark's watermark (which drops
 such rows) cannot decide when a window is final. Instead every micro-batch,
 inside ``foreachBatch``:
 
-1. writes its rejects and its per-(window, key) partial counts to folders named
-   after the batch id (partial counts under ``bucket=/batch_id=``), in
-   overwrite mode, so a replayed batch replaces its own files and never adds
-   rows;
+1. parses its lines once and writes its rejects and its per-(window, key) partial
+   counts to folders named after the batch id (partial counts under
+   ``bucket=/batch_id=``), in overwrite mode, so a replayed batch replaces its own
+   files and never adds rows;
 2. finds the hourly buckets it touched (bounded by the time span of the batch,
    not by its size) and brings only those up to date: the bucket's published
    rows (which already hold every earlier batch) plus this batch's partial
@@ -16,8 +16,7 @@ inside ``foreachBatch``:
    bucket folders in the typed table and the text sink (dynamic partition
    overwrite), so every window appears once with its current count and late
    rows update their old bucket;
-3. folds its per-key latency statistics into per-key totals versioned by batch
-   id and writes a metrics snapshot.
+3. adds its latencies to the metrics (see :mod:`keyflux.streaming.totals`).
 
 Each step reads what the batch touched plus one earlier version, never the
 whole history, so the cost of a batch does not grow with the age of the
@@ -42,19 +41,19 @@ from keyflux.functions.timecols import (
     floor_time,
     hour_bucket,
     hour_start,
-    latency_ms,
     size_micros,
     stamp_arrival,
     window_end,
 )
 from keyflux.operators.ingest import as_records, as_rejects, parse_lines
-from keyflux.operators.metrics import METRIC_COLUMNS, _combine_key_stats
-from keyflux.operators.routing import require_clean_rules, route_records
+from keyflux.operators.metrics import key_stats, record_latency
+from keyflux.operators.routing import require_clean_rules
 from keyflux.operators.store import hourly_totals_latest, read_store, upsert_hourly_totals
-from keyflux.operators.windows import DEFAULT_SIZE, with_sink_columns
-from keyflux.plans.jobs import COUNT_COLUMNS, MERGE_COLUMNS, SPLIT_COLUMNS, add_merge_lines
+from keyflux.operators.windows import DEFAULT_SIZE
+from keyflux.plans.jobs import COUNT_COLUMNS, counts_and_rejects, split_outcomes, with_labels, with_lines, write_text
 from keyflux.sinks.text import cluster_by_folder, console_preview
 from keyflux.sources.lines import read_lines
+from keyflux.streaming import totals
 
 
 @dataclass(frozen=True)
@@ -68,8 +67,10 @@ class StreamPaths:
 
     checkpoint = property(lambda self: self._p("_checkpoint"))
     partials = property(lambda self: self._p("partials"))
-    key_stats = property(lambda self: self._p("key_stats"))
-    snapshots = property(lambda self: self._p("metrics_snapshots"))
+    keys = property(lambda self: self._p("metrics_keys"))
+    totals = property(lambda self: self._p("metrics_totals"))
+    log = property(lambda self: self._p("metrics_log"))
+    parsed = property(lambda self: self._p("parsed"))
     rejects = property(lambda self: self._p("rejects"))
     records = property(lambda self: self._p("records"))
     windows = property(lambda self: self._p("windows"))
@@ -172,7 +173,7 @@ def _merge_buckets(
     """Window rows of the touched buckets after this batch (see :func:`_merged_counts`)."""
     counts = _merged_counts(spark, paths, paths.windows, batch_id, buckets, ["window_start", *extra, "key"])
     counts = counts.withColumn("window_end", window_end("window_start", size_us))
-    return with_sink_columns(counts)
+    return counts.withColumn("bucket", hour_bucket("window_end"))
 
 
 def _touched(df: DataFrame, col: str) -> list:
@@ -180,44 +181,9 @@ def _touched(df: DataFrame, col: str) -> list:
     return [r[col] for r in df.select(col).distinct().collect()]
 
 
-def _batch_key_stats(records: DataFrame) -> DataFrame:
-    registered = F.col("processed_at").isNotNull()
-    lat = latency_ms("created_at", "processed_at")
-    return records.where(registered).groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(lat).alias("lat_sum"),
-        F.min(lat).alias("lat_min"),
-        F.max(lat).alias("lat_max"),
-    )
-
-
-def _write_metrics(spark: SparkSession, records: DataFrame, paths: StreamPaths, batch_id: int) -> None:
-    """Fold this batch's per-key latency statistics into the running per-key totals.
-
-    Totals are versioned by batch id: version N is version N-1 plus batch N, written in
-    overwrite mode, so a replayed batch rewrites the same version and every batch reads
-    one earlier version (about one row per key), however long the stream has run.
-    """
-    current = _batch_key_stats(records)
-    if batch_id > 0:
-        # A batch starts only after the one before it is complete, so a missing version is an error.
-        previous = spark.read.parquet(f"{paths.key_stats}/batch_id={batch_id - 1}")
-        current = current.unionByName(previous.select(*current.columns))
-    totals = current.groupBy("key").agg(
-        F.sum("n").alias("n"), F.sum("lat_sum").alias("lat_sum"), F.min("lat_min").alias("lat_min"),
-        F.max("lat_max").alias("lat_max"),
-    )
-    _overwrite(totals, f"{paths.key_stats}/batch_id={batch_id}")
-    written = spark.read.parquet(f"{paths.key_stats}/batch_id={batch_id}")
-    snapshot = _combine_key_stats(written, ()).withColumn("batch_rows", F.col("msg_count"))
-    _overwrite(snapshot.coalesce(1), f"{paths.snapshots}/batch_id={batch_id}")
-
-
 def read_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The metrics snapshot after the last committed batch."""
-    snaps = spark.read.parquet(StreamPaths(output_dir).snapshots)
-    last = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(last, "batch_id").select(*METRIC_COLUMNS, "batch_rows")
+    """The metrics after the last committed batch."""
+    return totals.read_totals(spark, StreamPaths(output_dir).totals)
 
 
 def _window_batch(
@@ -225,61 +191,45 @@ def _window_batch(
     batch: DataFrame,
     batch_id: int,
     paths: StreamPaths,
-    size_us: int,
+    size: str | int,
     rules: DataFrame | None,
     merge: bool,
     text: bool,
     preview_rows: int,
 ) -> None:
-    batch = batch.persist()
-    try:
-        parsed = parse_lines(batch)
-        _overwrite(as_rejects(parsed), f"{paths.rejects}/batch_id={batch_id}")
-        records = as_records(parsed)
-        extra: tuple[str, ...] = ()
-        if rules is not None:
-            records = route_records(records, rules)
-            extra = ("route",)
-        partial = records.groupBy(floor_time("created_at", size_us).alias("window_start"), *extra, "key").agg(
-            F.count(F.lit(1)).alias("cnt")
-        )
-        partial = partial.withColumn("bucket", hour_bucket(window_end("window_start", size_us)))
-        # Partials live under bucket=/batch_id= folders, so recomputing a bucket lists and
-        # reads only that bucket's folders, however many batches the stream has run.
-        _write_partials(partial, paths.partials, batch_id)
-        _write_metrics(spark, records, paths, batch_id)
-
-        staging = f"{paths.root}/staging/batch_id={batch_id}"
-        if not _committed(spark, staging):
-            buckets = _touched_buckets(spark, paths.partials, batch_id)
-            if not buckets:
-                return
-            rows = _merge_buckets(spark, paths, batch_id, buckets, size_us, extra)
-            if rules is None:
-                rows = rows.select(*COUNT_COLUMNS)
-            else:
-                rows = rows.select(*SPLIT_COLUMNS)
-                if merge:
-                    rows = add_merge_lines(rows, rules).select(*MERGE_COLUMNS)
-            _overwrite(rows.withColumn("upto_batch", F.lit(batch_id).cast("bigint")), staging)
-            _overwrite(spark.range(batch_id, batch_id + 1).toDF("batch_id").coalesce(1), f"{staging}-complete")
-        staged = spark.read.parquet(staging)
-        _replace_buckets(staged, paths.windows, ("bucket",))
-        if text:
-            if merge:
-                lines = staged.select(F.col("untagged_line").alias("value"), "bucket").unionByName(
-                    staged.select(F.col("tagged_line").alias("value"), "bucket")
-                )
-            else:
-                lines = staged.select(F.col("sink_line").alias("value"), "bucket")
-            if preview_rows:
-                console_preview(lines.select("bucket", "value"), preview_rows)
-            lines = cluster_by_folder(lines, ("bucket",), F.xxhash64("value"))
-            lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").text(
-                paths.text
-            )
-    finally:
-        batch.unpersist()
+    extra, size_us = () if rules is None else ("route",), size_micros(size)
+    # The batch is read and parsed once; all else comes from what this writes.
+    parsed = f"{paths.parsed}/batch_id={batch_id}"
+    outcomes = counts_and_rejects(batch, size, rules).withColumn("rejected", F.col("reason").isNotNull())
+    _overwrite(outcomes, parsed)
+    stats, rejects = split_outcomes(spark.read.parquet(parsed))
+    _overwrite(rejects, f"{paths.rejects}/batch_id={batch_id}")
+    partial = stats.select("window_start", *extra, "key", "cnt")
+    partial = partial.withColumn("bucket", hour_bucket(window_end("window_start", size_us)))
+    # Partials live under bucket=/batch_id= folders, so recomputing a bucket lists and
+    # reads only that bucket's folders, however many batches the stream has run.
+    _write_partials(partial, paths.partials, batch_id)
+    per_key = stats.groupBy("key").agg(
+        F.sum("n").alias("n"), F.sum("lat_sum").alias("lat_sum"), F.min("lat_min").alias("lat_min"), F.max("lat_max").alias("lat_max")
+    )
+    totals.add_batch(spark, per_key.where("n > 0"), paths.keys, paths.totals, batch_id)
+
+    staging = f"{paths.root}/staging/batch_id={batch_id}"
+    if not _committed(spark, staging):
+        buckets = _touched_buckets(spark, paths.partials, batch_id)
+        if not buckets:
+            return
+        rows = _merge_buckets(spark, paths, batch_id, buckets, size_us, extra)
+        if merge:
+            rows = with_labels(rows, rules)
+        _overwrite(rows.withColumn("upto_batch", F.lit(batch_id).cast("bigint")), staging)
+        _overwrite(spark.range(batch_id, batch_id + 1).toDF("batch_id").coalesce(1), f"{staging}-complete")
+    staged = spark.read.parquet(staging)
+    _replace_buckets(staged, paths.windows, ("bucket",))
+    if text:
+        if preview_rows:
+            console_preview(with_lines(staged.limit(preview_rows)).drop("upto_batch"), preview_rows)
+        write_text(staged, paths.text, replace="dynamic")
 
 
 def start_window_job(
@@ -303,10 +253,9 @@ def start_window_job(
     if rules is not None:
         require_clean_rules(rules)
     paths = StreamPaths(output_dir)
-    size_us = size_micros(size)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _window_batch(batch.sparkSession, batch, batch_id, paths, size_us, rules, merge, text, preview_rows)
+        _window_batch(batch.sparkSession, batch, batch_id, paths, size, rules, merge, text, preview_rows)
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -315,7 +264,7 @@ def start_window_job(
 
 def read_windows(spark: SparkSession, output_dir: str, columns: tuple[str, ...] = COUNT_COLUMNS) -> DataFrame:
     """The current window table of a streaming job (one row per window and key)."""
-    return spark.read.parquet(StreamPaths(output_dir).windows).select(*columns)
+    return with_lines(spark.read.parquet(StreamPaths(output_dir).windows)).select(*columns)
 
 
 def window_state_size(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -361,12 +310,37 @@ def start_running_metrics(spark: SparkSession, lines: DataFrame, output_dir: str
     paths = StreamPaths(output_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _write_metrics(batch.sparkSession, as_records(parse_lines(batch)), paths, batch_id)
+        stats = key_stats(record_latency(as_records(parse_lines(batch))), ())
+        totals.add_batch(batch.sparkSession, stats, paths.keys, paths.totals, batch_id)
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def start_metrics_log(spark: SparkSession, lines: DataFrame, output_dir: str, trigger: dict | None = None):
+    """Log the metrics after every single record, in the order in which the metrics step saw them.
+
+    A batch must hold no record that the metrics step saw before those of an earlier batch;
+    within a batch the records may come in any order. Read the log with :func:`read_metrics_log`.
+    """
+    paths = StreamPaths(output_dir)
+    folders = {"keys": paths.keys, "totals": paths.totals, "log": paths.log}
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            totals.log_batch(batch.sparkSession, parse_lines(batch), folders, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_metrics_log(spark: SparkSession, output_dir: str) -> DataFrame:
+    return spark.read.parquet(StreamPaths(output_dir).log).drop("batch_id")
+
+
 def start_hourly_upsert(
     spark: SparkSession, lines: DataFrame, output_dir: str, store_path: str, trigger: dict | None = None
 ):

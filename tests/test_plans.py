@@ -7,7 +7,7 @@ import re
 from oracle import data_dir
 
 from keyflux.operators import metrics, windows
-from keyflux.operators.ingest import parse_records, parse_rejects
+from keyflux.operators.ingest import parse_lines, parse_records, parse_rejects
 from keyflux.plans import jobs
 from keyflux.sources import tables
 
@@ -65,3 +65,16 @@ def test_multi_size_counts_shuffle_raw_rows_once(spark):
     final = text.split("== Initial Plan ==")[0] if "== Initial Plan ==" in text else text
     assert "ReusedExchange" in final
     assert final.count("Scan parquet") == 1
+
+
+def test_jobs_read_and_parse_the_feed_once(spark, scratch_dir, monkeypatch):
+    base = data_dir("sf0.001")
+    lines, rules = tables.feed_lines(spark, base), tables.route_rules(spark, base)
+    for outcomes in (jobs.counts_and_rejects(lines), jobs.counts_and_rejects(lines, rules=rules)):
+        assert plan(outcomes).count("value:string") == 1
+    reads = []
+    monkeypatch.setattr(jobs, "parse_lines", lambda df: reads.append(df) or parse_lines(df))
+    jobs.run_count_job(spark, lines, f"{scratch_dir}/count")
+    jobs.run_split_merge_job(spark, lines, rules, f"{scratch_dir}/merge")
+    jobs.run_ingest_job(spark, lines, f"{scratch_dir}/ingest")
+    assert len(reads) == 3

@@ -8,12 +8,14 @@ from pyspark.errors import AnalysisException
 from keyflux.sinks.text import write_bucketed_text
 from pyspark.sql import functions as F
 
+from keyflux.functions.chains import key_chain
 from keyflux.operators.ingest import parse_records
 from keyflux.operators.metrics import stream_summary
 from keyflux.plans import jobs
 from keyflux.plans.queries import read_back_count_lines
 from keyflux.sinks.text import fan_out, read_bucketed_text
 from keyflux.streaming import jobs as sj
+from keyflux.streaming import totals
 
 # Made-up feed over two hours, with late rows and a key containing '-'.
 ROWS = [(i, f"[{i % 7}, {k}]", ms, ms + 3) for i, (k, ms) in enumerate(
@@ -173,6 +175,35 @@ def test_text_keys_with_line_separators_survive(spark, scratch_dir):
     assert sorted((row.key, row.cnt) for row in back) == sorted((key, 2) for key in keys)
 
 
+def test_jobs_keep_keys_with_line_breaks_and_backslashes(spark, scratch_dir):
+    # Made-up keys that would split or change their lines if they were written as they are.
+    keys = ["a\nb", "\n", "c\\nd", "e\\", "\\\\n\n\\n", "f\r\ng"]
+    lines = feed(spark, [(i, f"[{i}, {key}]", 0, 1) for i, key in enumerate([*keys, "a\nb"])])
+    jobs.run_count_job(spark, lines, f"{scratch_dir}/count")
+    back = read_back_count_lines(spark, jobs.JobPaths(f"{scratch_dir}/count").text).collect()
+    assert sorted((row.key, row.cnt) for row in back) == sorted((key, 1 + (key == "a\nb")) for key in keys)
+    rules = spark.createDataFrame([(i, key, "All", "All :") for i, key in enumerate(keys)], shipped_rules(spark).schema)
+    merged = jobs.run_split_merge_job(spark, lines, rules, f"{scratch_dir}/merge").collect()
+    text = read_bucketed_text(spark, jobs.JobPaths(f"{scratch_dir}/merge").text).collect()
+    assert sorted(row.value for row in text) == sorted(line for row in merged for line in (row.untagged_line, row.tagged_line))
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/stream"
+    lines.write.parquet(landing)
+    sj.run_to_end(sj.start_window_job(spark, sj.read_line_stream(spark, landing), out, rules=rules, merge=True))
+    streamed = read_bucketed_text(spark, sj.StreamPaths(out).text).collect()
+    assert sorted(row.value for row in streamed) == sorted(row.value for row in text)
+
+
+def test_chains_can_be_left_out(spark, scratch_dir):
+    lines = feed(spark, [(i, f"[{i}, {key}]", 0, 1) for i, key in enumerate(["USA"] * 5 + ["A-B"] * 2)])
+    rows = {row.key: row for row in jobs.run_count_job(spark, lines, scratch_dir, longest=10).collect()}
+    assert (rows["USA"].sink_line, rows["A-B"].sink_line) == ("(USA,5)", "(A-B-A-B,2)")
+    back = read_back_count_lines(spark, jobs.JobPaths(scratch_dir).text).collect()
+    assert sorted((row.key, row.cnt) for row in back) == [("A-B", 2), ("USA", 5)]
+    # A count whose chain no string could hold.
+    huge = spark.createDataFrame([("USA", 3_000_000_000)], "key string, cnt long")
+    assert huge.select(key_chain(F.col("key"), F.col("cnt"))).collect()[0][0] == "USA"
+
+
 def test_fresh_text_run_replaces_all_folders_in_dynamic_sessions(spark, scratch_dir):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -184,6 +215,6 @@ def test_fresh_text_run_replaces_all_folders_in_dynamic_sessions(spark, scratch_
 
 
 def test_missing_metrics_version_is_an_error(spark, scratch_dir):
-    records = spark.createDataFrame([], "key string, created_at timestamp, processed_at timestamp")
+    stats = spark.createDataFrame([], "key string, n long, lat_sum long, lat_min long, lat_max long")
     with pytest.raises(AnalysisException):
-        sj._write_metrics(spark, records, sj.StreamPaths(scratch_dir), batch_id=1)
+        totals.add_batch(spark, stats, f"{scratch_dir}/keys", f"{scratch_dir}/totals", batch_id=1)
