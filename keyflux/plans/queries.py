@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflux.functions.chains import decode_chain
-from keyflux.functions.joins import collect_small
-from keyflux.operators import capacity, delivery, ingest, metrics, routing, sinkfiles, sketches, store, windows
+from keyflux.operators import capacity, delivery, drift, ingest, metrics, routing, sinkfiles, sketches, store, windows
 from keyflux.plans import jobs
 from keyflux.session import run_folder
 from keyflux.sinks.text import fan_out, read_bucketed_text
@@ -111,6 +110,11 @@ def processing_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     return capacity.processing_backlog(_records(spark, base_dir))
 
 
+def feed_key_mix_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How unlike its other days each feed's key mix was on each day."""
+    return drift.feed_key_mix_drift(_records(spark, base_dir))
+
+
 def lateness_choice(spark: SparkSession, base_dir: str) -> DataFrame:
     return capacity.lateness_choice(_lines(spark, base_dir))
 

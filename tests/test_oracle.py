@@ -5,7 +5,7 @@ import os
 import pytest
 from oracle import compare, data_dir
 
-from keyflux.operators import capacity, delivery, ingest, metrics, routing, sinkfiles, store, windows
+from keyflux.operators import capacity, delivery, drift, ingest, metrics, routing, sinkfiles, store, windows
 from keyflux.plans import jobs
 from keyflux.plans import queries as q
 from keyflux.sources import lines as line_sources
@@ -26,6 +26,7 @@ CASES = {
     "feed_gap_alerts": (q.feed_gap_alerts, capacity.FEED_GAP_ALERTS_SQL),
     "processing_backlog": (q.processing_backlog, capacity.PROCESSING_BACKLOG_SQL),
     "lateness_choice": (q.lateness_choice, capacity.LATENESS_CHOICE_SQL),
+    "feed_key_mix_drift": (q.feed_key_mix_drift, drift.FEED_KEY_MIX_DRIFT_SQL),
     "branch_window_join": (q.branch_window_join, jobs.BRANCH_WINDOW_JOIN_SQL),
     "keyed_window_count": (q.keyed_window_count, windows.KEYED_WINDOW_COUNT_SQL),
     "keyed_window_count_hourly": (q.keyed_window_count_hourly, windows.KEYED_WINDOW_COUNT_HOURLY_SQL),
