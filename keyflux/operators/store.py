@@ -34,6 +34,11 @@ def hourly_totals_latest(store: DataFrame) -> DataFrame:
 
 def merge_counts(fresh: DataFrame, latest: DataFrame) -> DataFrame:
     """Every key in either side: the fresh count (``source='new'``) or the stored one (``'store'``)."""
+    return _compared(fresh, latest).drop("changed")
+
+
+def _compared(fresh: DataFrame, latest: DataFrame) -> DataFrame:
+    """The rows of :func:`merge_counts`, and whether each holds a fresh count that the store lacks."""
     f = fresh.select(*STORE_KEY, F.col("cnt").alias("_new"))
     o = latest.select(*STORE_KEY, F.col("cnt").alias("_old"))
     joined = f.join(o, list(STORE_KEY), "full_outer")
@@ -41,16 +46,10 @@ def merge_counts(fresh: DataFrame, latest: DataFrame) -> DataFrame:
         *STORE_KEY,
         F.coalesce("_new", "_old").cast("bigint").alias("cnt"),
         F.when(F.col("_new").isNotNull(), F.lit("new")).otherwise(F.lit("store")).alias("source"),
+        (F.col("_new").isNotNull() & ~F.col("_new").eqNullSafe(F.col("_old"))).alias("changed"),
     )
 
 
-def changed_versions(fresh: DataFrame, latest: DataFrame) -> DataFrame:
-    """Fresh counts that differ from (or are missing in) the current state."""
-    o = latest.select(*STORE_KEY, F.col("cnt").alias("_old"))
-    j = fresh.select(*STORE_KEY, "cnt").join(o, list(STORE_KEY), "left")
-    return j.where(F.col("_old").isNull() | (F.col("_old") != F.col("cnt"))).select(*STORE_KEY, "cnt")
-
-
 def init_store(spark: SparkSession, published: DataFrame, store_path: str) -> None:
     """Start a store at ``store_path`` from already published rows."""
     published.select(*[f.name for f in HOURLY_TOTALS_SCHEMA.fields]).write.mode("overwrite").parquet(store_path)
@@ -78,10 +77,9 @@ def upsert_hourly_totals(
     bounds = store.agg(
         F.max("total_id").alias("max_id"), F.max(F.unix_micros("written_at")).alias("max_at"), F.max("run_id").alias("max_run")
     ).collect()[0]
-    merged = merge_counts(fresh, latest)
-    # Materialise the merged view before appending, so the result does not see the new versions.
-    merged = _materialise(spark, merged, result_path or f"{store_path.rstrip('/')}_merged")
-    changes = changed_versions(fresh, latest)
+    # Written before anything is appended, so the result does not see the new versions; they come from it too.
+    merged = _materialise(spark, _compared(fresh, latest), result_path or f"{store_path.rstrip('/')}_merged")
+    changes = merged.where("changed")
     max_id = bounds["max_id"] or 0
     stamp = F.greatest(
         F.current_timestamp(),
@@ -97,7 +95,7 @@ def upsert_hourly_totals(
         stamp.alias("written_at"),
     )
     versions.write.mode("append").parquet(store_path)
-    return merged
+    return merged.drop("changed")
 
 
 def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

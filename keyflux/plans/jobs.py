@@ -269,27 +269,28 @@ def read_metrics(spark: SparkSession, output_dir: str) -> DataFrame:
 def stage_reconciliation(lines: DataFrame, rules: DataFrame, size: str | int = DEFAULT_SIZE) -> DataFrame:
     """Row counts of every stage, so a line lost between stages shows as a broken law.
 
-    The lines are parsed once into a narrow checkpoint (no raw text), which all stage
-    counts then read instead of scanning and parsing the feed four times.
+    The lines are read and parsed once into counts per window and key, which all stages use.
     """
-    parsed = cut_lineage(parse_lines(lines).drop("value"))
-    records = as_records(parsed)
-    routed_all = with_route(records, rules)
     ok = F.col("reason").isNull()
-    line_counts = parsed.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(ok, F.lit(1))).alias("records"),
-        F.count(F.when(~ok, F.lit(1))).alias("rejects"),
+    window = F.when(ok, floor_time("received_at", size_micros(size))).alias("window_start")
+    parsed = parse_lines(lines).groupBy(window, F.when(ok, F.col("key")).alias("key"), ok.alias("parsed")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("handled_at").alias("registered")
     )
-    routing = routed_all.agg(
-        F.count(F.when(F.col("route").isNotNull(), F.lit(1))).alias("routed"),
-        F.count(F.when(F.col("route").isNull(), F.lit(1))).alias("unrouted"),
-        F.count(F.when(F.col("processed_at").isNotNull(), F.lit(1))).alias("registered"),
+    parsed = cut_lineage(parsed)
+    records = with_route(parsed.where("parsed"), rules)
+    line_counts = parsed.agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.when(F.col("parsed"), F.col("n"))).alias("records"),
+        F.sum(F.when(~F.col("parsed"), F.col("n"))).alias("rejects"),
     )
-    counted = keyed_window_count(records, size).agg(F.sum("cnt").alias("counted"))
-    routed_counted = keyed_window_count(route_records(records, rules), size).agg(
-        F.sum("cnt").alias("routed_counted")
+    routing = records.agg(
+        F.sum(F.when(F.col("route").isNotNull(), F.col("n"))).alias("routed"),
+        F.sum(F.when(F.col("route").isNull(), F.col("n"))).alias("unrouted"),
+        F.sum("registered").alias("registered"),
     )
+    windows = records.groupBy("window_start", "key", "route").agg(F.sum("n").alias("cnt"))
+    counted = windows.agg(F.sum("cnt").alias("counted"))
+    routed_counted = windows.where("route is not null").agg(F.sum("cnt").alias("routed_counted"))
 
     def stages(df: DataFrame, names: list[str]) -> DataFrame:
         pairs = ", ".join(f"'{n}', coalesce(`{n}`, 0)" for n in names)
