@@ -14,21 +14,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyflux.llm.tables import written
+
 Features = Callable[[str], set[str]]
 #: Labelled rows used for a fit; which ones depends on their ids alone.
 SAMPLE_ROWS = 20_000
-#: Features kept by their association with the label.
+#: Features kept by their association with the label. Fits use fewer unless the vocabulary is very telling.
 FEATURES = 1024
 #: Log-likelihood ratio that a feature must reach; chance alone gives it to one in two thousand.
+#: Rarer or weaker features are left out of a fit.
 LEAST_RATIO = 12.0
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``text, label`` of at most ``rows`` documents with a known ``label`` (0 or 1) in ``labels``."""
+    """``text, label`` of at most ``rows`` documents with a known ``label`` (0 or 1) in ``labels``.
+
+    Written once: every step of a fit reads the sample, not the corpus.
+    """
     known = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", "label")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     # At most ``rows`` narrow rows, so the texts never shuffle.
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"), "labelled_sample")
 
 
 def associated(sample: DataFrame, features: Features, count: int = FEATURES) -> list[str]:
@@ -114,6 +120,16 @@ def fit(
     return weights
 
 
+def best_border(logits: np.ndarray, labels: np.ndarray) -> float:
+    """The logit from which on to count rows as label 1, so that precision and recall are best together (F1)."""
+    order = np.argsort(-logits, kind="stable")
+    found = np.cumsum(labels[order])
+    quality = 2 * found / (labels.sum() + np.arange(1, len(order) + 1))
+    ends = np.append(np.diff(logits[order]) != 0, True)
+    last = int(np.flatnonzero(ends & (quality >= quality[ends].max()))[-1])
+    return float(logits[order[last : last + 2]].mean())
+
+
 def _norm(matrix: np.ndarray, rounds: int = 20) -> float:
     """The largest eigenvalue of ``matrix.T @ matrix``, slightly overestimated."""
     vector, size = np.ones(matrix.shape[1], np.float32), 0.0

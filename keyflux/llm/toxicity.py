@@ -82,6 +82,8 @@ IDENTITY_TERMS: tuple[tuple[str, ...], ...] = (
     *inflected("discapacitad cieg sord", SPANISH),
 )
 THRESHOLD = 0.7
+#: Parts of the labelled sample that are scored by a fit on the others, to find the border between the labels.
+FOLDS = 3
 
 
 def features(text: str) -> set[str]:
@@ -115,6 +117,12 @@ def train(docs: DataFrame, labels: DataFrame, groups: Sequence[Sequence[str]] =
     pairs = [i for i, other in enumerate(swapped) if other is not None]
     differences = matrix[pairs] - linear.presence([swapped[i] for i in pairs], len(names))
     weights = linear.fit(matrix, known, differences)
+    # Texts that the fit has not seen score lower, so the border comes from fits without them; it moves to the threshold.
+    unseen, folds = np.zeros(len(known)), np.arange(len(known)) % FOLDS
+    for fold in range(FOLDS):
+        rest = folds != fold
+        unseen[~rest] = matrix[~rest] @ linear.fit(matrix[rest], known[rest], differences[rest[pairs]])
+    weights[-1] += np.log(THRESHOLD / (1 - THRESHOLD)) - linear.best_border(unseen, known)
     return {name: float(weight) for name, weight in zip([*names, ""], weights, strict=True)}
 
 

@@ -1,9 +1,10 @@
 """Search, privacy, toxicity, mixing, tokens, decontamination and shards on small made-up tables."""
 
+import os
 import random
 
 import numpy as np
-from keyflux.llm import decontamination, mixing, privacy, sharding, tokens, topk, toxicity
+from keyflux.llm import decontamination, linear, mixing, privacy, queries, sharding, tokens, topk, toxicity
 from pyspark.sql import functions as F
 
 DOCS = "doc_id long, text string, label string"
@@ -77,6 +78,30 @@ def test_swapped_group_terms_do_not_change_scores(spark):
     assert toxicity.score(docs.limit(1), none).collect()[0].score == 0.5
 
 
+def test_border_has_the_best_precision_and_recall():
+    draw = np.random.default_rng(5)
+    for _ in range(50):
+        labels = draw.integers(0, 2, 30)
+        labels[0] = 1
+        logits = np.round(draw.normal(size=30) + labels, 1)
+        border = linear.best_border(logits, labels)
+
+        def quality(border):
+            taken = logits >= border
+            return 2 * (taken & (labels == 1)).sum() / (taken.sum() + labels.sum())
+
+        assert np.isclose(quality(border), max(map(quality, logits)))
+
+
+def test_most_toxic_texts_that_training_never_saw_are_found(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    scores = queries.toxicity_scores(spark, base)
+    labels = spark.read.parquet(f"{base}/labels.parquet").where("toxic in (0, 1)").select("doc_id", "toxic")
+    held = scores.where("held_out").join(labels, "doc_id").groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()
+    share = {row.toxic: row.share for row in held}
+    assert share[1] >= 0.9 and share[0] <= 0.01
+
+
 def test_neutral_mentions_count_alike_in_every_language(spark):
     terms = [term for group in toxicity.IDENTITY_TERMS for term in group]
     assert len(terms) == len(set(terms))
