@@ -132,7 +132,8 @@ def best_border(logits: np.ndarray, labels: np.ndarray) -> float:
 
 def _norm(matrix: np.ndarray, rounds: int = 20) -> float:
     """The largest eigenvalue of ``matrix.T @ matrix``, slightly overestimated."""
-    vector, size = np.ones(matrix.shape[1], np.float32), 0.0
+    # A random start: rows of differences may add up to zero.
+    vector, size = np.random.default_rng(0).normal(size=matrix.shape[1]).astype(np.float32), 0.0
     for _ in range(rounds if len(matrix) else 0):
         vector = matrix.T @ (matrix @ vector)
         size = float(np.linalg.norm(vector))
