@@ -57,8 +57,8 @@ def balanced_ranges(df: DataFrame, *order: str, name: str) -> DataFrame:
     """``df`` with the number of the range each row falls in, as ``name``; higher ranges hold higher rows.
 
     Ranges are cut by row count, so a few rows with far-off values never stretch the others
-    into one range. Rows equal in ``order`` share a range. The cut first samples the rows, so
-    they are written before it, which keeps their source from being read twice. They are
-    written after it too, as a second run of the same cut could number them differently.
+    into one range. Rows equal in ``order`` share a range. The rows are written once, as a
+    second run of the same cut could number them differently. The cut samples ``df`` first,
+    so rows that are dear to compute should be written before.
     """
-    return cut_lineage(cut_lineage(df).repartitionByRange(*order).withColumn(name, F.spark_partition_id().cast("bigint")))
+    return cut_lineage(df.repartitionByRange(*order).withColumn(name, F.spark_partition_id().cast("bigint")))

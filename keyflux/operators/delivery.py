@@ -208,27 +208,19 @@ def cycle_completeness_check(lines: DataFrame, cycles: DataFrame) -> DataFrame:
 def cycle_id_gaps(lines: DataFrame, cycles: DataFrame, bucket_ids: int = 4096) -> DataFrame:
     """Maximal runs of announced ids (0..declared_lines-1) that never arrived, per cycle."""
     declared = cycles.select("cycle_id", "feed_id", "declared_lines")
-    records = parse_lines(lines).where("reason is null and id >= 0").select("cycle_id", F.col("id").cast("bigint").alias("id"))
-    # At most ``bucket_ids`` distinct ids for each range of a cycle.
-    held = records.groupBy("cycle_id", floor_div(F.col("id"), bucket_ids).alias("_b")).agg(F.collect_set("id").alias("ids"))
-    announced = join_small(held, declared.select("cycle_id", "declared_lines"), "cycle_id", "inner").select(
-        "cycle_id", "_b", F.sort_array(F.filter("ids", lambda x: x < F.col("declared_lines"))).alias("ids")
-    )
-
-    def gap_before(x: F.Column, i: F.Column) -> F.Column:
-        before = F.get("ids", i - 1)
-        return F.when(x - before > 1, F.struct((before + 1).alias("gap_from"), (x - 1).alias("gap_to")))
-
-    # Three branches read the ranges: their first and last id, and the gaps inside them.
-    ranges = cut_lineage(
-        announced.where("size(ids) > 0").select(
-            "cycle_id",
-            "_b",
-            F.array_min("ids").alias("_lo"),
-            F.array_max("ids").alias("_hi"),
-            F.array_compact(F.transform("ids", gap_before)).alias("gaps"),
-        )
+    per_id = _ids_per_cycle(lines).where(F.col("id").isNotNull())
+    present = join_small(per_id, declared.select("cycle_id", "declared_lines"), "cycle_id", "inner").where(
+        (F.col("id") >= 0) & (F.col("id") < F.col("declared_lines"))
+    ).select("cycle_id", F.col("id").cast("bigint").alias("id"), floor_div(F.col("id").cast("bigint"), bucket_ids).alias("_b"))
+
+    # Gaps between neighbouring ids inside one id range of a cycle, and the range's first and last id.
+    before = F.lag("id").over(Window.partitionBy("cycle_id", "_b").orderBy("id"))
+    gap = F.struct((F.col("_prev") + 1).alias("gap_from"), (F.col("id") - 1).alias("gap_to"))
+    ranges = present.withColumn("_prev", before).groupBy("cycle_id", "_b").agg(
+        F.min("id").alias("_lo"), F.max("id").alias("_hi"), F.collect_list(F.when(F.col("id") - F.col("_prev") > 1, gap)).alias("gaps")
     )
+    # Three branches read the ranges; compute them once.
+    ranges = cut_lineage(ranges)
     inner = ranges.select("cycle_id", F.inline("gaps"))
     # Gaps that cross id ranges, and the gap before the first present id.
     by_range = Window.partitionBy("cycle_id").orderBy("_b")

@@ -199,7 +199,8 @@ def running_metrics(
     rows = latencies.select(order_id, order_time, "key", "latency_ms", ok.alias("_ok"), *ties)
     # Four branches read these rows; compute them once.
     if bucket_us is None:
-        rows = balanced_ranges(rows, "_ok", name="_bucket")
+        # Cutting the ranges reads the rows twice; parse them once.
+        rows = balanced_ranges(cut_lineage(rows), "_ok", name="_bucket")
     else:
         rows = cut_lineage(rows.withColumn("_bucket", floor_div(F.unix_micros(order_time), bucket_us)))
     # The first row of each key in the order; stored copies share its order key.
