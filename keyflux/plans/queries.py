@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keyflux.functions.chains import decode_chain
 from keyflux.operators import capacity, delivery, drift, ingest, metrics, routing, sinkfiles, sketches, store, windows
-from keyflux.plans import jobs
+from keyflux.plans import backfill, jobs
 from keyflux.session import run_folder
 from keyflux.sinks.text import fan_out, read_bucketed_text
 from keyflux.sources import lines as line_sources
@@ -216,6 +216,11 @@ def count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.run_count_job(spark, _lines(spark, base_dir), run_folder(spark, "count_job"))
 
 
+def backfill_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The count job, with its last day redone from lines that count once however often they were delivered."""
+    return backfill.backfill_day(spark, _lines(spark, base_dir), run_folder(spark, "backfill_day"))
+
+
 def split_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.run_split_job(spark, _lines(spark, base_dir), _rules(spark, base_dir), run_folder(spark, "split_job"))
 

@@ -9,7 +9,9 @@ session's warehouse folder, which is also where Spark itself would put tables.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -52,3 +54,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def existing(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` opens, or None if its path does not exist; any other failure is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

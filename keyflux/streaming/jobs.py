@@ -30,11 +30,9 @@ published the windows it touched.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from keyflux.functions.timecols import (
@@ -51,6 +49,7 @@ from keyflux.operators.routing import require_clean_rules
 from keyflux.operators.store import hourly_totals_latest, read_store, upsert_hourly_totals
 from keyflux.operators.windows import DEFAULT_SIZE
 from keyflux.plans.jobs import COUNT_COLUMNS, counts_and_rejects, split_outcomes, with_labels, with_lines, write_text
+from keyflux.session import existing
 from keyflux.sinks.text import cluster_by_folder, console_preview
 from keyflux.sources.lines import read_lines
 from keyflux.streaming import totals
@@ -113,7 +112,7 @@ def _write_partials(partial: DataFrame, partials_path: str, batch_id: int, order
 
 def _touched_buckets(spark: SparkSession, partials_path: str, batch_id: int) -> list:
     """Buckets that one batch wrote partial counts for (read from its folders)."""
-    written = _existing(
+    written = existing(
         lambda: spark.read.option("basePath", partials_path).parquet(f"{partials_path}/bucket=*/batch_id={batch_id}")
     )
     return [] if written is None else _touched(written, "bucket")
@@ -121,23 +120,13 @@ def _touched_buckets(spark: SparkSession, partials_path: str, batch_id: int) ->
 
 def _committed(spark: SparkSession, path: str) -> bool:
     """True when the one-row table that is written after the rows of ``path`` is there."""
-    marker = _existing(lambda: spark.read.schema("batch_id long").parquet(f"{path}-complete"))
+    marker = existing(lambda: spark.read.schema("batch_id long").parquet(f"{path}-complete"))
     return marker is not None and marker.count() == 1
 
 
-def _existing(read: Callable[[], DataFrame]) -> DataFrame | None:
-    """What ``read`` opens, or None if its path does not exist; any other failure is raised."""
-    try:
-        return read()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def _read_buckets(spark: SparkSession, table: str, buckets: list) -> DataFrame | None:
     """Rows of the given bucket folders of ``table`` that exist, or None if there are none."""
-    rows = _existing(lambda: spark.read.option("basePath", table).parquet(f"{table}/bucket=*"))
+    rows = existing(lambda: spark.read.option("basePath", table).parquet(f"{table}/bucket=*"))
     return None if rows is None else rows.where(F.col("bucket").isin(buckets))
 
 

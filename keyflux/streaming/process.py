@@ -5,12 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflux.operators.ingest import PARSED_LINES_CTE, as_records, as_rejects, parse_lines
+from keyflux.session import existing
 from keyflux.sinks.text import console_preview
 
 
@@ -66,7 +66,9 @@ def fresh_run(spark: SparkSession, location: str) -> str:
     earlier runs stay on storage until whoever owns the location removes them.
     """
     name = f"run-{uuid.uuid4().hex}"
-    started = spark.range(1).select(F.lit(_runs(spark, location) + 1).alias("number"), F.lit(name).alias("name"))
+    earlier = existing(lambda: spark.read.parquet(f"{location}/runs"))
+    number = 1 + (earlier.count() if earlier else 0)
+    started = spark.range(1).select(F.lit(number).alias("number"), F.lit(name).alias("name"))
     started.coalesce(1).write.mode("append").parquet(f"{location}/runs")
     return f"{location}/{name}"
 
@@ -76,15 +78,6 @@ def current_run(spark: SparkSession, location: str) -> str:
     return f"{location}/{spark.read.parquet(f'{location}/runs').agg(F.max_by('name', 'number')).collect()[0][0]}"
 
 
-def _runs(spark: SparkSession, location: str) -> int:
-    try:
-        return spark.read.parquet(f"{location}/runs").count()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0
-
-
 def feed_inventory(records: DataFrame) -> DataFrame:
     """Records of every feed and key, with the first and last arrival; a process for :func:`start_process`."""
     return records.groupBy("feed_id", "key").agg(
