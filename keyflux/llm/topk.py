@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from keyflux.session import cut_lineage
+from keyflux.session import cut_lineage, run_folder
 
 #: Queries sent to the shards at once; more are searched in further passes.
 QUERY_BLOCK = 4096
+FOUND = "query_id long, rank int, vec_id long, score long"
 #: Terms probed at once before rows out of reach are dropped.
 PROBE_TERMS = 8
 #: Doubles hold every integer up to this one.
@@ -41,46 +42,48 @@ def search(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     that share a ``vec_id`` the one with the smallest terms counts; missing trailing terms
     count as 0. Scores must fit a long.
     """
+    spark = vectors.sparkSession
     rows = vectors.where("vec_id is not null and terms is not null").groupBy("vec_id").agg(F.min("terms").alias("terms"))
     rows = cut_lineage(rows)
     queries = rows.where(is_query)
     blocks = -(-queries.count() // QUERY_BLOCK)
-    found = [
-        _search_block(rows, queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).collect(), k)
-        for block in range(blocks)
-    ]
-    if not found:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    merged = found[0]
-    for more in found[1:]:
-        merged = merged.unionAll(more)
+    folder = run_folder(spark, "nearest")
     best = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        merged.withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    # One block after another, so that the driver and the tasks never hold more than one.
+    for block in range(blocks):
+        asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).collect()
+        ranked = _search_block(rows, asked, k).withColumn("rank", F.row_number().over(best))
+        ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(folder)
+    if not blocks:
+        return spark.createDataFrame([], FOUND)
+    return spark.read.schema(FOUND).parquet(folder)
 
 
 def _search_block(rows: DataFrame, queries: list, k: int) -> DataFrame:
+    """The ``k`` best rows of every task for every query, as ``query_id, vec_id, score``."""
     ids = np.array([row.vec_id for row in queries], np.int64)
     wanted = _matrix([row.terms for row in queries])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(0, np.int64)
+        held = [(none, none)] * len(ids)
         for batch in batches:
             shard, shard_ids = _matrix(batch.column(1).to_pylist()), batch.column(0).to_numpy()
             if not len(shard_ids):
                 continue
             shard, asked = comparable(shard, wanted)
-            hits = [best_rows(shard_ids, shard, query, own, k) for own, query in zip(ids, asked, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.repeat(ids, [len(found) for found, _ in hits])),
-                    pa.array(np.concatenate([found for found, _ in hits])),
-                    pa.array([int(score) for _, scores in hits for score in scores], pa.int64()),
-                ],
-                ["query_id", "vec_id", "score"],
-            )
+            for at, (own, query) in enumerate(zip(ids, asked, strict=True)):
+                found, scores = held[at]
+                # Later shards have to beat what earlier ones gave.
+                least = scores[-1] if len(scores) == k else -np.inf
+                more, gained = best_rows(shard_ids, shard, query, own, k, least)
+                found, scores = np.append(found, more), np.append(scores, gained.astype(np.int64))
+                order = np.lexsort((found, -scores))[:k]
+                held[at] = found[order], scores[order]
+        if held:
+            found, scores = zip(*held, strict=True)
+            columns = [np.repeat(ids, [len(part) for part in found]), np.concatenate(found), np.concatenate(scores)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["query_id", "vec_id", "score"])
 
     return rows.mapInArrow(run, "query_id long, vec_id long, score long")
 
@@ -99,16 +102,21 @@ def comparable(shard: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.n
     return shard.astype(kind), queries.astype(kind)
 
 
-def best_rows(ids: np.ndarray, shard: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best rows of one shard for one query, without the row ``own``."""
+def best_rows(
+    ids: np.ndarray, shard: np.ndarray, query: np.ndarray, own: int, k: int, least: float = -np.inf
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the ``k`` best rows of one shard for one query, without the row ``own``.
+
+    Rows that score under ``least`` may be left out.
+    """
     width = len(query)
     ends = np.stack([shard.max(axis=0), shard.min(axis=0)]) * query
     upper, spread = ends.max(axis=0), ends.max(axis=0) - ends.min(axis=0)
     order = np.argsort(-spread, kind="stable")
     others = np.flatnonzero(ids != own)
-    # A first threshold from a few rows; it only rises from here.
-    first = shard[others[: 64 * k]] @ query
-    least = np.sort(first)[-k] if len(first) >= k else -np.inf
+    if least == -np.inf and len(others) >= k:
+        # A first threshold from a few rows.
+        least = np.sort(shard[others[: 64 * k]] @ query)[-k]
     # Non-essential terms: the longest tail that cannot carry a row from the bottom to the threshold.
     tail = np.cumsum(spread[order][::-1])[::-1]
     essential = int(np.count_nonzero(tail >= least - ends.min(axis=0).sum())) if width else 0

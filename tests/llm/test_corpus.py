@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 DOCS = "doc_id long, text string, label string"
 
 
-def test_top_k_matches_all_scores(spark):
+def test_top_k_matches_all_scores(spark, monkeypatch):
     draw = np.random.default_rng(3)
     vectors = [(i, draw.normal(size=12).tolist()) for i in range(300)]
     vectors += [(300, vectors[10][1]), (301, None), (302, [float("nan")] * 12), (303, [None] * 12)]
@@ -25,6 +25,20 @@ def test_top_k_matches_all_scores(spark):
         expected |= {(query, rank + 1, int(i), int(scores[i])) for rank, i in enumerate(best)}
     assert {tuple(row) for row in found} == expected
     assert topk.search(terms.limit(0), F.lit(True), 5).count() == 0
+    # Small blocks of queries and small shards in each task; scores beyond exact doubles in some of them.
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    try:
+        assert {tuple(row) for row in topk.search(terms.coalesce(1), F.col("vec_id") % 50 == 0, 5).collect()} == expected
+        big = [(i, [draw.integers(-(1 << 29), 1 << 29).item() >> (20 * (i % 2)) for _ in range(4)]) for i in range(90)]
+        found = topk.search(spark.createDataFrame(big, "vec_id long, terms array<long>"), F.col("vec_id") < 7, 4).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = set()
+    for query, own in big[:7]:
+        scores = sorted((-sum(a * b for a, b in zip(own, terms, strict=True)), i) for i, terms in big if i != query)
+        expected |= {(query, rank, i, -score) for rank, (score, i) in enumerate(scores[:4], 1)}
+    assert {tuple(row) for row in found} == expected
 
 
 def test_personal_data_and_revealing_words(spark):
