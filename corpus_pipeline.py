@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflux.llm import decontamination, mixing, sharding, simhash, toxicity
-from keyflux.llm.queries import QUALITY_MIX, SHARDS, documents
+from keyflux.llm.queries import QUALITY_MIX, SHARDS, documents, quality_labels
 from keyflux.llm.tables import written
 from keyflux.session import run_folder
 
@@ -34,8 +34,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thinned out to the target shares of well and badly written text."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    return without(docs, mixing.mix(docs, labels, QUALITY_MIX).where("not kept"))
+    return without(docs, mixing.mix(docs, quality_labels(spark, sf_dir), QUALITY_MIX).where("not kept"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ features of the sample reach the fit, and only their weights are sent to the sco
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +26,13 @@ FEATURES = 1024
 LEAST_RATIO = 12.0
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``text, label`` of at most ``rows`` documents with a known ``label`` (0 or 1) in ``labels``.
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, known: Sequence = (0, 1)) -> DataFrame:
+    """``text, label`` of at most ``rows`` documents whose ``label`` in ``labels`` is one of the ``known`` ones.
 
     Written once: every step of a fit reads the sample, not the corpus.
     """
-    known = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", "label")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(*known)).select("doc_id", "label")
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     # At most ``rows`` narrow rows, so the texts never shuffle.
     return written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"), "labelled_sample")
 

@@ -84,10 +84,15 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def quality_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``doc_id, label`` with the domains of :data:`QUALITY_MIX`."""
+    label = F.when(F.col("quality") == 1, "high").when(F.col("quality") == 0, "low")
+    return spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", label.alias("label"))
+
+
 def quality_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sampling rates of all documents for a mix of 95 % well-written text."""
-    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    return mixing.mix(documents(spark, base_dir), labels, QUALITY_MIX)
+    return mixing.mix(documents(spark, base_dir), quality_labels(spark, base_dir), QUALITY_MIX)
 
 
 def tokens_per_line(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from keyflux.llm import decontamination, linear, mixing, privacy, queries, sharding, tokens, topk, toxicity
 from pyspark.sql import functions as F
 
@@ -145,11 +146,39 @@ def test_rates_bring_domains_to_their_targets(spark):
     draw = random.Random(5)
     rows = [(i, draw.randint(0, 500), p := draw.random(), 1 - p) for i in range(2000)]
     rated = mixing.fit_rates(spark.createDataFrame(rows, "doc_id long, tokens long, low double, high double"), {"low": 0.3, "high": 0.7})
-    kept = rated.agg(*(F.sum(F.col(name) * F.col("tokens") * F.col("rate")).alias(name) for name in mixing.DOMAINS)).collect()[0]
+    kept = rated.agg(*(F.sum(F.col(name) * F.col("tokens") * F.col("rate")).alias(name) for name in ("low", "high"))).collect()[0]
     assert abs(kept.high / (kept.high + kept.low) - 0.7) < 0.002
     assert rated.where("rate < 0 or rate > 1").count() == 0
 
 
+def test_mix_of_three_sources(spark):
+    draw = random.Random(6)
+    # Made-up texts of three sources with words of their own, one source far larger than its target.
+    words = {"news.web": ["minister", "vote"], "code": ["return", "import"], "tales": ["dragon", "castle"]}
+    sources = [name for name, times in (("news.web", 600), ("code", 200), ("tales", 100)) for _ in range(times)]
+    rows = [(i, " ".join(draw.choices([*words[name], "the", "a"], k=20)), name) for i, name in enumerate(sources)]
+    rows += [(900, None, "code"), (901, "", None), (902, "unknown " * 9, "elsewhere")]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels, targets = docs.where("doc_id % 2 = 0 or doc_id >= 900").select("doc_id", "label"), {"news.web": 0.4, "code": 0.3, "tales": 0.3}
+    mixed = mixing.mix(docs, labels, targets, features=lambda text: set(text.split()))
+    found = mixed.collect()
+    assert len(found) == len(rows) and all(abs(row["news.web"] + row.code + row.tales - 1) < 1e-9 for row in found)
+    right = sum(max(targets, key=lambda name: row[name]) == sources[row.doc_id] for row in found if row.doc_id < 900)
+    assert right > 890
+    for row in mixing.reached(mixed, targets).collect():
+        assert abs(row.share - row.target) < 0.002, row
+    assert mixing.mix(docs.limit(0), labels, targets).count() == 0
+    same = mixing.mix(docs, labels.limit(0), {"code": 0.5, "tales": 0.5}).collect()
+    assert all(row.code == row.tales == 0.5 and row.kept for row in same)
+
+
+def test_missed_targets_are_told(spark):
+    members = spark.createDataFrame([(1, 100, 0.9, 0.1), (2, 100, 0.8, 0.2)], "doc_id long, tokens long, low double, high double")
+    with pytest.warns(UserWarning, match="misses its targets"):
+        rated = mixing.fit_rates(members, {"low": 0.1, "high": 0.9}, max_steps=1)
+    assert {row.domain: row.share > row.target for row in mixing.reached(rated, {"low": 0.1, "high": 0.9}).collect()} == {"low": True, "high": False}
+
+
 def test_tokens_of_sections_add_up_to_the_whole(spark):
     texts = ["one two\nthree\n\n  four", "", "\n", None, "é😀\nx" * 5]
     docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], DOCS)
