@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyflux.session import cut_lineage
 
 
-def smallest_reachable(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def smallest_reachable(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (two long columns ``a``, ``b``).
 
     The component is the smallest node reachable, the node itself included. Each round
@@ -21,7 +21,7 @@ def smallest_reachable(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     spark = links.sparkSession
     edges = cut_lineage(_directed(links.select("a", "b")))
     mark = _fingerprint(edges)
-    for _ in range(max_rounds):
+    while True:
         if mark[0] == 0:
             return spark.createDataFrame([], "node long, component long")
         both = edges.unionAll(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
@@ -36,7 +36,6 @@ def smallest_reachable(links: DataFrame, max_rounds: int = 100) -> DataFrame:
         if mark == before:
             members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
             return members.unionAll(members.select("component", "component").distinct())
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def _directed(links: DataFrame) -> DataFrame:

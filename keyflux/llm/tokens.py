@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters encoded at once. Longer texts are cut after a line, or at this length within one.
+#: Characters encoded at once. Longer texts are cut at the next place where ``SPLIT`` always ends a match.
 PIECE = 1 << 20
+WORD_END = re.compile(r"\w(?=[ \n])")
+#: ``SPLIT`` looks ahead after blanks, for which a run of a million is too much. These characters are its ``\s``.
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{65536,}")
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -28,13 +32,13 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def encoder(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+def encoder(ranks: bytes, split: str = SPLIT) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoding of a rank file, and the length in bytes of each token."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     lengths = np.zeros(max(table.values()) + 1, np.int64)
     for token, rank in table.items():
         lengths[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}), lengths
+    return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=table, special_tokens={}), lengths
 
 
 def line_lengths(text: Column) -> Column:
@@ -42,12 +46,23 @@ def line_lengths(text: Column) -> Column:
     return F.transform(F.split(text, r"(?<=\n)", -1), lambda line: F.octet_length(line).cast("long"))
 
 
-def pieces(text: str) -> Iterator[str]:
+def pieces(text: str) -> Iterator[tuple[str, bool]]:
+    """``text`` in parts that have the same tokens as the whole, and whether each is a long run of blanks."""
     start = 0
-    while len(text) - start > PIECE:
-        cut = text.rfind("\n", start, start + PIECE) + 1 or start + PIECE
-        yield text[start:cut]
-        start = cut
+    for run in LONG_BLANKS.finditer(text):
+        # The last blank before a word belongs to the word's match.
+        end = run.end() - (run.end() < len(text))
+        yield from ((part, False) for part in _short(text[start : run.start()]))
+        yield text[run.start() : end], True
+        start = end
+    yield from ((part, False) for part in _short(text[start:]))
+
+
+def _short(text: str) -> Iterator[str]:
+    start = 0
+    while end := WORD_END.search(text, start + PIECE):
+        yield text[start : end.end()]
+        start = end.end()
     yield text[start:]
 
 
@@ -64,10 +79,12 @@ def count_by_section(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, lengths = encoder(ranks.value)
+        blanks, _ = encoder(ranks.value, r"\s+")
         for batch in batches:
             found = []
             for text, sections in zip(batch.column(1), batch.column(2), strict=True):
-                tokens = [np.array(encoding.encode_ordinary(piece), np.int64) for piece in pieces(text.as_py())]
+                parts = pieces(text.as_py())
+                tokens = [np.array((blanks if blank else encoding).encode_ordinary(part), np.int64) for part, blank in parts]
                 sizes = lengths[np.concatenate(tokens)]
                 borders = np.cumsum(sections.values.to_numpy(zero_copy_only=False))
                 inside = np.searchsorted(borders, np.cumsum(sizes) - sizes, side="right")

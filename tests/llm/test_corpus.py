@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -236,3 +237,25 @@ def test_shards_are_even_and_a_new_one_takes_only_what_moves(spark, scratch_dir)
     before = {row.doc_id: row.shard for row in placed}
     moved = [row for row in grown.collect() if row.shard != before[row.doc_id]]
     assert moved and sum(row.shard == 4 for row in moved) > 0.9 * len(moved)
+
+
+def test_millions_of_blanks(spark):
+    docs = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b", "x")], DOCS).withColumn("sections", tokens.line_lengths(F.col("text")))
+    (row,) = tokens.count_by_section(docs, tokens.vocabulary_path()).collect()
+    assert row.n_bytes == 2_000_002 and 2 < row.n_tokens < 2_000_002
+
+
+def test_long_texts_are_cut_between_tokens(monkeypatch):
+    with open(tokens.vocabulary_path(), "rb") as file:
+        ranks = file.read()
+    encoding, blanks = (tokens.encoder(ranks, split)[0] for split in (tokens.SPLIT, r"\s+"))
+    monkeypatch.setattr(tokens, "LONG_BLANKS", re.compile(tokens.LONG_BLANKS.pattern.replace("65536", "3")))
+    draw = random.Random(4)
+    parts = ["word", "don't", "'s", " ", "  ", "\n", "\n  ", "\t", "12", "...", "é", "漢字", "😀", "\x1c", "\u00a0", "_", "a\r\n"]
+    for size in (1, 3, 17):
+        monkeypatch.setattr(tokens, "PIECE", size)
+        for _ in range(300):
+            text = "".join(draw.choices(parts, k=draw.randint(0, 40)))
+            pieces = tokens.pieces(text)
+            cut = [token for part, blank in pieces for token in (blanks if blank else encoding).encode_ordinary(part)]
+            assert cut == encoding.encode_ordinary(text), text
