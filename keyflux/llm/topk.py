@@ -72,11 +72,12 @@ def _search_block(rows: DataFrame, queries: list, k: int) -> DataFrame:
             if not len(shard_ids):
                 continue
             shard, asked = comparable(shard, wanted)
+            postings, bounds = np.ascontiguousarray(shard.T), np.stack([shard.max(axis=0), shard.min(axis=0)])
             for at, (own, query) in enumerate(zip(ids, asked, strict=True)):
                 found, scores = held[at]
                 # Later shards have to beat what earlier ones gave.
                 least = scores[-1] if len(scores) == k else -np.inf
-                more, gained = best_rows(shard_ids, shard, query, own, k, least)
+                more, gained = best_rows(shard_ids, postings, bounds, query, own, k, least)
                 found, scores = np.append(found, more), np.append(scores, gained.astype(np.int64))
                 order = np.lexsort((found, -scores))[:k]
                 held[at] = found[order], scores[order]
@@ -103,28 +104,33 @@ def comparable(shard: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def best_rows(
-    ids: np.ndarray, shard: np.ndarray, query: np.ndarray, own: int, k: int, least: float = -np.inf
+    ids: np.ndarray, postings: np.ndarray, bounds: np.ndarray, query: np.ndarray, own: int, k: int, least: float = -np.inf
 ) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the ``k`` best rows of one shard for one query, without the row ``own``.
 
-    Rows that score under ``least`` may be left out.
+    ``postings`` has a line per term, and ``bounds`` each term's largest and smallest value.
+    Rows that score under ``least`` are left out.
     """
     width = len(query)
-    ends = np.stack([shard.max(axis=0), shard.min(axis=0)]) * query
-    upper, spread = ends.max(axis=0), ends.max(axis=0) - ends.min(axis=0)
-    order = np.argsort(-spread, kind="stable")
-    others = np.flatnonzero(ids != own)
-    if least == -np.inf and len(others) >= k:
+    ends = bounds * query
+    upper, lower = ends.max(axis=0), ends.min(axis=0)
+    order = np.argsort(lower - upper, kind="stable")
+    if least == -np.inf:
         # A first threshold from a few rows.
-        least = np.sort(shard[others[: 64 * k]] @ query)[-k]
+        first = (query @ postings[:, : 64 * k])[ids[: 64 * k] != own]
+        least = np.sort(first)[-k] if len(first) >= k else least
     # Non-essential terms: the longest tail that cannot carry a row from the bottom to the threshold.
-    tail = np.cumsum(spread[order][::-1])[::-1]
-    essential = int(np.count_nonzero(tail >= least - ends.min(axis=0).sum())) if width else 0
-    rows, terms = others, order[:essential]
-    scores = shard[:, terms][rows] @ query[terms]
+    tail = np.cumsum((upper - lower)[order][::-1])[::-1]
+    essential = int(np.count_nonzero(tail >= least - lower.sum())) if width else 0
+    scores = query[order[:essential]] @ postings[order[:essential]]
+    rows = np.flatnonzero((scores + upper[order[essential:]].sum() >= least) & (ids != own))
+    scores = scores[rows]
     for start in range(essential, width, PROBE_TERMS):
-        alive = scores + upper[order[start:]].sum() >= least
-        rows, terms = rows[alive], order[start : start + PROBE_TERMS]
-        scores = scores[alive] + shard[np.ix_(rows, terms)] @ query[terms]
+        terms, rest = order[start : start + PROBE_TERMS], order[start + PROBE_TERMS :]
+        # Picking rows out of the postings costs more than their products, unless few rows are left.
+        few = len(rows) * PROBE_TERMS < len(ids)
+        scores = scores + (query[terms] @ postings[np.ix_(terms, rows)] if few else (query[terms] @ postings[terms])[rows])
+        alive = scores + upper[rest].sum() >= least
+        rows, scores = rows[alive], scores[alive]
     best = np.lexsort((ids[rows], -scores))[:k]
     return ids[rows[best]], scores[best]
