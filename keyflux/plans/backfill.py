@@ -2,7 +2,7 @@
 
 A day is redone in a folder of its own beside the job's output. When all its files are
 written, an entry in ``redone`` makes them the day's results, in place of the earlier ones;
-a run that stops before that changes nothing. Other days are neither read nor written, and
+a run that stops before that changes nothing. The results of other days are not touched, and
 superseded files stay on storage until whoever owns the output removes them.
 """
 
