@@ -106,11 +106,12 @@ def lateness_choice(lines: DataFrame, max_loss_ppm: Sequence[int] = (0, 100, 100
     choices = ranged.withColumn("_within", F.coalesce(F.sum("n").over(later), F.lit(0))).join(totals, "_range")
     choices = choices.select("lateness_us", (F.col("_later") + F.col("_within")).alias("lost"))
 
-    count = lines.select("line_id").distinct().count()
+    # As an int, the count times the share would overflow from a few hundred thousand lines on.
+    count = F.lit(lines.select("line_id").distinct().count()).cast("bigint")
     allowed = F.explode(F.array(*map(F.lit, max_loss_ppm))).alias("max_loss_ppm")
-    fitting = choices.select("*", allowed).where(F.col("lost") * 1_000_000 <= F.lit(count) * F.col("max_loss_ppm"))
+    fitting = choices.select("*", allowed).where(F.col("lost") * 1_000_000 <= count * F.col("max_loss_ppm"))
     return fitting.groupBy("max_loss_ppm").agg(
-        F.lit(count).cast("bigint").alias("lines"), F.min("lateness_us").alias("lateness_us"), F.max("lost").alias("lost")
+        count.alias("lines"), F.min("lateness_us").alias("lateness_us"), F.max("lost").alias("lost")
     )
 
 

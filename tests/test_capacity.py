@@ -44,6 +44,12 @@ def test_lateness_choice_by_hand(spark):
     assert {tuple(row)[1:] for row in lateness_choice(feed(spark, rows).limit(0)).collect()} == {(0, 0, 0)}
 
 
+def test_lateness_choice_counts_beyond_an_int(spark):
+    # Made-up feed: its lines times the allowed share are more than an int can hold.
+    lines = feed(spark, [(i, "x", i, None) for i in range(3000)])
+    assert [tuple(row) for row in lateness_choice(lines, (1_000_000,)).collect()] == [(1_000_000, 3000, 0, 0)]
+
+
 def test_generated_feed_is_repeatable_and_parses(spark):
     size = BLOCK + 5
     cycles = spark.createDataFrame([(1, 1, size), (2, 1, 0), (3, 2, -4), (4, 2, 3)], "cycle_id bigint, feed_id bigint, declared_lines int")
