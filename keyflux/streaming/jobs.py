@@ -76,13 +76,19 @@ class StreamPaths:
     text = property(lambda self: self._p("text"))
 
 
+#: Bytes of files that one batch takes. Every batch has a fixed cost, and writes the hours it touches anew.
+BATCH_BYTES = 1 << 30
+
+
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as an unbounded stream of Parquet files (fixed schema), oldest files first.
 
     ``path`` is a folder that new files land in. A single local file is streamed by
-    watching its folder with a file-name filter.
+    watching its folder with a file-name filter. A batch takes files up to ``BATCH_BYTES``,
+    however many those are, unless their number is given.
     """
-    options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    options = dict([limit])
     if os.path.isfile(path):
         options["pathGlobFilter"] = os.path.basename(path)
         path = os.path.dirname(path)

@@ -21,7 +21,7 @@ from keyflux.streaming import process as sp
 
 
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sj.read_line_stream(spark, tables.table_path(base_dir, "feed_lines"), max_files_per_trigger=1)
+    return sj.read_line_stream(spark, tables.table_path(base_dir, "feed_lines"))
 
 
 def count_job_stream(spark: SparkSession, base_dir: str) -> DataFrame:

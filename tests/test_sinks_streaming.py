@@ -1,6 +1,7 @@
 """Sink round trips, replacement, idempotent fan-out, and streams against batch."""
 
 import os
+from pathlib import Path
 
 from helpers import feed, shipped_rules
 import pytest
@@ -13,8 +14,11 @@ from keyflux.operators.ingest import parse_records
 from keyflux.operators.metrics import stream_summary
 from keyflux.plans import jobs
 from keyflux.plans.queries import read_back_count_lines
+from keyflux.session import checkpoint_root
 from keyflux.sinks.text import fan_out, read_bucketed_text
+from keyflux.sources.tables import HOURLY_TOTALS_SCHEMA
 from keyflux.streaming import jobs as sj
+from keyflux.streaming import queries as sq
 from keyflux.streaming import totals
 
 # Made-up feed over two hours, with late rows and a key containing '-'.
@@ -218,3 +222,17 @@ def test_missing_metrics_version_is_an_error(spark, scratch_dir):
     stats = spark.createDataFrame([], "key string, n long, lat_sum long, lat_min long, lat_max long")
     with pytest.raises(AnalysisException):
         totals.add_batch(spark, stats, f"{scratch_dir}/keys", f"{scratch_dir}/totals", batch_id=1)
+
+
+# Made-up feed in several small files, as a feed leaves them.
+@pytest.mark.parametrize("name", [
+    "count_job_stream",
+])
+def test_small_files_share_a_batch(spark, scratch_dir, name):
+    feed(spark, ROWS).repartition(4).write.parquet(f"{scratch_dir}/feed_lines.parquet")
+    shipped_rules(spark).write.parquet(f"{scratch_dir}/route_rules.parquet")
+    spark.createDataFrame([], HOURLY_TOTALS_SCHEMA).write.parquet(f"{scratch_dir}/hourly_totals.parquet")
+    assert getattr(sq, name)(spark, scratch_dir).count() > 0
+    runs = Path(checkpoint_root(spark).removeprefix("file:"), "keyflux", name)
+    batches = {path.name for path in runs.glob("**/_checkpoint/**/sources/0/[0-9]*")}
+    assert batches == {"0"}
