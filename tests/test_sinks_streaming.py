@@ -233,6 +233,7 @@ def test_missing_metrics_version_is_an_error(spark, scratch_dir):
     "stream_window_count",
     "live_processing_time_count",
     "fresh_stream_run",
+    "stream_late_drop_count",
 ])
 def test_small_files_share_a_batch(spark, scratch_dir, name):
     feed(spark, ROWS).repartition(4).write.parquet(f"{scratch_dir}/feed_lines.parquet")
