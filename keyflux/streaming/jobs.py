@@ -288,13 +288,12 @@ def start_ingest_job(spark: SparkSession, lines: DataFrame, output_dir: str, tri
     paths = StreamPaths(output_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            parsed = parse_lines(batch)
-            _overwrite(as_records(parsed), f"{paths.records}/batch_id={batch_id}")
-            _overwrite(as_rejects(parsed), f"{paths.rejects}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        # Parsed once and written, as a batch can be larger than the memory for caches.
+        written = f"{paths.parsed}/batch_id={batch_id}"
+        _overwrite(parse_lines(batch), written)
+        parsed = batch.sparkSession.read.parquet(written)
+        _overwrite(as_records(parsed), f"{paths.records}/batch_id={batch_id}")
+        _overwrite(as_rejects(parsed), f"{paths.rejects}/batch_id={batch_id}")
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
