@@ -236,6 +236,7 @@ def test_missing_metrics_version_is_an_error(spark, scratch_dir):
     "stream_late_drop_count",
     "custom_process_stream",
     "stream_ingest_job",
+    "stream_running_metrics",
 ])
 def test_small_files_share_a_batch(spark, scratch_dir, name):
     feed(spark, ROWS).repartition(4).write.parquet(f"{scratch_dir}/feed_lines.parquet")
