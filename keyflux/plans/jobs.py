@@ -244,7 +244,8 @@ def run_split_merge_job(
 def run_ingest_job(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFrame:
     """Write the typed records table and the rejects table; return the records table.
 
-    Both come from one write, partitioned by outcome, so each line is read and parsed once.
+    Both come from one table of parsed lines, so each line is read and parsed once. That table has
+    no folders by outcome, for which every task would sort all its lines.
     """
     paths = JobPaths(output_dir)
     parsed = parse_lines(lines)
@@ -256,10 +257,12 @@ def run_ingest_job(spark: SparkSession, lines: DataFrame, output_dir: str) -> Da
         "reason",
         (~ok).alias("rejected"),
     )
-    typed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rejected").parquet(paths.parsed)
+    typed.write.mode("overwrite").parquet(paths.parsed)
     written = spark.read.schema(typed.schema).parquet(paths.parsed)
     written.where("rejected").select(*REJECT_COLUMNS).write.mode("overwrite").parquet(paths.rejects)
-    return written.where("not rejected").select(*RECORD_COLUMNS)
+    records = written.where("not rejected").select(*RECORD_COLUMNS)
+    records.write.mode("overwrite").parquet(paths.records)
+    return spark.read.schema(records.schema).parquet(paths.records)
 
 
 def read_metrics(spark: SparkSession, output_dir: str) -> DataFrame:

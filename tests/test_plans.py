@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import os
 import re
 
 from oracle import data_dir
@@ -78,3 +79,12 @@ def test_jobs_read_and_parse_the_feed_once(spark, scratch_dir, monkeypatch):
     jobs.run_split_merge_job(spark, lines, rules, f"{scratch_dir}/merge")
     jobs.run_ingest_job(spark, lines, f"{scratch_dir}/ingest")
     assert len(reads) == 3
+
+
+def test_ingest_writes_records_without_sorting_them_into_folders(spark, scratch_dir):
+    lines = tables.feed_lines(spark, data_dir("sf0.001"))
+    records = jobs.run_ingest_job(spark, lines, scratch_dir)
+    paths = jobs.JobPaths(scratch_dir)
+    assert not [name for name in os.listdir(paths.parsed) if "=" in name]
+    assert spark.read.parquet(paths.records).count() == records.count() == parse_records(lines).count()
+    assert spark.read.parquet(paths.rejects).count() == parse_rejects(lines).count()
