@@ -61,8 +61,9 @@ def run_text_ingest(spark: SparkSession, path: str, output_dir: str) -> DataFram
     Lines that do not parse have a ``reason`` and go to ``rejects/`` too. An empty line counts
     as a line. File names must be unique.
     """
-    parsed = parse_lines(placed_lines(spark, path)).withColumn("rejected", F.col("reason").isNotNull())
-    parsed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rejected").parquet(f"{output_dir}/lines")
+    parsed = parse_lines(placed_lines(spark, path))
+    # Folders by outcome would make every task sort all its lines.
+    parsed.write.mode("overwrite").parquet(f"{output_dir}/lines")
     ok = F.col("reason").isNull()
     lines = numbered(spark.read.schema(parsed.schema).parquet(f"{output_dir}/lines")).select(
         "file_name", "line_no", "line_offset", "value", F.when(ok, F.col("id")).alias("id"), F.when(ok, F.col("key")).alias("key"), "reason"

@@ -43,6 +43,8 @@ def test_numbers_do_not_depend_on_blocks(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/job-128m/rejects").count() == 2
     blocks = spark.read.parquet(f"{scratch_dir}/job-4096/lines").where("file_name = 'b.txt'").select("block").distinct()
     assert blocks.count() > 10
+    # Folders by outcome would cost every task a sort of its lines.
+    assert not [name for name in os.listdir(f"{scratch_dir}/job-128m/lines") if "=" in name]
 
 
 def test_reports_and_metrics_work_on_text_files(spark, scratch_dir):
