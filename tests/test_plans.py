@@ -81,6 +81,12 @@ def test_jobs_read_and_parse_the_feed_once(spark, scratch_dir, monkeypatch):
     assert len(reads) == 3
 
 
+def test_only_lines_with_outer_commas_pay_for_a_regular_expression(spark):
+    text = plan(parse_lines(tables.feed_lines(spark, data_dir("sf0.001"))))
+    assert "THEN regexp_replace" in text
+    assert not re.search(r"(?<!THEN )regexp_replace", text)
+
+
 def test_ingest_writes_records_without_sorting_them_into_folders(spark, scratch_dir):
     lines = tables.feed_lines(spark, data_dir("sf0.001"))
     records = jobs.run_ingest_job(spark, lines, scratch_dir)
