@@ -164,26 +164,32 @@ def feed_arrival_rate(lines: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def _ids_per_cycle(lines: DataFrame) -> DataFrame:
-    """``(cycle_id, id, n)``: parsed ids per cycle with their number of records; ``id`` null holds rejects."""
-    parsed = parse_lines(lines)
-    ok = F.col("reason").isNull()
-    return parsed.groupBy("cycle_id", F.when(ok, F.col("id")).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    """``(cycle_id, word, ids, n)``: the parsed ids of a cycle, 64 neighbouring ones to a row, and their number of records.
+
+    Bit ``b`` of ``ids`` stands for the id ``64 * word + b``. Rejected lines have a null ``word``.
+    """
+    id_ = F.when(F.col("reason").isNull(), F.col("id"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), id_.bitwiseAND(63))
+    return parse_lines(lines).groupBy("cycle_id", F.shiftright(id_, 6).alias("word")).agg(
+        F.bit_or(bit).alias("ids"), F.count(F.lit(1)).alias("n")
+    )
 
 
 def cycle_completeness_check(lines: DataFrame, cycles: DataFrame) -> DataFrame:
     """Did every announced id arrive, once, and did the cycle close?"""
-    per_id = _ids_per_cycle(lines)
     declared = cycles.select("cycle_id", "declared_lines")
-    joined = join_small(per_id, declared, "cycle_id", "inner")
-    has_id = F.col("id").isNotNull()
-    in_range = has_id & (F.col("id") >= 0) & (F.col("id") < F.col("declared_lines"))
-    per_cycle = joined.groupBy("cycle_id").agg(
-        F.count(F.when(in_range, F.lit(1))).alias("delivered"),
-        F.count(F.when(has_id & ~in_range, F.lit(1))).alias("out_of_range"),
-        (F.coalesce(F.sum(F.when(has_id, F.col("n"))), F.lit(0)) - F.count(F.when(has_id, F.lit(1)))).alias(
-            "repeated"
-        ),
-        F.coalesce(F.sum(F.when(~has_id, F.col("n"))), F.lit(0)).alias("rejected"),
+    joined = join_small(_ids_per_cycle(lines), declared, "cycle_id", "inner")
+    # How many ids of the row, counted from its first, were announced.
+    announced = F.when(F.col("word") >= 0, F.col("declared_lines") - F.col("word").cast("bigint") * 64).otherwise(0)
+    low_bits = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("bigint"), F.greatest(announced, F.lit(0)).cast("int")))
+    in_range = F.when(announced >= 64, F.col("ids")).otherwise(F.col("ids").bitwiseAND(low_bits))
+    per_cycle = joined.select(
+        "cycle_id", "word", "n", F.bit_count("ids").alias("_ids"), F.bit_count(in_range).alias("_in_range")
+    ).groupBy("cycle_id").agg(
+        F.sum("_in_range").alias("delivered"),
+        F.sum(F.col("_ids") - F.col("_in_range")).alias("out_of_range"),
+        F.sum(F.when(F.col("word").isNotNull(), F.col("n") - F.col("_ids"))).alias("repeated"),
+        F.sum(F.when(F.col("word").isNull(), F.col("n"))).alias("rejected"),
     )
     out = cycles.join(per_cycle, "cycle_id", "left").fillna(0, ["delivered", "out_of_range", "repeated", "rejected"])
     missing = F.col("declared_lines").cast("bigint") - F.col("delivered")
@@ -208,7 +214,9 @@ def cycle_completeness_check(lines: DataFrame, cycles: DataFrame) -> DataFrame:
 def cycle_id_gaps(lines: DataFrame, cycles: DataFrame, bucket_ids: int = 4096) -> DataFrame:
     """Maximal runs of announced ids (0..declared_lines-1) that never arrived, per cycle."""
     declared = cycles.select("cycle_id", "feed_id", "declared_lines")
-    per_id = _ids_per_cycle(lines).where(F.col("id").isNotNull())
+    bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("ids", bit) == 1)
+    per_id = _ids_per_cycle(lines).select("cycle_id", "word", F.explode(bits).alias("_bit"))
+    per_id = per_id.select("cycle_id", (F.col("word") * 64 + F.col("_bit")).alias("id"))
     present = join_small(per_id, declared.select("cycle_id", "declared_lines"), "cycle_id", "inner").where(
         (F.col("id") >= 0) & (F.col("id") < F.col("declared_lines"))
     ).select("cycle_id", F.col("id").cast("bigint").alias("id"), floor_div(F.col("id").cast("bigint"), bucket_ids).alias("_b"))

@@ -118,3 +118,13 @@ def test_estimates_run_on_odd_tables(spark):
     assert quantiles.agg(F.sum("n")).collect()[0][0] == record_latency(records).count()
     hitters = sketches.heavy_hitter_keys(records).collect()
     assert all(h["est_cnt"] <= h["hour_records"] for h in hitters)
+
+
+def test_neighbouring_ids_of_a_cycle_share_a_row(spark):
+    # Made-up cycle of 255 announced ids, with one repeated, two not announced and one line that does not parse.
+    ids = [*range(255), 7, 255, -1]
+    lines = feed(spark, [(i, f"[{id_}, USA]", 0, None) for i, id_ in enumerate(ids)] + [(999, "bad", 0, None)])
+    assert delivery._ids_per_cycle(lines).count() == 6
+    cycles = spark.createDataFrame([(1, 1, None, None, 255)], FEED_CYCLES_SCHEMA)
+    row = delivery.cycle_completeness_check(lines, cycles).collect()[0]
+    assert (row.delivered, row.missing, row.out_of_range, row.repeated, row.rejected) == (255, 0, 2, 1, 1)
