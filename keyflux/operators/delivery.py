@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflux.functions.joins import balanced_ranges, join_small
+from keyflux.functions.joins import balanced_ranges, join_small, range_count
 from keyflux.functions.ordering import order_key
 from keyflux.functions.timecols import floor_div, hour_start, minute_start, whole_millis_between
 from keyflux.operators.ingest import PARSED_LINES_CTE, parse_lines
@@ -99,30 +99,26 @@ def late_line_report(lines: DataFrame, allowed_lateness_us: int = 0, bucket_line
     ``max_before`` is the latest ``received_at`` over all rows with a smaller ``line_id``.
     Rows sharing a ``line_id`` give one row: the earliest of them (then the smallest feed).
 
-    Offsets are cut into ``line_id`` ranges of about equal row counts, which serve both the
-    collapse to one row per offset and the in-range running maximum; the maxima of
-    earlier ranges come from the small per-range table.
+    Lines are cut into ``line_id`` ranges of a bounded number of rows, in which the running
+    maximum is taken; the maxima of earlier ranges come from the small per-range table.
     """
     rows = lines.select("line_id", "feed_id", "received_at")
     if bucket_lines is None:
-        rows = balanced_ranges(rows, "line_id", name="_b")
+        ranges = range_count(rows)
+        rows = balanced_ranges(rows, "line_id", name="_b", ranges=ranges)
+        spread = rows.repartition(ranges, "_b")
     else:
-        rows = rows.withColumn("_b", floor_div(F.col("line_id"), bucket_lines)).repartition("_b")
-    first = order_key(F.col("received_at"), F.col("feed_id"))
-    offsets = rows.groupBy("_b", "line_id").agg(
-        F.min(first).alias("_first"),
-        F.min("received_at").alias("received_at"),
-        F.max("received_at").alias("_hi"),
-    ).withColumn("feed_id", _id_from_order_key(F.col("_first")))
-    per_bucket = offsets.groupBy("_b").agg(F.max("_hi").alias("_bmax"))
+        rows = spread = rows.withColumn("_b", floor_div(F.col("line_id"), bucket_lines))
+    per_bucket = rows.groupBy("_b").agg(F.max("received_at").alias("_bmax"))
     earlier = Window.partitionBy(F.lit(1)).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_b", F.max("_bmax").over(earlier).alias("_pmax"))
 
-    smaller_offsets = Window.partitionBy("_b").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = offsets.select(
-        "line_id", "feed_id", "received_at", "_b", F.max("_hi").over(smaller_offsets).alias("_inmax")
+    copies = Window.partitionBy("_b", "line_id").orderBy("received_at", "feed_id")
+    smaller_offsets = Window.partitionBy("_b").orderBy("line_id").rangeBetween(Window.unboundedPreceding, -1)
+    scanned = spread.withColumn("_copy", F.row_number().over(copies)).withColumn(
+        "_inmax", F.max("received_at").over(smaller_offsets)
     )
-    joined = scanned.join(prefix, "_b")
+    joined = scanned.where(F.col("_copy") == 1).join(F.broadcast(prefix), "_b")
     max_before = F.greatest("_pmax", "_inmax")
     threshold = F.timestamp_micros(F.unix_micros(max_before) - F.lit(allowed_lateness_us))
     return (

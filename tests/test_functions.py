@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from keyflux.functions import joins
 from keyflux.functions.chains import decode_chain, key_chain
 from keyflux.functions.joins import balanced_ranges, collect_small, fits, join_small, maybe_broadcast
 from keyflux.functions.ordering import order_key
@@ -55,3 +56,10 @@ def test_order_key_orders_by_time_then_id(spark):
 def test_few_long_rows_are_not_broadcast(spark):
     long_keys = spark.range(100).select(F.repeat(F.lit("x"), 1 << 20).alias("key"))
     assert not fits(long_keys, 1000) and fits(long_keys.limit(3), 1000)
+
+
+def test_ranges_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(joins, "RANGE_ROWS", 500)
+    rows = spark.range(20_000)
+    cut = balanced_ranges(rows, "id", name="part", ranges=joins.range_count(rows)).groupBy("part").count()
+    assert max(row["count"] for row in cut.collect()) < 1500
