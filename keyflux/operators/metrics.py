@@ -19,11 +19,13 @@ the small bucket table, and the in-bucket running values are added on top.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from keyflux.functions.joins import balanced_ranges, join_small
+from keyflux.functions.joins import balanced_ranges, join_small, range_count
 from keyflux.functions.ordering import order_key
 from keyflux.functions.timecols import MICROS_PER_SECOND, floor_div, hour_start, latency_ms, utc_day
 from keyflux.operators.ingest import PARSED_LINES_CTE
@@ -188,34 +190,35 @@ def running_metrics(
 ) -> DataFrame:
     """Metrics after every row, including it, in ``(order_time, order_id, *ties)`` order.
 
-    ``latencies`` needs ``key, latency_ms`` and the order columns. Without ``ties``, rows equal
-    in both order columns must be identical copies (they then get consecutive positions).
+    ``latencies`` needs ``key, latency_ms`` and the order columns. Rows equal in all order
+    columns must be identical copies (they then get consecutive positions). The rows are read
+    several times; write those that are dear to compute before.
 
     Rows that go on from earlier ones take the totals of those as ``before`` (``uniq``,
     ``msg_count``, ``lat_sum``, ``lat_min``, ``lat_max``), and the keys that those did not have
     as ``new_keys``.
     """
-    ok = order_key(F.col(order_time), F.col(order_id))
-    rows = latencies.select(order_id, order_time, "key", "latency_ms", ok.alias("_ok"), *ties)
-    # Four branches read these rows; compute them once.
+    place = (order_time, order_id, *ties, "key")
+    rows = latencies.select(*place, "latency_ms")
     if bucket_us is None:
-        # Cutting the ranges reads the rows twice; parse them once.
-        rows = balanced_ranges(cut_lineage(rows), "_ok", name="_bucket")
+        rows = balanced_ranges(rows, order_time, order_id, name="_bucket", ranges=range_count(rows))
     else:
         rows = cut_lineage(rows.withColumn("_bucket", floor_div(F.unix_micros(order_time), bucket_us)))
-    # The first row of each key in the order; stored copies share its order key.
-    firsts = rows.groupBy("key").agg(F.min("_ok").alias("_first_ok"), F.min("_bucket").alias("_first_bucket"))
+    # The first row of each key in the order: by its stamp, then among the few rows that share key and stamp.
+    stamps = cut_lineage(rows.groupBy(F.col("key").alias("_key")).agg(F.min(order_time).alias("_stamp")))
+    earliest = join_small(rows, stamps, (F.col("key") == F.col("_key")) & (F.col(order_time) == F.col("_stamp")))
+    firsts = earliest.groupBy("key").agg(F.min(F.struct(*place)).alias("_place"), F.min("_bucket").alias("_first_bucket"))
     if new_keys is not None:
         firsts = firsts.join(new_keys, "key", "left_semi")
+    firsts = cut_lineage(firsts)
     new_per_bucket = firsts.groupBy(F.col("_first_bucket").alias("_bucket")).agg(
         F.count(F.lit(1)).alias("b_new")
     )
-    flags = firsts.select(F.col("key").alias("_fk"), "_first_ok")
-    marked = join_small(
-        rows, flags, (rows["key"] == flags["_fk"]) & (rows["_ok"] == flags["_first_ok"]), "left"
-    ).select(*[rows[c] for c in rows.columns], flags["_first_ok"].isNotNull().alias("_first"))
+    flags = firsts.select(*(F.col(f"_place.{name}").alias(f"_first_{name}") for name in place))
+    same_place = reduce(and_, (F.col(name) == F.col(f"_first_{name}") for name in place))
+    marked = join_small(rows, flags, same_place, "left").select(*rows.columns, F.col("_first_key").isNotNull().alias("_first"))
 
-    per_bucket = marked.groupBy("_bucket").agg(
+    per_bucket = rows.groupBy("_bucket").agg(
         F.count(F.lit(1)).alias("b_n"),
         F.sum("latency_ms").alias("b_sum"),
         F.min("latency_ms").alias("b_min"),
@@ -232,15 +235,11 @@ def running_metrics(
         (F.coalesce(F.sum("b_new").over(earlier), F.lit(0)) + start["uniq"]).alias("p_new"),
     )
 
-    in_bucket = Window.partitionBy("_bucket").orderBy("_ok", *ties)
+    in_bucket = Window.partitionBy("_bucket").orderBy(*place)
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if ties:
-        first_copy = F.row_number().over(Window.partitionBy("_bucket", "_ok", "key").orderBy(*ties)) == 1
-        marked = marked.withColumn("_first", F.col("_first") & first_copy)
-        is_new = F.col("_first")
-    else:
-        # A stored copy follows its twin directly; only the first of them introduces the key.
-        is_new = F.col("_first") & F.coalesce(F.lag("_ok").over(in_bucket) != F.col("_ok"), F.lit(True))
+    # A stored copy follows its twin directly; only the first of them introduces the key.
+    first = F.when(F.col("_first"), F.struct(*place))
+    is_new = F.col("_first") & ~first.eqNullSafe(F.lag(first).over(in_bucket))
     running = marked.select(
         order_id,
         "key",
@@ -252,7 +251,7 @@ def running_metrics(
         F.max("latency_ms").over(upto).alias("r_max"),
         F.sum(is_new.cast("int")).over(upto).alias("r_new"),
     )
-    out = running.join(prefix, "_bucket")
+    out = running.join(F.broadcast(prefix), "_bucket")
     msg_count = (F.col("p_n") + F.col("r_n")).cast("bigint")
     return out.select(
         order_id,
@@ -267,7 +266,7 @@ def running_metrics(
 
 
 def running_metrics_of_records(records: DataFrame, bucket_us: int | None = None) -> DataFrame:
-    return running_metrics(record_latency(records, keep=("processed_at",)), bucket_us=bucket_us)
+    return running_metrics(cut_lineage(record_latency(records, keep=("processed_at",))), bucket_us=bucket_us)
 
 
 def metrics_report(running: DataFrame) -> DataFrame:

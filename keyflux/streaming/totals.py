@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keyflux.functions.timecols import latency_ms
 from keyflux.operators.metrics import METRIC_COLUMNS, key_stats, running_metrics
+from keyflux.session import cut_lineage
 
 #: What the rows of the metrics log are ordered by, after the stamp of the metrics step and the line's number.
 TIES = ("received_at", "value")
@@ -63,7 +64,7 @@ def log_batch(spark: SparkSession, parsed: DataFrame, folders: dict[str, str], b
     """Add one row to the metrics log for every parsed line of a batch that reached the metrics step."""
     registered = parsed.where("reason is null and handled_at is not null")
     latency = latency_ms("received_at", "handled_at").alias("latency_ms")
-    rows = registered.select("line_id", "key", "handled_at", *TIES, latency)
+    rows = cut_lineage(registered.select("line_id", "key", "handled_at", *TIES, latency))
     add_batch(spark, key_stats(rows, ()), folders["keys"], folders["totals"], batch_id)
     new = spark.read.schema("key string").parquet(f"{folders['keys']}/batch_id={batch_id}/first=true")
     before: Row | None = previous_totals(spark, folders["totals"], batch_id).collect()[0] if batch_id > 0 else None

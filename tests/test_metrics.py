@@ -74,3 +74,11 @@ def test_latency_uses_floored_milliseconds(spark):
         "line_id bigint, key string, created_at timestamp, processed_at timestamp",
     )
     assert metrics.record_latency(df).collect()[0]["latency_ms"] == 1
+
+
+def test_keys_that_start_at_the_same_stamp_and_line_all_count(spark):
+    # Made-up lines that share number and stamps, one of them stored twice.
+    data = [(1, "[1, a]", 0, 5), (1, "[1, b]", 0, 5), (1, "[1, a]", 0, 5), (2, "[2, a]", 0, 6)]
+    out = metrics.running_metrics_of_records(parse_records(feed(spark, data))).orderBy("msg_count").collect()
+    assert [r["msg_count"] for r in out] == [1, 2, 3, 4]
+    assert [r["uniq"] for r in out] == [1, 1, 2, 2]
