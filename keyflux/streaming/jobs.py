@@ -95,13 +95,19 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return read_lines(spark, path, streaming=True, format="parquet", options=options)
 
 
+#: Codec of the tables that a job keeps. Spark writes stamps in twelve bytes, of which this leaves about half.
+CODEC = "zstd"
+
+
 def _overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=CODEC)
 
 
 def _replace_buckets(df: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
     df = cluster_by_folder(df, partition_cols, "window_start")
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(
+        path, compression=CODEC
+    )
 
 
 def _write_partials(partial: DataFrame, partials_path: str, batch_id: int, order_col: str = "window_start") -> None:
@@ -113,7 +119,7 @@ def _write_partials(partial: DataFrame, partials_path: str, batch_id: int, order
     staged = cluster_by_folder(staged, ("bucket",), order_col)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "bucket", "batch_id"
-    ).parquet(partials_path)
+    ).parquet(partials_path, compression=CODEC)
 
 
 def _touched_buckets(spark: SparkSession, partials_path: str, batch_id: int) -> list:
