@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflux.operators.ingest import PARSED_LINES_CTE, as_records, as_rejects, parse_lines
-from keyflux.session import existing
+from keyflux.session import existing, state_partitions
 from keyflux.sinks.text import console_preview
 
 
@@ -43,10 +43,11 @@ def start_process(
     parsed = parse_lines(lines)
     results = process(as_records(parsed)).writeStream.outputMode("update" if keys else "append").foreachBatch(deliver)
     rejects = as_rejects(parsed).writeStream.format("parquet").option("path", f"{output_dir}/rejects")
-    return [
-        writer.option("checkpointLocation", f"{output_dir}/_checkpoint/{name}").trigger(**trigger).start()
-        for name, writer in (("results", results), ("rejects", rejects))
-    ]
+    with state_partitions(lines.sparkSession):
+        return [
+            writer.option("checkpointLocation", f"{output_dir}/_checkpoint/{name}").trigger(**trigger).start()
+            for name, writer in (("results", results), ("rejects", rejects))
+        ]
 
 
 def read_results(spark: SparkSession, output_dir: str, keys: Sequence[str] = ()) -> DataFrame:

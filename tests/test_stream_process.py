@@ -1,5 +1,8 @@
 """Processes of the caller's own over a stream, fresh runs, and the size of the kept counts."""
 
+import os
+
+import pytest
 from helpers import feed
 from test_sinks_streaming import ROWS, _land, _sorted_rows
 
@@ -34,6 +37,31 @@ def test_process_that_changes_nothing_gives_the_records(spark, scratch_dir):
     assert _sorted_rows(sp.read_results(spark, out), want.columns) == _sorted_rows(want, want.columns)
 
 
+@pytest.fixture()
+def many_shuffle_partitions(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "100")
+    yield
+    assert spark.conf.get(name) == "100"
+    spark.conf.set(name, before)
+
+
+def _most_state_partitions(spark):
+    return max(24, 2 * spark.sparkContext.defaultParallelism)
+
+
+def _state_folders(checkpoint):
+    return [name for name in os.listdir(f"{checkpoint}/state/0") if name.isdigit()]
+
+
+def test_state_of_a_process_has_few_partitions(spark, scratch_dir, many_shuffle_partitions):
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    _land(spark, landing, ROWS, 1)
+    _run(spark, landing, out, sp.feed_inventory, ("feed_id", "key"))
+    assert 0 < len(_state_folders(f"{out}/_checkpoint/results")) <= _most_state_partitions(spark)
+
+
 def test_fresh_run_sees_nothing_of_the_one_before(spark, scratch_dir, capsys):
     landing, location = f"{scratch_dir}/landing", f"{scratch_dir}/location"
     _land(spark, landing, ROWS[:4], 1)
