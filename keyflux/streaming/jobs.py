@@ -10,12 +10,12 @@ inside ``foreachBatch``:
    ``bucket=/batch_id=``), in overwrite mode, so a replayed batch replaces its own
    files and never adds rows;
 2. finds the hourly buckets it touched (bounded by the time span of the batch,
-   not by its size) and brings only those up to date: the bucket's published
-   rows (which already hold every earlier batch) plus this batch's partial
-   counts. The result is staged under the batch id and then replaces those
-   bucket folders in the typed table and the text sink (dynamic partition
-   overwrite), so every window appears once with its current count and late
-   rows update their old bucket;
+   not by its size) and brings only those up to date. A bucket published before
+   gets its published rows (which already hold every earlier batch) plus this
+   batch's partial counts, staged under the batch id; for a new bucket the partial
+   counts are the result already. Both then replace their bucket folders in the
+   typed table and the text sink (dynamic partition overwrite), so every window
+   appears once with its current count and late rows update their old bucket;
 3. adds its latencies to the metrics (see :mod:`keyflux.streaming.totals`).
 
 Each step reads what the batch touched plus one earlier version, never the
@@ -50,7 +50,7 @@ from keyflux.operators.store import hourly_totals_latest, read_store, upsert_hou
 from keyflux.operators.windows import DEFAULT_SIZE
 from keyflux.plans.jobs import COUNT_COLUMNS, counts_and_rejects, split_outcomes, with_labels, with_lines, write_text
 from keyflux.session import existing
-from keyflux.sinks.text import cluster_by_folder, console_preview
+from keyflux.sinks.text import console_preview
 from keyflux.sources.lines import read_lines
 from keyflux.streaming import totals
 
@@ -103,31 +103,34 @@ def _overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path, compression=CODEC)
 
 
-def _replace_buckets(df: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
-    df = cluster_by_folder(df, partition_cols, "window_start")
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(
+def _by_bucket(df: DataFrame) -> DataFrame:
+    """Bring the rows of a bucket together; Spark splits large buckets and joins small ones by their size."""
+    return df.hint("rebalance", F.col("bucket"))
+
+
+def _replace_buckets(df: DataFrame, path: str) -> None:
+    """Replace the bucket folders that ``df``, whose rows lie together by bucket, has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
         path, compression=CODEC
     )
 
 
-def _write_partials(partial: DataFrame, partials_path: str, batch_id: int, order_col: str = "window_start") -> None:
+def _write_partials(partial: DataFrame, partials_path: str, batch_id: int) -> None:
     """Write one batch's partial counts under ``bucket=<b>/batch_id=<n>`` folders.
 
     Dynamic partition overwrite replaces exactly this batch's folders on a replay.
     """
-    staged = partial.withColumn("batch_id", F.lit(batch_id))
-    staged = cluster_by_folder(staged, ("bucket",), order_col)
+    staged = _by_bucket(partial).withColumn("batch_id", F.lit(batch_id))
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "bucket", "batch_id"
     ).parquet(partials_path, compression=CODEC)
 
 
-def _touched_buckets(spark: SparkSession, partials_path: str, batch_id: int) -> list:
-    """Buckets that one batch wrote partial counts for (read from its folders)."""
-    written = existing(
+def _read_partials(spark: SparkSession, partials_path: str, batch_id: int) -> DataFrame | None:
+    """The partial counts of one batch, or None if it has none."""
+    return existing(
         lambda: spark.read.option("basePath", partials_path).parquet(f"{partials_path}/bucket=*/batch_id={batch_id}")
     )
-    return [] if written is None else _touched(written, "bucket")
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
@@ -143,7 +146,7 @@ def _read_buckets(spark: SparkSession, table: str, buckets: list) -> DataFrame |
 
 
 def _merged_counts(
-    spark: SparkSession, paths: StreamPaths, table: str, batch_id: int, buckets: list, keys: list[str]
+    spark: SparkSession, partial: DataFrame, table: str, batch_id: int, buckets: list, keys: list[str]
 ) -> DataFrame:
     """Current counts of the touched buckets: their last published rows plus this batch's counts.
 
@@ -153,9 +156,7 @@ def _merged_counts(
     bucket was already rewritten by this very batch before a restart. The work per batch
     is bounded by the touched buckets, however long the stream has run.
     """
-    partial = spark.read.option("basePath", paths.partials).parquet(
-        f"{paths.partials}/bucket=*/batch_id={batch_id}"
-    ).select(*keys, "cnt", "bucket")
+    partial = partial.select(*keys, "cnt", "bucket")
     base = _read_buckets(spark, table, buckets)
     if base is None:
         combined = partial.select(*keys, "cnt")
@@ -168,13 +169,30 @@ def _merged_counts(
     return combined.groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
 
-def _merge_buckets(
-    spark: SparkSession, paths: StreamPaths, batch_id: int, buckets: list, size_us: int, extra: tuple[str, ...]
-) -> DataFrame:
-    """Window rows of the touched buckets after this batch (see :func:`_merged_counts`)."""
-    counts = _merged_counts(spark, paths, paths.windows, batch_id, buckets, ["window_start", *extra, "key"])
-    counts = counts.withColumn("window_end", window_end("window_start", size_us))
-    return counts.withColumn("bucket", hour_bucket("window_end"))
+def _current_buckets(
+    spark: SparkSession, paths: StreamPaths, batch_id: int, size_us: int, extra: tuple[str, ...]
+) -> DataFrame | None:
+    """Window rows of the buckets that a batch touched, after this batch; None if it touched none.
+
+    Only buckets with earlier rows are merged and staged, since they are read from the table that
+    they then replace. The staged rows tell after a restart which buckets those were.
+    """
+    partial = _read_partials(spark, paths.partials, batch_id)
+    if partial is None:
+        return None
+    keys, staging = ["window_start", *extra, "key"], f"{paths.root}/staging/batch_id={batch_id}"
+    if not _committed(spark, staging):
+        buckets = _touched(partial, "bucket")
+        published = _read_buckets(spark, paths.windows, buckets)
+        again = [] if published is None else _touched(published, "bucket")
+        late = partial.where(F.col("bucket").isin(again))
+        merged = _merged_counts(spark, late, paths.windows, batch_id, again, keys)
+        _overwrite(_by_bucket(merged.withColumn("bucket", hour_bucket(window_end("window_start", size_us)))), staging)
+        _overwrite(spark.range(batch_id, batch_id + 1).toDF("batch_id").coalesce(1), f"{staging}-complete")
+    staged = spark.read.parquet(staging).select(*keys, "cnt", "bucket")
+    new = partial.where(~F.col("bucket").isin(_touched(staged, "bucket"))).select(staged.columns)
+    rows = new.unionByName(staged).withColumn("window_end", window_end("window_start", size_us))
+    return rows.withColumn("upto_batch", F.lit(batch_id).cast("bigint"))
 
 
 def _touched(df: DataFrame, col: str) -> list:
@@ -215,22 +233,16 @@ def _window_batch(
     )
     totals.add_batch(spark, per_key.where("n > 0"), paths.keys, paths.totals, batch_id)
 
-    staging = f"{paths.root}/staging/batch_id={batch_id}"
-    if not _committed(spark, staging):
-        buckets = _touched_buckets(spark, paths.partials, batch_id)
-        if not buckets:
-            return
-        rows = _merge_buckets(spark, paths, batch_id, buckets, size_us, extra)
-        if merge:
-            rows = with_labels(rows, rules)
-        _overwrite(rows.withColumn("upto_batch", F.lit(batch_id).cast("bigint")), staging)
-        _overwrite(spark.range(batch_id, batch_id + 1).toDF("batch_id").coalesce(1), f"{staging}-complete")
-    staged = spark.read.parquet(staging)
-    _replace_buckets(staged, paths.windows, ("bucket",))
+    rows = _current_buckets(spark, paths, batch_id, size_us, extra)
+    if rows is None:
+        return
+    if merge:
+        rows = with_labels(rows, rules)
+    _replace_buckets(rows, paths.windows)
     if text:
         if preview_rows:
-            console_preview(with_lines(staged.limit(preview_rows)).drop("upto_batch"), preview_rows)
-        write_text(staged, paths.text, replace="dynamic")
+            console_preview(with_lines(rows.limit(preview_rows)).drop("upto_batch"), preview_rows)
+        write_text(rows, paths.text, replace="dynamic")
 
 
 def start_window_job(
@@ -354,13 +366,14 @@ def start_hourly_upsert(
         partial = records.groupBy(hour_start("created_at").alias("hour_start"), F.col("key").alias("route_key")).agg(
             F.count(F.lit(1)).alias("cnt")
         )
-        _write_partials(partial.withColumn("bucket", hour_bucket("hour_start")), paths.partials, batch_id, "route_key")
+        _write_partials(partial.withColumn("bucket", hour_bucket("hour_start")), paths.partials, batch_id)
         staging = f"{paths.root}/staging/batch_id={batch_id}"
         if not _committed(s, staging):
-            hours = _touched_buckets(s, paths.partials, batch_id)
-            if not hours:
+            written = _read_partials(s, paths.partials, batch_id)
+            if written is None:
                 return
-            counts = _merged_counts(s, paths, paths.windows, batch_id, hours, ["hour_start", "route_key"])
+            hours = _touched(written, "bucket")
+            counts = _merged_counts(s, written, paths.windows, batch_id, hours, ["hour_start", "route_key"])
             counts = counts.withColumn("bucket", hour_bucket("hour_start"))
             _overwrite(counts.withColumn("upto_batch", F.lit(batch_id).cast("bigint")), staging)
             _overwrite(s.range(batch_id, batch_id + 1).toDF("batch_id").coalesce(1), f"{staging}-complete")

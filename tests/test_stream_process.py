@@ -62,6 +62,18 @@ def test_state_of_a_process_has_few_partitions(spark, scratch_dir, many_shuffle_
     assert 0 < len(_state_folders(f"{out}/_checkpoint/results")) <= _most_state_partitions(spark)
 
 
+def test_only_hours_counted_before_are_merged(spark, scratch_dir):
+    landing, out, hour = f"{scratch_dir}/landing", f"{scratch_dir}/out", 3_600_000
+    # Made-up feed: the second batch has a late line for the first hour, and the first line of another.
+    rows = [(1, "[1, USA]", 0, 1), (2, "[2, USA]", 1, 2), (3, "[3, USA]", 2, 3), (4, "[4, USA]", hour, hour + 1)]
+    _land(spark, landing, rows, 2)
+    sj.run_to_end(sj.start_window_job(spark, sj.read_line_stream(spark, landing, 1), out))
+    cols = list(jobs.COUNT_COLUMNS)
+    assert _sorted_rows(sj.read_windows(spark, out), cols) == _sorted_rows(jobs.count_job_result(feed(spark, rows)), cols)
+    staged = [spark.read.parquet(f"{out}/staging/batch_id={n}") for n in (0, 1)]
+    assert [[row.cnt for row in batch.collect()] for batch in staged] == [[], [3]]
+
+
 def test_fresh_run_sees_nothing_of_the_one_before(spark, scratch_dir, capsys):
     landing, location = f"{scratch_dir}/landing", f"{scratch_dir}/location"
     _land(spark, landing, ROWS[:4], 1)
