@@ -177,7 +177,14 @@ def write_text(
     rows: DataFrame, path: str, partition_cols: tuple[str, ...] = ("bucket",), longest: int = LONGEST_CHAIN, replace: str = "static"
 ) -> None:
     """Write the text lines of counts into their folders. Keys are shuffled, and lines rendered where they are written."""
-    lines = with_lines(cluster_by_folder(rows, partition_cols, F.xxhash64("window_start", "key")), longest)
+    render_text(cluster_by_folder(rows, partition_cols, F.xxhash64("window_start", "key")), path, partition_cols, longest, replace)
+
+
+def render_text(
+    rows: DataFrame, path: str, partition_cols: tuple[str, ...] = ("bucket",), longest: int = LONGEST_CHAIN, replace: str = "static"
+) -> None:
+    """:func:`write_text` for counts that lie together by folder already."""
+    lines = with_lines(rows, longest)
     values = F.array("untagged_line", "tagged_line") if "label" in rows.columns else F.array("sink_line")
     write_lines(lines.select(F.explode(values).alias("value"), *partition_cols), path, partition_cols, replace=replace)
 

@@ -48,7 +48,7 @@ from keyflux.operators.metrics import key_stats, record_latency
 from keyflux.operators.routing import require_clean_rules
 from keyflux.operators.store import hourly_totals_latest, read_store, upsert_hourly_totals
 from keyflux.operators.windows import DEFAULT_SIZE
-from keyflux.plans.jobs import COUNT_COLUMNS, counts_and_rejects, split_outcomes, with_labels, with_lines, write_text
+from keyflux.plans.jobs import COUNT_COLUMNS, counts_and_rejects, render_text, split_outcomes, with_labels, with_lines
 from keyflux.session import existing
 from keyflux.sinks.text import console_preview
 from keyflux.sources.lines import read_lines
@@ -242,7 +242,7 @@ def _window_batch(
     if text:
         if preview_rows:
             console_preview(with_lines(rows.limit(preview_rows)).drop("upto_batch"), preview_rows)
-        write_text(rows, paths.text, replace="dynamic")
+        render_text(rows, paths.text, replace="dynamic")
 
 
 def start_window_job(

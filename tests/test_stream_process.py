@@ -8,6 +8,7 @@ from test_sinks_streaming import ROWS, _land, _sorted_rows
 
 from keyflux.operators.ingest import parse_records, parse_rejects
 from keyflux.plans import jobs
+from keyflux.sinks.text import read_bucketed_text
 from keyflux.streaming import jobs as sj
 from keyflux.streaming import process as sp
 
@@ -74,6 +75,16 @@ def test_only_hours_counted_before_are_merged(spark, scratch_dir):
     assert [[row.cnt for row in batch.collect()] for batch in staged] == [[], [3]]
 
 
+def test_text_of_a_stream_is_written_without_shuffling_again(spark, scratch_dir, monkeypatch):
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    _land(spark, landing, ROWS[:4], 1)
+    monkeypatch.setattr(jobs, "cluster_by_folder", None)
+    sj.run_to_end(sj.start_window_job(spark, sj.read_line_stream(spark, landing), out))
+    got = read_bucketed_text(spark, sj.StreamPaths(out).text).withColumnRenamed("value", "sink_line")
+    cols = ["bucket", "sink_line"]
+    assert _sorted_rows(got, cols) == _sorted_rows(jobs.count_job_result(feed(spark, ROWS[:4])), cols)
+
+
 def test_fresh_run_sees_nothing_of_the_one_before(spark, scratch_dir, capsys):
     landing, location = f"{scratch_dir}/landing", f"{scratch_dir}/location"
     _land(spark, landing, ROWS[:4], 1)
