@@ -49,7 +49,7 @@ from keyflux.operators.routing import require_clean_rules
 from keyflux.operators.store import hourly_totals_latest, read_store, upsert_hourly_totals
 from keyflux.operators.windows import DEFAULT_SIZE
 from keyflux.plans.jobs import COUNT_COLUMNS, counts_and_rejects, render_text, split_outcomes, with_labels, with_lines
-from keyflux.session import existing
+from keyflux.session import existing, state_partitions
 from keyflux.sinks.text import console_preview
 from keyflux.sources.lines import read_lines
 from keyflux.streaming import totals
@@ -418,14 +418,9 @@ def start_late_drop_count(
     out = counts.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "key", "cnt"
     )
-    return (
-        out.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", paths.windows)
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = out.writeStream.outputMode("append").format("parquet").option("path", paths.windows)
+    with state_partitions(spark):
+        return writer.option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start()
 
 
 def start_processing_time_count(
@@ -444,13 +439,9 @@ def start_processing_time_count(
     def process(batch: DataFrame, batch_id: int) -> None:
         _overwrite(batch, f"{paths.windows}/batch_id={batch_id}")
 
-    return (
-        out.writeStream.outputMode("update")
-        .foreachBatch(process)
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    writer = out.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", paths.checkpoint)
+    with state_partitions(spark):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def run_to_end(query) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyflux.functions.timecols import MICROS_PER_SECOND, size_micros
 from keyflux.operators.ingest import as_records, parse_lines
 from keyflux.operators.windows import DEFAULT_SIZE
+from keyflux.session import state_partitions
 
 
 def start_live_windows(
@@ -40,7 +41,8 @@ def start_live_windows(
         rows.write.mode("overwrite").parquet(f"{output_dir}/emitted/batch_id={batch_id}")
 
     writer = closed.writeStream.outputMode("append").foreachBatch(deliver)
-    return writer.option("checkpointLocation", f"{output_dir}/_checkpoint").trigger(processingTime=every).start()
+    with state_partitions(spark):
+        return writer.option("checkpointLocation", f"{output_dir}/_checkpoint").trigger(processingTime=every).start()
 
 
 def read_emissions(spark: SparkSession, output_dir: str) -> DataFrame:

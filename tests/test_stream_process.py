@@ -63,6 +63,13 @@ def test_state_of_a_process_has_few_partitions(spark, scratch_dir, many_shuffle_
     assert 0 < len(_state_folders(f"{out}/_checkpoint/results")) <= _most_state_partitions(spark)
 
 
+def test_state_of_a_late_drop_count_has_few_partitions(spark, scratch_dir, many_shuffle_partitions):
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    _land(spark, landing, ROWS, 1)
+    sj.run_to_end(sj.start_late_drop_count(spark, sj.read_line_stream(spark, landing), out))
+    assert 0 < len(_state_folders(sj.StreamPaths(out).checkpoint)) <= _most_state_partitions(spark)
+
+
 def test_only_hours_counted_before_are_merged(spark, scratch_dir):
     landing, out, hour = f"{scratch_dir}/landing", f"{scratch_dir}/out", 3_600_000
     # Made-up feed: the second batch has a late line for the first hour, and the first line of another.
